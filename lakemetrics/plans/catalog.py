@@ -384,11 +384,9 @@ def cdc_initial_load(spark: SparkSession, data_dir: str, run_time: dt.datetime =
 
 def cdc_replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logged schedule of successful runs; return the final snapshot."""
-    ws = new_workspace(spark, "cdc_replay")
-    target, log = os.path.join(ws, "snapshot"), os.path.join(ws, "cdc_runs")
-    ingest.replay_schedule(spark, _versions(spark, data_dir), _run_log(spark, data_dir), target, log,
-                           processed_at=REPORT_TIME)
-    return ingest.read_snapshot(spark, target).select(*ingest.VERSION_COLUMNS)
+    log_path = os.path.join(new_workspace(spark, "cdc_replay"), "cdc_runs")
+    return ingest.replay_schedule(spark, _versions(spark, data_dir), _run_log(spark, data_dir),
+                                  log_path)
 
 
 def cdc_missed_late_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ from lakemetrics.operators.incremental import (
 from lakemetrics.operators.intervals import locate_between
 from lakemetrics.schemas import CDC_SNAPSHOT, SOURCE_CUSTOMER_COLUMNS, require_columns
 from lakemetrics.sources import runlog
-from lakemetrics.sources.sinks import empty_partitions, replace_partitions
+from lakemetrics.sources.sinks import append_rows, empty_partitions, replace_partitions
 from lakemetrics.sources.tables import partition_filter, scan_or_empty, scan_parquet
 from lakemetrics.sources.workspace import checkpoint_root
 
@@ -56,6 +56,8 @@ KEY = "customer_id"
 VERSION_ORDER = ["updated_at", "change_id"]
 PARTITION_COLUMNS = ["year", "month"]
 STAGING_DIR = "_staging"
+# Change batches with at most this many keys are broadcast to the snapshot scan.
+DELTA_BROADCAST_KEYS = 5_000_000
 
 # The snapshot as stored: the source's version id, the ten source columns,
 # and the columns the job derives.
@@ -65,14 +67,16 @@ SNAPSHOT_DATA_SCHEMA = T.StructType(
     [f for f in SNAPSHOT_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
 VERSION_COLUMNS = ["customer_id", "change_id"] + [c for c in SOURCE_CUSTOMER_COLUMNS if c != KEY]
 
-_MANIFEST_SCHEMA = T.StructType([
+# Publish journal: one row per touched partition when a run is staged
+# ("ready"), and one row when its publish has completed ("done").
+_JOURNAL_SCHEMA = T.StructType([
     T.StructField("staging", T.StringType()),
-    T.StructField("seq", T.LongType()),
+    T.StructField("event", T.StringType()),
     T.StructField("year", T.StringType()),
     T.StructField("month", T.StringType()),
     T.StructField("has_rows", T.BooleanType()),
 ])
-_DONE_SCHEMA = T.StructType([T.StructField("staging", T.StringType())])
+READY, DONE = "ready", "done"
 
 
 @dataclass
@@ -118,13 +122,15 @@ def reduce_changes(versions: DataFrame, watermark: dt.datetime, run_time: dt.dat
             .select(KEY, *[F.col(f"_v.{c}").alias(c) for c in payload if c != KEY], "_extracted"))
 
 
-def partition_plan(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
+def partition_plan(existing: DataFrame, new_rows: DataFrame,
+                   changed_keys: DataFrame | None = None) -> DataFrame:
     """Per partition: rows before and after the upsert, touched and emptied flags.
 
     One aggregation over the stored snapshot's keys and partitions (the keys
     of the change batch are broadcast when small) and one over the new rows.
     """
-    changed = new_rows.select(F.col(KEY).alias("_k")).distinct()
+    keys = new_rows.select(KEY) if changed_keys is None else changed_keys
+    changed = keys.select(F.col(KEY).alias("_k"))
     flagged = existing.select(KEY, *PARTITION_COLUMNS).join(
         changed, F.col(KEY) == F.col("_k"), "left")
     before = flagged.groupBy(*PARTITION_COLUMNS).agg(
@@ -148,65 +154,79 @@ def _staging_root(target_path: str) -> str:
     return os.path.join(target_path, STAGING_DIR)
 
 
+def _journal_path(target_path: str) -> str:
+    return os.path.join(_staging_root(target_path), "journal")
+
+
+def _append_journal(spark: SparkSession, target_path: str, rows: list[tuple]) -> None:
+    append_rows(spark.createDataFrame(rows, _JOURNAL_SCHEMA).coalesce(1), _journal_path(target_path))
+
+
+def _in_partitions(partitions: list[dict]):
+    cond = F.lit(False)
+    for values in partitions:
+        cond = cond | partition_filter(values)
+    return cond
+
+
 def stage_run(spark: SparkSession, target_path: str, existing: DataFrame, new_rows: DataFrame,
-              plan_rows: list) -> str:
-    """Write the merged rows of the touched partitions and a manifest; return the staging path."""
+              plan_rows: list, changed_keys: DataFrame | None = None) -> list[tuple]:
+    """Write the merged rows of the touched partitions to staging and journal them as ready.
+
+    Returns the journal entries, one per touched partition.
+    """
     staging = os.path.join(_staging_root(target_path), uuid.uuid4().hex)
-    touched = [{"year": r["year"], "month": r["month"]} for r in plan_rows if r["touched"]]
-    in_touched = F.lit(False)
-    for values in touched:
-        in_touched = in_touched | partition_filter(values)
-    kept = existing.where(in_touched).join(new_rows.select(KEY), KEY, "left_anti")
+    touched = [r for r in plan_rows if r["touched"]]
+    keys = new_rows.select(KEY) if changed_keys is None else changed_keys
+    kept = (existing.where(_in_partitions([{"year": r["year"], "month": r["month"]} for r in touched]))
+            .join(keys, KEY, "left_anti"))
     merged = kept.unionByName(new_rows.select(*existing.columns))
-    (merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-     .parquet(os.path.join(staging, "data")))
-    manifest = [(staging, i, r["year"], r["month"], r["rows_after"] > 0)
-                for i, r in enumerate(r for r in plan_rows if r["touched"])]
-    (spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
-     .parquet(os.path.join(staging, "manifest")))
-    return staging
+    (merged.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
+     .partitionBy(*PARTITION_COLUMNS).parquet(os.path.join(staging, "data")))
+    entries = [(staging, READY, r["year"], r["month"], r["rows_after"] > 0) for r in touched]
+    _append_journal(spark, target_path, entries)
+    return entries
 
 
-def publish_staged(spark: SparkSession, target_path: str, staging: str,
+def publish_staged(spark: SparkSession, target_path: str, entries: list[tuple],
                    partitions: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
     """Publish a staged run into the target; idempotent, so safe to repeat.
 
-    ``partitions`` restricts the publish to some manifest entries, which is
-    how a publish interrupted part-way through is modelled in tests.
+    ``partitions`` restricts the publish to some of the run's partitions,
+    which is how a publish interrupted part-way through is modelled in tests;
+    only a full publish is journaled as done.
     """
-    manifest = scan_parquet(spark, os.path.join(staging, "manifest"), _MANIFEST_SCHEMA).collect()
-    chosen = [r for r in manifest
-              if partitions is None or {"year": r["year"], "month": r["month"]} in partitions]
-    replaced = [{"year": r["year"], "month": r["month"]} for r in chosen if r["has_rows"]]
-    emptied = [{"year": r["year"], "month": r["month"]} for r in chosen if not r["has_rows"]]
+    staging = entries[0][0]
+    chosen = [e for e in entries
+              if partitions is None or {"year": e[2], "month": e[3]} in partitions]
+    replaced = [{"year": e[2], "month": e[3]} for e in chosen if e[4]]
+    emptied = [{"year": e[2], "month": e[3]} for e in chosen if not e[4]]
     if replaced:
         staged = scan_parquet(spark, os.path.join(staging, "data"), SNAPSHOT_SCHEMA)
-        in_replaced = F.lit(False)
-        for values in replaced:
-            in_replaced = in_replaced | partition_filter(values)
-        replace_partitions(staged.where(in_replaced), target_path, PARTITION_COLUMNS)
+        replace_partitions(staged.where(_in_partitions(replaced)), target_path, PARTITION_COLUMNS)
     empty_partitions(spark, target_path, SNAPSHOT_DATA_SCHEMA, emptied)
     if partitions is None:
-        (spark.createDataFrame([(staging,)], _DONE_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(os.path.join(staging, "done")))
+        _append_journal(spark, target_path, [(staging, DONE, None, None, None)])
     return replaced, emptied
 
 
-def pending_publishes(spark: SparkSession, target_path: str) -> list[str]:
-    """Staged runs whose manifest exists but whose publish never completed."""
-    root = _staging_root(target_path)
-    manifests = scan_or_empty(spark, os.path.join(root, "*", "manifest"), _MANIFEST_SCHEMA)
-    done = scan_or_empty(spark, os.path.join(root, "*", "done"), _DONE_SCHEMA)
-    rows = manifests.select("staging").distinct().join(done, "staging", "left_anti").collect()
-    return sorted(r["staging"] for r in rows)
+def pending_publishes(spark: SparkSession, target_path: str) -> list[list[tuple]]:
+    """Journal entries of staged runs whose publish never completed, oldest first."""
+    journal = scan_or_empty(spark, _journal_path(target_path), _JOURNAL_SCHEMA).collect()
+    done = {r["staging"] for r in journal if r["event"] == DONE}
+    pending: dict[str, list[tuple]] = {}
+    for r in journal:
+        if r["event"] == READY and r["staging"] not in done:
+            pending.setdefault(r["staging"], []).append(tuple(r))
+    return list(pending.values())
 
 
-def complete_pending_publishes(spark: SparkSession, target_path: str) -> list[str]:
+def complete_pending_publishes(spark: SparkSession, target_path: str) -> int:
     """Finish every half-published run before the snapshot is read."""
     pending = pending_publishes(spark, target_path)
-    for staging in pending:
-        publish_staged(spark, target_path, staging)
-    return pending
+    for entries in pending:
+        publish_staged(spark, target_path, entries)
+    return len(pending)
 
 
 def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run_log_path: str,
@@ -222,7 +242,8 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
     try:
         complete_pending_publishes(spark, target_path)
         delta = reduce_changes(source, watermark, run_time, lookback).checkpoint(eager=True)
-        extracted = delta.agg(F.sum("_extracted").alias("n")).first()["n"] or 0
+        sizes = delta.agg(F.sum("_extracted").alias("n"), F.count(F.lit(1)).alias("keys")).first()
+        extracted = sizes["n"] or 0
         if extracted == 0:
             runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,
                                      runlog.SUCCESS, 0)
@@ -230,9 +251,12 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
         new_rows = derive_snapshot_columns(
             delta, processed_at or dt.datetime.now(dt.timezone.utc))
         existing = read_snapshot(spark, target_path)
-        plan_rows = partition_plan(existing, new_rows).where(F.col("touched")).collect()
-        staging = stage_run(spark, target_path, existing, new_rows, plan_rows)
-        replaced, emptied = publish_staged(spark, target_path, staging)
+        keys = delta.select(KEY)
+        if sizes["keys"] <= DELTA_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        plan_rows = partition_plan(existing, new_rows, keys).where(F.col("touched")).collect()
+        entries = stage_run(spark, target_path, existing, new_rows, plan_rows, keys)
+        replaced, emptied = publish_staged(spark, target_path, entries)
     except Exception as exc:
         runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,
                                  runlog.FAILED, 0, error=f"{type(exc).__name__}: {exc}")
@@ -248,20 +272,35 @@ def snapshot_rows(spark: SparkSession, target_path: str) -> DataFrame:
 
 
 def replay_schedule(spark: SparkSession, versions: DataFrame, run_log: DataFrame,
-                    target_path: str, replay_log_path: str, job_name: str = JOB_NAME,
-                    processed_at: dt.datetime | None = None) -> list[SyncResult]:
-    """Re-run a job's logged ``SUCCESS`` schedule in order into a fresh target.
-
-    Each run is a real ingest run: it reads the previous run's snapshot and
-    its own control log, and appends its record. The schedule is small (one
-    entry per logged run), so it is collected to drive the runs.
+                    replay_log_path: str, job_name: str = JOB_NAME) -> DataFrame:
+    """Re-run a job's logged ``SUCCESS`` schedule in order; return the final snapshot.
+
+    Run ``i`` extracts what is visible at ``w(i)`` and changed after the
+    previous run's watermark, reduces it per key and upserts it into the
+    previous run's state, exactly as :func:`sync_customers` does; it then
+    appends its record to ``replay_log_path``. The state is carried as a
+    checkpointed table of versions (lineage is cut every run) rather than
+    republished as partitions, which is what makes a long schedule cheap to
+    replay; the run records are appended together once the replay is done.
+    The schedule itself is small (one entry per logged run), so it is
+    collected to drive the runs.
     """
-    times = [r["watermark"] for r in
+    checkpoint_root(spark)
+    times = [r["watermark"].astimezone(dt.timezone.utc) for r in
              runlog.successful_watermarks(run_log, job_name).orderBy("watermark").collect()]
-    return [sync_customers(spark, versions, target_path, replay_log_path,
-                           t.astimezone(dt.timezone.utc), job_name=job_name,
-                           processed_at=processed_at)
-            for t in times]
+    state = spark.createDataFrame([], T.StructType(
+        [f for f in SNAPSHOT_SCHEMA.fields if f.name in VERSION_COLUMNS])).select(*VERSION_COLUMNS)
+    previous = runlog.EPOCH_WATERMARK
+    records = []
+    for run_time in times:
+        delta = reduce_changes(versions, previous, run_time)
+        extracted = delta.agg(F.sum("_extracted").alias("n")).first()["n"] or 0
+        if extracted:
+            state = upsert_by_key(state, delta.select(*VERSION_COLUMNS), [KEY]).checkpoint(eager=True)
+        records.append(runlog.run_record(job_name, run_time, run_time, runlog.SUCCESS, extracted))
+        previous = run_time
+    runlog.append_run_records(spark, replay_log_path, records)
+    return state
 
 
 # ---- audits of the control log and the change log --------------------------------------

@@ -33,13 +33,25 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return scan_or_empty(spark, path, RUN_LOG)
 
 
+def run_record(job_name: str, run_time: dt.datetime, watermark: dt.datetime, status: str,
+               records_processed: int, error: str | None = None) -> tuple:
+    """One control-log row."""
+    return (job_name, format_run_time(run_time), format_run_time(watermark), status,
+            int(records_processed), None if error is None else str(error))
+
+
+def append_run_records(spark: SparkSession, path: str, records: list[tuple]) -> None:
+    """Append run records to the control log in one write."""
+    if records:
+        append_rows(spark.createDataFrame(records, RUN_LOG).coalesce(1), path)
+
+
 def append_run_record(spark: SparkSession, path: str, job_name: str, run_time: dt.datetime,
                       watermark: dt.datetime, status: str, records_processed: int,
                       error: str | None = None) -> None:
     """Append one run record to the control log."""
-    row = (job_name, format_run_time(run_time), format_run_time(watermark), status,
-           int(records_processed), None if error is None else str(error))
-    append_rows(spark.createDataFrame([row], RUN_LOG).coalesce(1), path)
+    append_run_records(spark, path, [run_record(job_name, run_time, watermark, status,
+                                                records_processed, error)])
 
 
 def successful_watermarks(run_log: DataFrame, job_name: str,

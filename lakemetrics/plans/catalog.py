@@ -406,3 +406,47 @@ def sales_incremental_extract(spark: SparkSession, data_dir: str,
     sales = _sales(spark, data_dir)
     landed = incremental.changed_since(sales, "ss_loaded_at", watermark)
     return incremental.visible_at(landed, "ss_loaded_at", load_time).select(*curate.SALES_COLUMNS)
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+def _run_stream(start) -> None:
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def cdc_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer snapshot kept by streaming the change log; returned as last published."""
+    from lakemetrics.streaming import jobs
+
+    ws = new_workspace(spark, "cdc_stream")
+    out = os.path.join(ws, "snapshot")
+    _run_stream(lambda: jobs.stream_customer_snapshot(
+        spark, data_dir, out, os.path.join(ws, "checkpoint"), file_glob="customer_versions.parquet"))
+    return scan_parquet(spark, out).select(*ingest.VERSION_COLUMNS)
+
+
+def sales_stream_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer stats kept by streaming the sales fact; returned as last published."""
+    from lakemetrics.streaming import jobs
+
+    ws = new_workspace(spark, "sales_stream_stats")
+    out = os.path.join(ws, "customer_stats")
+    _run_stream(lambda: jobs.stream_customer_stats(
+        spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
+        file_glob="store_sales.parquet"))
+    return scan_parquet(spark, out).select(*curate.STATS_COLUMNS)
+
+
+def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product mart kept by streaming the sales fact; returned as last published."""
+    from lakemetrics.streaming import jobs
+
+    ws = new_workspace(spark, "sales_stream_products")
+    out = os.path.join(ws, "product_metrics")
+    _run_stream(lambda: jobs.stream_product_metrics(
+        spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
+        file_glob="store_sales.parquet"))
+    return scan_parquet(spark, out).select(*curate.PRODUCT_METRICS_COLUMNS)

@@ -515,6 +515,8 @@ SALES_INCREMENTAL_EXTRACT_SQL = (
     f"SELECT {SALES_SELECT} FROM store_sales WHERE ss_loaded_at > {_ts(catalog.EXTRACT_WATERMARK)} "
     f"AND ss_loaded_at <= {_ts(catalog.RUN_TIME)}")
 
+CDC_STREAM_UPSERT_SQL = f"SELECT {VERSION_SELECT} FROM ({_latest('SELECT * FROM customer_versions')})"
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 ORACLE_SQL = {
     "enrich_sales": ENRICH_SALES_SQL,
@@ -557,4 +559,6 @@ ORACLE_SQL = {
     "cdc_missed_late_commits": CDC_MISSED_LATE_COMMITS_SQL,
     "cdc_snapshot_drift": CDC_SNAPSHOT_DRIFT_SQL,
     "sales_incremental_extract": SALES_INCREMENTAL_EXTRACT_SQL,
+    "cdc_stream_upsert": CDC_STREAM_UPSERT_SQL,
+    "sales_stream_customer_stats": CUSTOMER_STATS_SQL,
 }

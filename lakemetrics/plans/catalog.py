@@ -450,3 +450,10 @@ def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFram
         spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
         file_glob="store_sales.parquet"))
     return scan_parquet(spark, out).select(*curate.PRODUCT_METRICS_COLUMNS)
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Learned customer segments from k-means on scaled recency, frequency and spend."""
+    from lakemetrics.plans import segmentation
+
+    return segmentation.kmeans_segments(_stats(spark, data_dir), k=k)

@@ -62,7 +62,12 @@ def _stats(spark, data_dir):
 
 
 def _scored(spark, data_dir, **options):
-    return curate.score_customers(_stats(spark, data_dir), **options)
+    return _score(_stats(spark, data_dir), _sales(spark, data_dir), **options)
+
+
+def _score(stats, sales, **options):
+    """Scores, with the sales line count (a footer-only count) bounding the group count."""
+    return curate.score_customers(stats, row_bound=sales.count(), **options)
 
 
 # ---- curated marts and their parts ------------------------------------------------------
@@ -94,7 +99,8 @@ def rfm_scores_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_as_of(spark: SparkSession, data_dir: str, day: dt.date = SCORES_DATE) -> DataFrame:
     """RFM scores from the lines sold on or before ``day``."""
-    return reports.scores_up_to(_enriched(spark, data_dir), reports.date_key(day))
+    return reports.scores_up_to(_enriched(spark, data_dir), reports.date_key(day),
+                                row_bound=_sales(spark, data_dir).count())
 
 
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +152,7 @@ def build_marts(spark: SparkSession, customers: DataFrame, sales: DataFrame, pro
     Both marts carry the same ``curated_at`` and each rerun replaces them whole.
     """
     enriched = curate.enrich_sales(sales, products)
-    scored = curate.score_customers(curate.customer_stats(enriched))
+    scored = _score(curate.customer_stats(enriched), sales)
     preferred = curate.preferred_category(curate.category_spend(enriched))
     c360 = curate.build_customer_360(customers, scored, preferred, now)
     metrics = curate.product_metrics(sales, products, now)
@@ -167,7 +173,7 @@ def customer_360(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAT
     ws = new_workspace(spark, "customer_360")
     customers = _curate_inputs(spark, data_dir, as_of, now, ws)
     enriched = _enriched(spark, data_dir)
-    scored = curate.score_customers(curate.customer_stats(enriched))
+    scored = _score(curate.customer_stats(enriched), _sales(spark, data_dir))
     preferred = curate.preferred_category(curate.category_spend(enriched))
     c360 = curate.build_customer_360(customers, scored, preferred, now)
     path = os.path.join(ws, "curated", "customer_360")
@@ -214,13 +220,14 @@ def rfm_segment_transitions(spark: SparkSession, data_dir: str, first: dt.date =
                             second: dt.date = TRANSITION_TO) -> DataFrame:
     """Segment moves of customer groups between two cut-off dates."""
     return reports.rfm_segment_transitions(_enriched(spark, data_dir), reports.date_key(first),
-                                           reports.date_key(second))
+                                           reports.date_key(second),
+                                           row_bound=_sales(spark, data_dir).count())
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend of each RFM segment in each category."""
     enriched = _enriched(spark, data_dir)
-    scored = curate.score_customers(curate.customer_stats(enriched))
+    scored = _score(curate.customer_stats(enriched), _sales(spark, data_dir))
     return reports.segment_category_mix(curate.category_spend(enriched), scored)
 
 

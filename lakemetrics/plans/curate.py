@@ -124,18 +124,44 @@ def _rfm_orderings(recency: str) -> tuple[list[SortKey], list[SortKey], list[Sor
     return frequency, spend, recent
 
 
+def _window_scores(stats: DataFrame, recency: str, n_tiles: int) -> DataFrame:
+    """The same scores with built-in windows, for inputs known to be small."""
+    from pyspark.sql import Window
+
+    frequency, spend, recent = _rfm_orderings(recency)
+    ascending_spend = [asc("total_spend"), asc(CUSTOMER_KEY)]
+    by_spend = Window.orderBy(F.col("total_spend").desc_nulls_last())
+    return (stats
+            .withColumn("f_score", F.ntile(n_tiles).over(Window.orderBy(*[k.expr() for k in frequency])))
+            .withColumn("m_score", F.ntile(n_tiles).over(Window.orderBy(*[k.expr() for k in ascending_spend])))
+            .withColumn("revenue_rank", F.rank().over(by_spend))
+            .withColumn("revenue_percentile", F.percent_rank().over(by_spend))
+            .withColumn("r_score", F.ntile(n_tiles).over(Window.orderBy(*[k.expr() for k in recent]))))
+
+
 def score_customers(stats: DataFrame, *, recency: str = "oldest_high",
                     include_anonymous: bool = True, n_tiles: int = 5,
                     single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT,
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, row_bound: int | None = None) -> DataFrame:
     """Stats plus RFM tiles, score, segment, revenue rank and percentile.
 
     Tiles are ``ntile`` over a total order (ties broken by the customer key,
     NULL first); ranks have no tie-breaker, so equal spends share a rank.
-    The statistics are checkpointed once and reused by every ordering.
+
+    ``row_bound`` is an optional upper bound on the number of customer
+    groups, such as the number of sales lines. When it is at most
+    ``single_task_limit``, the scores come from built-in windows in one task
+    and nothing is materialised. Otherwise the statistics are checkpointed
+    once, counted, and ranked by the cheapest exact method for their size.
     """
     if not include_anonymous:
         stats = stats.where(F.col(CUSTOMER_KEY).isNotNull())
+    if row_bound is not None and row_bound <= single_task_limit:
+        df = _window_scores(stats, recency, n_tiles)
+        return (df.withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
+                  .withColumn("revenue_percentile", F.col("revenue_percentile").cast("double"))
+                  .withColumn("rfm_score", score_sum("r_score", "f_score", "m_score").cast("int"))
+                  .withColumn("rfm_segment", segment_label(F.col("rfm_score"))))
     checkpoint_root(stats.sparkSession)
     base = stats.checkpoint(eager=True)
     n = base.count()

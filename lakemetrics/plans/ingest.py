@@ -11,14 +11,15 @@ One run:
 4. otherwise plans the partitions it touches: those of the new rows and
    those holding old versions of the changed keys;
 5. writes the merged content of the touched partitions to a staging folder,
-   records a manifest, and publishes: Spark's dynamic partition overwrite
+   journals them, and publishes: Spark's dynamic partition overwrite
    replaces the non-empty partitions, and partitions left without rows are
-   overwritten empty, so no stale copy of a moved row survives;
+   overwritten empty, so no stale copy of a moved row survives. Into an
+   empty target the rows are written directly, as there is nothing to lose;
 6. appends a ``SUCCESS`` record with watermark ``T``.
 
 A run that fails logs ``FAILED`` with 0 rows and re-raises. A run stopped
-after its manifest is written but before its publish finished leaves the
-manifest without a done marker; the next run publishes it again from
+after its journal entries are written but before its publish finished
+leaves them without a done entry; the next run publishes it again from
 staging (the publish is idempotent) before reading the snapshot, so no row
 is lost, duplicated or left in a stale partition. The design assumes one
 writer at a time; readers may see a partly published run.
@@ -255,8 +256,15 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
         if sizes["keys"] <= DELTA_BROADCAST_KEYS:
             keys = F.broadcast(keys)
         plan_rows = partition_plan(existing, new_rows, keys).where(F.col("touched")).collect()
-        entries = stage_run(spark, target_path, existing, new_rows, plan_rows, keys)
-        replaced, emptied = publish_staged(spark, target_path, entries)
+        if all(r["rows_before"] == 0 for r in plan_rows):
+            # Nothing stored yet, so a publish cut short loses nothing: the
+            # retry re-extracts every key. Write the new rows directly.
+            replace_partitions(new_rows.select(*existing.columns), target_path, PARTITION_COLUMNS)
+            replaced = [{"year": r["year"], "month": r["month"]} for r in plan_rows]
+            emptied = []
+        else:
+            entries = stage_run(spark, target_path, existing, new_rows, plan_rows, keys)
+            replaced, emptied = publish_staged(spark, target_path, entries)
     except Exception as exc:
         runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,
                                  runlog.FAILED, 0, error=f"{type(exc).__name__}: {exc}")

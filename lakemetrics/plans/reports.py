@@ -43,14 +43,16 @@ def scores_up_to(enriched: DataFrame, last_date_key: int, **options) -> DataFram
     return curate.rfm_scores(curate.score_customers(stats, **options))
 
 
-def rfm_segment_transitions(enriched: DataFrame, before_key: int, after_key: int) -> DataFrame:
+def rfm_segment_transitions(enriched: DataFrame, before_key: int, after_key: int,
+                            **options) -> DataFrame:
     """How customer groups moved between segments from one cut-off date to a later one.
 
     A group with no lines by the first date has a NULL ``segment_before``.
     """
-    before = scores_up_to(enriched, before_key).select(
+    before = scores_up_to(enriched, before_key, **options).select(
         F.col(KEY).alias("_k"), F.col("rfm_segment").alias("segment_before"))
-    after = scores_up_to(enriched, after_key).select(KEY, F.col("rfm_segment").alias("segment_after"))
+    after = scores_up_to(enriched, after_key, **options).select(
+        KEY, F.col("rfm_segment").alias("segment_after"))
     moved = after.join(before, after[KEY].eqNullSafe(before["_k"]), "left")
     return moved.groupBy("segment_before", "segment_after").agg(
         F.count(F.lit(1)).alias("customers"))

@@ -464,3 +464,20 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     from lakemetrics.plans import segmentation
 
     return segmentation.kmeans_segments(_stats(spark, data_dir), k=k)
+
+
+# ---- data-quality monitors --------------------------------------------------------------
+
+def late_landing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month, sales lines that landed late and the longest landing delay."""
+    return reports.late_landing_sales(_sales(spark, data_dir))
+
+
+def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month, sales lines delivered more than once."""
+    return reports.duplicate_sales_lines(_sales(spark, data_dir))
+
+
+def cdc_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of change time, late and same-timestamp versions of the customer change log."""
+    return reports.cdc_commit_delay(_versions(spark, data_dir))

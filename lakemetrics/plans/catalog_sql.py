@@ -515,6 +515,32 @@ SALES_INCREMENTAL_EXTRACT_SQL = (
     f"SELECT {SALES_SELECT} FROM store_sales WHERE ss_loaded_at > {_ts(catalog.EXTRACT_WATERMARK)} "
     f"AND ss_loaded_at <= {_ts(catalog.RUN_TIME)}")
 
+_SALE_DATE = "(DATE '1970-01-01' + CAST(ss_sold_date_sk - 2440588 AS INTEGER))"
+
+LATE_LANDING_SALES_SQL = f"""SELECT CAST(year({_SALE_DATE}) AS INTEGER) AS sale_year,
+       CAST(month({_SALE_DATE}) AS INTEGER) AS sale_month, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', {_SALE_DATE}, CAST({_utc('ss_loaded_at')} AS DATE)) > 2) AS late_lines,
+       CAST(max(date_diff('day', {_SALE_DATE}, CAST({_utc('ss_loaded_at')} AS DATE))) AS INTEGER) AS max_delay_days
+FROM store_sales GROUP BY 1, 2"""
+
+DUPLICATE_SALES_LINES_SQL = f"""SELECT CAST(year({_SALE_DATE}) AS INTEGER) AS sale_year,
+       CAST(month({_SALE_DATE}) AS INTEGER) AS sale_month,
+       CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_lines,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_lines
+FROM (SELECT *, count(*) AS n FROM store_sales GROUP BY ALL)
+GROUP BY 1, 2"""
+
+CDC_COMMIT_DELAY_SQL = f"""WITH per_time AS (
+  SELECT customer_id, updated_at, count(*) AS n,
+         count(*) FILTER (WHERE epoch_us(committed_at) - epoch_us(updated_at) > 3600000000) AS late,
+         max(epoch_us(committed_at) - epoch_us(updated_at)) AS max_delay_us
+  FROM customer_versions WHERE updated_at IS NOT NULL GROUP BY customer_id, updated_at)
+SELECT CAST(year({_utc('updated_at')}) AS INTEGER) AS year, CAST(month({_utc('updated_at')}) AS INTEGER) AS month,
+       CAST(sum(n) AS BIGINT) AS versions, CAST(sum(late) AS BIGINT) AS late_versions,
+       CAST(floor(max(max_delay_us) / 1000000) AS BIGINT) AS max_delay_seconds,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS same_time_versions
+FROM per_time GROUP BY 1, 2"""
+
 CDC_STREAM_UPSERT_SQL = f"SELECT {VERSION_SELECT} FROM ({_latest('SELECT * FROM customer_versions')})"
 
 # Query name -> SQL, for the queries whose result SQL states exactly.
@@ -561,4 +587,7 @@ ORACLE_SQL = {
     "sales_incremental_extract": SALES_INCREMENTAL_EXTRACT_SQL,
     "cdc_stream_upsert": CDC_STREAM_UPSERT_SQL,
     "sales_stream_customer_stats": CUSTOMER_STATS_SQL,
+    "late_landing_sales": LATE_LANDING_SALES_SQL,
+    "duplicate_sales_lines": DUPLICATE_SALES_LINES_SQL,
+    "cdc_commit_delay": CDC_COMMIT_DELAY_SQL,
 }

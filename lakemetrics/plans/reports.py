@@ -196,3 +196,68 @@ def approx_revenue_percentile(stats: DataFrame, grid: int = 1000) -> DataFrame:
             F.lit(float(nn)) * (F.lit(1.0) - F.col("_cdf")))
         pct = F.least(F.lit(1.0), F.greatest(F.lit(0.0), above / F.lit(float(n - 1))))
     return with_cdf.select(KEY, "total_spend", pct.cast("double").alias("approx_percentile"))
+
+
+def _sale_date(col: str = "ss_sold_date_sk"):
+    """Calendar date of a Julian day number date key."""
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), (F.col(col) - F.lit(2440588)).cast("int"))
+
+
+def late_landing_sales(sales: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per sale month: lines, lines that landed more than ``late_after_days`` after the sale,
+    and the longest landing delay in days (UTC landing date minus sale date).
+
+    Late lines are what incremental loads and the sales streams must absorb
+    without dropping; the longest delay bounds how far back a reload must go.
+    """
+    from lakemetrics.functions.columns import utc_wall_clock
+
+    sold = _sale_date()
+    delay = F.datediff(F.to_date(utc_wall_clock("ss_loaded_at")), sold)
+    return (sales.select(F.year(sold).alias("sale_year"), F.month(sold).alias("sale_month"),
+                         delay.alias("_delay"))
+            .groupBy("sale_year", "sale_month").agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.count_if(F.col("_delay") > F.lit(late_after_days)).alias("late_lines"),
+                F.max("_delay").alias("max_delay_days")))
+
+
+def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
+    """Per sale month: lines, distinct lines and the extra copies of repeated lines.
+
+    The marts count every delivered line, so repeats inflate them; this
+    report sizes the effect. Identical lines are grouped with one hash
+    aggregate that combines copies map-side.
+    """
+    sold = _sale_date()
+    copies = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    with_month = copies.withColumn("sale_year", F.year(sold)).withColumn("sale_month", F.month(sold))
+    return (with_month.groupBy("sale_year", "sale_month").agg(
+        F.sum("_copies").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_lines"))
+        .withColumn("repeated_lines", F.col("lines") - F.col("distinct_lines")))
+
+
+def cdc_commit_delay(versions: DataFrame, late_after: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Per UTC month of ``updated_at``: versions, late commits, the longest commit delay,
+    and versions sharing their ``updated_at`` with another version of the same customer.
+
+    Late and same-timestamp versions are the ones a strict watermark can miss;
+    the longest delay is the ``lookback`` that would have caught them all.
+    """
+    from lakemetrics.functions.columns import utc_wall_clock
+
+    stamped = versions.where(F.col("updated_at").isNotNull())
+    delay_us = F.unix_micros("committed_at") - F.unix_micros("updated_at")
+    late_us = int(late_after.total_seconds() * 1_000_000)
+    per_time = stamped.groupBy("customer_id", "updated_at").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(delay_us > F.lit(late_us)).alias("_late"),
+        F.max(delay_us).alias("_max_delay_us"))
+    wall = utc_wall_clock("updated_at")
+    return (per_time.groupBy(F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
+        F.sum("_n").alias("versions"),
+        F.sum("_late").alias("late_versions"),
+        F.floor(F.max("_max_delay_us") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long")
+        .alias("same_time_versions")))

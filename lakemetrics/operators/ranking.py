@@ -104,35 +104,44 @@ def _same_as_previous(arrays: list[pa.Array]) -> np.ndarray:
     return same
 
 
-def _number_partition(tie_columns: list[str]):
-    """mapInArrow function numbering the sorted rows of one partition."""
+def _number_partition(tie_sets: list[list[str]]):
+    """mapInArrow function numbering the sorted rows of one partition.
+
+    For every set of tie columns it also marks, per row, the local position
+    where the row's run of equal values started, carrying runs across the
+    partition's Arrow batches.
+    """
 
     def run(batches):
         pid = TaskContext.get().partitionId()
         seen = 0
-        prev_values = None
-        prev_start = 0
+        prev_values = [None] * len(tie_sets)
+        prev_start = [0] * len(tie_sets)
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            arrays = [batch.column(batch.schema.get_field_index(c)) for c in tie_columns]
             positions = np.arange(seen + 1, seen + n + 1, dtype=np.int64)
-            new_run = np.empty(n, dtype=bool)
-            new_run[1:] = ~_same_as_previous(arrays)
-            first = tuple(a[0].as_py() for a in arrays)
-            new_run[0] = prev_values is None or first != prev_values
-            starts = np.where(new_run, positions, 0)
-            if not new_run[0]:
-                starts[0] = prev_start
-            starts = np.maximum.accumulate(starts)
-            prev_values = tuple(a[n - 1].as_py() for a in arrays)
-            prev_start = int(starts[-1])
+            starts_out = []
+            for i, cols in enumerate(tie_sets):
+                arrays = [batch.column(batch.schema.get_field_index(c)) for c in cols]
+                new_run = np.empty(n, dtype=bool)
+                new_run[1:] = ~_same_as_previous(arrays)
+                first = tuple(a[0].as_py() for a in arrays)
+                new_run[0] = prev_values[i] is None or first != prev_values[i]
+                starts = np.where(new_run, positions, 0)
+                if not new_run[0]:
+                    starts[0] = prev_start[i]
+                starts = np.maximum.accumulate(starts)
+                prev_values[i] = tuple(a[n - 1].as_py() for a in arrays)
+                prev_start[i] = int(starts[-1])
+                starts_out.append(pa.array(starts))
             seen += n
             yield pa.RecordBatch.from_arrays(
                 list(batch.columns) + [pa.array(np.full(n, pid, dtype=np.int32)),
-                                       pa.array(positions), pa.array(starts)],
-                names=list(batch.schema.names) + [_PID, _LPOS, _LSTART])
+                                       pa.array(positions)] + starts_out,
+                names=list(batch.schema.names) + [_PID, _LPOS]
+                + [f"{_LSTART}{i}" for i in range(len(tie_sets))])
 
     return run
 
@@ -161,7 +170,26 @@ def _partition_offsets(summary_rows) -> list[tuple[int, int, int]]:
     return out
 
 
+def tie_start_column(prefix: int) -> str:
+    """Name of the run-start column for ties on the first ``prefix`` sort keys."""
+    return f"{TIE_START}_{prefix}"
+
+
+def _prefixes(order_by, tie_prefix, tie_prefixes) -> list[int]:
+    return list(tie_prefixes) if tie_prefixes else [tie_prefix or len(order_by)]
+
+
+def _name_tie_columns(df: DataFrame, prefixes: list[int], several: bool) -> DataFrame:
+    """``_tie_start`` for the first prefix, plus ``_tie_start_<p>`` per prefix when asked for several."""
+    if several:
+        for p in prefixes:
+            df = df.withColumn(tie_start_column(p), F.col(f"{TIE_START}{p}"))
+    return df.withColumn(TIE_START, F.col(f"{TIE_START}{prefixes[0]}")).drop(
+        *[f"{TIE_START}{p}" for p in prefixes])
+
+
 def ordered_positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int | None = None, *,
+                      tie_prefixes: list[int] | None = None,
                       num_partitions: int | None = None,
                       rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
                       total_rows: int | None = None) -> tuple[DataFrame, int]:
@@ -170,11 +198,14 @@ def ordered_positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int |
     ``order_by`` must end in a column that makes the ordering total (a unique
     key) so row numbers are deterministic; ``tie_prefix`` says how many
     leading sort keys define ties for ``_tie_start`` (default: all of them).
-    Returns the frame and its row count.
+    With ``tie_prefixes``, a ``_tie_start_<p>`` column is added for each
+    prefix length ``p`` (``_tie_start`` is the first). Returns the frame and
+    its row count.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    ties = [k.column for k in order_by[: (tie_prefix or len(order_by))]]
+    prefixes = _prefixes(order_by, tie_prefix, tie_prefixes)
+    tie_sets = [[k.column for k in order_by[:p]] for p in prefixes]
     if total_rows is None:
         total_rows = df.count()
     if num_partitions is None:
@@ -183,54 +214,64 @@ def ordered_positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int |
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(_PID, T.IntegerType(), False),
         T.StructField(_LPOS, T.LongType(), False),
-        T.StructField(_LSTART, T.LongType(), False),
-    ])
+    ] + [T.StructField(f"{_LSTART}{i}", T.LongType(), False) for i in range(len(tie_sets))])
     numbered = (df.repartitionByRange(num_partitions, *exprs)
                 .sortWithinPartitions(*exprs)
-                .mapInArrow(_number_partition(ties), out_schema)
+                .mapInArrow(_number_partition(tie_sets), out_schema)
                 .checkpoint(eager=True))
-    tie_struct = F.struct(*[F.col(c) for c in ties])
-    summary = (numbered.groupBy(_PID)
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.min_by(tie_struct, F.col(_LPOS)).alias("first"),
-                    F.max_by(tie_struct, F.col(_LPOS)).alias("last"),
-                    F.max(_LSTART).alias("last_start"))
-               .collect())
-    offsets = _partition_offsets(
-        [(r[_PID], r["rows"], tuple(r["first"]), tuple(r["last"]), r["last_start"]) for r in summary])
-    offsets_df = spark.createDataFrame(
-        offsets, T.StructType([T.StructField(_PID, T.IntegerType()),
-                               T.StructField("_offset", T.LongType()),
-                               T.StructField("_first_run_start", T.LongType())]))
-    positioned = (numbered.join(F.broadcast(offsets_df), _PID)
-                  .withColumn(POS, F.col("_offset") + F.col(_LPOS))
-                  .withColumn(TIE_START, F.when(F.col(_LSTART) == 1, F.col("_first_run_start"))
-                              .otherwise(F.col("_offset") + F.col(_LSTART)))
-                  .drop(_PID, _LPOS, _LSTART, "_offset", "_first_run_start"))
-    return positioned, total_rows
-
-
-def window_positions(df: DataFrame, order_by: list[SortKey],
-                     tie_prefix: int | None = None) -> DataFrame:
-    """The same ``_pos`` and ``_tie_start`` with built-in windows, in one task."""
-    ties = order_by[: (tie_prefix or len(order_by))]
-    return (df.withColumn(POS, F.row_number().over(Window.orderBy(*[k.expr() for k in order_by])))
-              .withColumn(TIE_START, F.rank().over(Window.orderBy(*[k.expr() for k in ties])))
-              .withColumn(POS, F.col(POS).cast("long"))
-              .withColumn(TIE_START, F.col(TIE_START).cast("long")))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, cols in enumerate(tie_sets):
+        tie_struct = F.struct(*[F.col(c) for c in cols])
+        aggs += [F.min_by(tie_struct, F.col(_LPOS)).alias(f"first{i}"),
+                 F.max_by(tie_struct, F.col(_LPOS)).alias(f"last{i}"),
+                 F.max(f"{_LSTART}{i}").alias(f"last_start{i}")]
+    summary = numbered.groupBy(_PID).agg(*aggs).collect()
+    per_set = [
+        {pid: (offset, first) for pid, offset, first in _partition_offsets(
+            [(r[_PID], r["rows"], tuple(r[f"first{i}"]), tuple(r[f"last{i}"]), r[f"last_start{i}"])
+             for r in summary])}
+        for i in range(len(tie_sets))]
+    rows = [(pid, per_set[0][pid][0], *[per_set[i][pid][1] for i in range(len(tie_sets))])
+            for pid in per_set[0]]
+    offsets_df = spark.createDataFrame(rows, T.StructType(
+        [T.StructField(_PID, T.IntegerType()), T.StructField("_offset", T.LongType())]
+        + [T.StructField(f"_first_run_start{i}", T.LongType()) for i in range(len(tie_sets))]))
+    positioned = numbered.join(F.broadcast(offsets_df), _PID).withColumn(
+        POS, F.col("_offset") + F.col(_LPOS))
+    for i, p in enumerate(prefixes):
+        positioned = positioned.withColumn(
+            f"{TIE_START}{p}",
+            F.when(F.col(f"{_LSTART}{i}") == 1, F.col(f"_first_run_start{i}"))
+            .otherwise(F.col("_offset") + F.col(f"{_LSTART}{i}")))
+    positioned = positioned.drop(_PID, _LPOS, "_offset",
+                                 *[f"{_LSTART}{i}" for i in range(len(tie_sets))],
+                                 *[f"_first_run_start{i}" for i in range(len(tie_sets))])
+    return _name_tie_columns(positioned, prefixes, bool(tie_prefixes)), total_rows
+
+
+def window_positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int | None = None, *,
+                     tie_prefixes: list[int] | None = None) -> DataFrame:
+    """The same ``_pos`` and ``_tie_start`` columns with built-in windows, in one task."""
+    prefixes = _prefixes(order_by, tie_prefix, tie_prefixes)
+    df = df.withColumn(POS, F.row_number().over(
+        Window.orderBy(*[k.expr() for k in order_by])).cast("long"))
+    for p in prefixes:
+        df = df.withColumn(f"{TIE_START}{p}", F.rank().over(
+            Window.orderBy(*[k.expr() for k in order_by[:p]])).cast("long"))
+    return _name_tie_columns(df, prefixes, bool(tie_prefixes))
 
 
 def positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int | None = None, *,
-              total_rows: int | None = None,
+              tie_prefixes: list[int] | None = None, total_rows: int | None = None,
               single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT,
               num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """``_pos`` and ``_tie_start`` by the cheapest exact method for the input size."""
     if total_rows is None:
         total_rows = df.count()
     if total_rows <= single_task_limit:
-        return window_positions(df, order_by, tie_prefix), total_rows
-    return ordered_positions(df, order_by, tie_prefix, num_partitions=num_partitions,
-                             total_rows=total_rows)
+        return window_positions(df, order_by, tie_prefix, tie_prefixes=tie_prefixes), total_rows
+    return ordered_positions(df, order_by, tie_prefix, tie_prefixes=tie_prefixes,
+                             num_partitions=num_partitions, total_rows=total_rows)
 
 
 def percent_rank_of(rank: Column, total: int) -> Column:
@@ -258,7 +299,26 @@ def top_per_group(df: DataFrame, group: list[str], metric: str, ties: str = "all
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def rank_in_group(df: DataFrame, group: list[str], metric: str, out: str) -> DataFrame:
-    """``rank()`` of ``metric`` descending (NULLs last) within each group."""
-    w = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w).cast("int"))
+def rank_in_group(df: DataFrame, group: list[str], metric: str, out: str, *,
+                  key: str | None = None, row_bound: int | None = None,
+                  single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT,
+                  num_partitions: int | None = None) -> DataFrame:
+    """``rank()`` of ``metric`` descending (NULLs last) within each group.
+
+    With a unique ``key`` and a ``row_bound`` above ``single_task_limit``, the
+    rank comes from distributed positions over (group, metric descending,
+    key): the rank is the start of the row's (group, metric) run minus the
+    start of its group's run, plus one. A group holding a large share of the
+    rows is then spread over many partitions instead of one task. Otherwise
+    a window per group is used.
+    """
+    if key is None or row_bound is None or row_bound <= single_task_limit:
+        w = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
+        return df.withColumn(out, F.rank().over(w).cast("int"))
+    g = len(group)
+    order = [asc(c) for c in group] + [desc(metric), asc(key)]
+    ranked, _ = positions(df, order, tie_prefixes=[g, g + 1],
+                          single_task_limit=single_task_limit, num_partitions=num_partitions)
+    rank = F.col(tie_start_column(g + 1)) - F.col(tie_start_column(g)) + F.lit(1)
+    return (ranked.withColumn(out, rank.cast("int"))
+            .drop(POS, TIE_START, tie_start_column(g), tie_start_column(g + 1)))

@@ -155,7 +155,7 @@ def build_marts(spark: SparkSession, customers: DataFrame, sales: DataFrame, pro
     scored = _score(curate.customer_stats(enriched), sales)
     preferred = curate.preferred_category(curate.category_spend(enriched))
     c360 = curate.build_customer_360(customers, scored, preferred, now)
-    metrics = curate.product_metrics(sales, products, now)
+    metrics = curate.product_metrics(sales, products, now, row_bound=sales.count())
     paths = {"customer_360": os.path.join(curated_path, "customer_360"),
              "product_metrics": os.path.join(curated_path, "product_metrics")}
     replace_table(c360, paths["customer_360"], ["rfm_segment"])
@@ -183,7 +183,8 @@ def customer_360(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAT
 
 def product_metrics(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_TIME) -> DataFrame:
     """The product metrics mart, written partitioned by ``i_category`` and read back."""
-    metrics = curate.product_metrics(_sales(spark, data_dir), _products(spark, data_dir), now)
+    sales = _sales(spark, data_dir)
+    metrics = curate.product_metrics(sales, _products(spark, data_dir), now, row_bound=sales.count())
     path = os.path.join(new_workspace(spark, "product_metrics"), "product_metrics")
     replace_table(metrics, path, ["i_category"])
     return _read_mart(spark, path, metrics.schema, curate.PRODUCT_METRICS_COLUMNS)
@@ -261,7 +262,9 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str, n: int = TOP_PRODUCTS) -> DataFrame:
     """The top ``n`` products by revenue in every category, ties included."""
-    metrics = curate.product_metrics(_sales(spark, data_dir), _products(spark, data_dir), REPORT_TIME)
+    sales = _sales(spark, data_dir)
+    metrics = curate.product_metrics(sales, _products(spark, data_dir), REPORT_TIME,
+                                     row_bound=sales.count())
     return reports.top_products_per_category(metrics, n)
 
 

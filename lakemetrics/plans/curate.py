@@ -231,13 +231,20 @@ def build_customer_360(customers: DataFrame, scored: DataFrame, preferred: DataF
 
 
 def product_metrics(sales: DataFrame, products: DataFrame, now: dt.datetime | None = None,
-                    top_n: int = 10, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    top_n: int = 10, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    row_bound: int | None = None,
+                    single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT) -> DataFrame:
     """Sales, margin and in-category revenue rank per sold product.
 
     Lines are aggregated per item before product attributes are attached, so
     the long product names never travel through the shuffle. Gross profit
     sums to ``sum(net_paid) - cost * sum(quantity)`` over lines where both are
     present, which equals the sum of per-line ``ss_gross_profit`` exactly.
+
+    ``row_bound`` bounds the number of sold items (the sales line count will
+    do). Above ``single_task_limit`` the in-category rank is computed with
+    distributed positions, so a category holding a large share of the
+    products is not ranked in one task.
     """
     both = F.col("ss_net_paid").isNotNull() & F.col("ss_quantity").isNotNull()
     per_item = sales.groupBy(ITEM_KEY).agg(
@@ -257,6 +264,7 @@ def product_metrics(sales: DataFrame, products: DataFrame, now: dt.datetime | No
                .withColumn("total_profit", profit.cast("decimal(34,2)"))
                .withColumn("profit_margin_pct", margin_pct("total_profit", "total_revenue"))
                .withColumn("curated_at", audit_timestamp(now)))
-    ranked = rank_in_group(metrics, ["i_category"], "total_revenue", "category_rank")
+    ranked = rank_in_group(metrics, ["i_category"], "total_revenue", "category_rank",
+                           key=ITEM_KEY, row_bound=row_bound, single_task_limit=single_task_limit)
     ranked = ranked.withColumn("is_top_10_in_category", F.col("category_rank") <= F.lit(top_n))
     return ranked.select(*PRODUCT_METRICS_COLUMNS)

@@ -167,3 +167,15 @@ def test_product_metrics(spark, mart_inputs):
                r["total_profit"], r["unique_customers"], r["profit_margin_pct"], r["category_rank"])
         assert got == exp, item
     assert all(r["is_top_10_in_category"] for r in rows.values())
+
+
+def test_product_rank_distributed_equals_window(spark, small_dir):
+    from lakemetrics.sources.tables import read_table
+
+    sales = read_table(spark, small_dir, "store_sales")
+    products = read_table(spark, small_dir, "products")
+    cols = [c for c in curate.PRODUCT_METRICS_COLUMNS if c != "curated_at"]
+    window = curate.product_metrics(sales, products, NOW).select(*cols).collect()
+    spread = curate.product_metrics(sales, products, NOW, row_bound=10**9,
+                                    single_task_limit=0).select(*cols).collect()
+    assert sorted(map(tuple, window), key=repr) == sorted(map(tuple, spread), key=repr)

@@ -63,3 +63,18 @@ def test_distributed_plan_has_no_single_partition_window(spark):
     plan = dist._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "Window" not in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), values), min_size=1, max_size=50),
+       parts=st.integers(1, 5))
+def test_rank_in_group_distributed_equals_window(spark, rows, parts):
+    from lakemetrics.operators.ranking import rank_in_group
+
+    data = [(i if i else None, g, m) for i, (g, m) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k bigint, g string, m int")
+    a = rank_in_group(df, ["g"], "m", "r").collect()
+    b = rank_in_group(df, ["g"], "m", "r", key="k", row_bound=10**9, single_task_limit=0,
+                      num_partitions=parts).collect()
+    norm = lambda rs: sorted(((r["k"] if r["k"] is not None else -1), r["r"]) for r in rs)
+    assert norm(a) == norm(b)

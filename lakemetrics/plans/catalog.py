@@ -70,6 +70,12 @@ def _score(stats, sales, **options):
     return curate.score_customers(stats, row_bound=sales.count(), **options)
 
 
+def _shared_partials(enriched, sales):
+    """(customer, category) partials, materialised once when the fact is large."""
+    large = sales.count() > curate.DEFAULT_SINGLE_TASK_LIMIT
+    return curate.customer_category_partials(enriched, materialize=large)
+
+
 # ---- curated marts and their parts ------------------------------------------------------
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +157,9 @@ def build_marts(spark: SparkSession, customers: DataFrame, sales: DataFrame, pro
 
     Both marts carry the same ``curated_at`` and each rerun replaces them whole.
     """
-    enriched = curate.enrich_sales(sales, products)
-    scored = _score(curate.customer_stats(enriched), sales)
-    preferred = curate.preferred_category(curate.category_spend(enriched))
+    partials = _shared_partials(curate.enrich_sales(sales, products), sales)
+    scored = _score(curate.stats_from_partials(partials), sales)
+    preferred = curate.preferred_category(curate.spend_from_partials(partials))
     c360 = curate.build_customer_360(customers, scored, preferred, now)
     metrics = curate.product_metrics(sales, products, now, row_bound=sales.count())
     paths = {"customer_360": os.path.join(curated_path, "customer_360"),
@@ -172,9 +178,9 @@ def customer_360(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DAT
     """The customer 360 mart, written partitioned by ``rfm_segment`` and read back."""
     ws = new_workspace(spark, "customer_360")
     customers = _curate_inputs(spark, data_dir, as_of, now, ws)
-    enriched = _enriched(spark, data_dir)
-    scored = _score(curate.customer_stats(enriched), _sales(spark, data_dir))
-    preferred = curate.preferred_category(curate.category_spend(enriched))
+    partials = _shared_partials(_enriched(spark, data_dir), _sales(spark, data_dir))
+    scored = _score(curate.stats_from_partials(partials), _sales(spark, data_dir))
+    preferred = curate.preferred_category(curate.spend_from_partials(partials))
     c360 = curate.build_customer_360(customers, scored, preferred, now)
     path = os.path.join(ws, "curated", "customer_360")
     replace_table(c360, path, ["rfm_segment"])
@@ -227,9 +233,9 @@ def rfm_segment_transitions(spark: SparkSession, data_dir: str, first: dt.date =
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend of each RFM segment in each category."""
-    enriched = _enriched(spark, data_dir)
-    scored = _score(curate.customer_stats(enriched), _sales(spark, data_dir))
-    return reports.segment_category_mix(curate.category_spend(enriched), scored)
+    partials = _shared_partials(_enriched(spark, data_dir), _sales(spark, data_dir))
+    scored = _score(curate.stats_from_partials(partials), _sales(spark, data_dir))
+    return reports.segment_category_mix(curate.spend_from_partials(partials), scored)
 
 
 def non_buying_customers(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,

@@ -92,20 +92,61 @@ def enrich_sales(sales: DataFrame, products: DataFrame,
         gross_profit("ss_net_paid", "ss_quantity", "i_wholesale_cost").alias("ss_gross_profit"))
 
 
+def customer_category_partials(enriched: DataFrame, materialize: bool = False) -> DataFrame:
+    """Mergeable partial measures per (customer group, category).
+
+    Both the lifetime stats and the category spend roll up from this one
+    aggregate. With ``materialize`` it is checkpointed once, so a job that
+    needs both scans and shuffles the sales fact once; the partials are far
+    smaller than the fact (one row per customer and category bought).
+    """
+    partials = _partials(enriched)
+    if materialize:
+        checkpoint_root(enriched.sparkSession)
+        partials = partials.checkpoint(eager=True)
+    return partials
+
+
+def _partials(enriched: DataFrame) -> DataFrame:
+    return enriched.groupBy(CUSTOMER_KEY, "i_category").agg(
+        F.count("ss_ticket_number").alias("n_tickets"),
+        F.sum("ss_net_paid").alias("sum_paid"),
+        F.count("ss_net_paid").alias("n_paid"),
+        F.sum("ss_quantity").alias("sum_quantity"),
+        F.sum("ss_gross_profit").alias("sum_profit"),
+        F.max("ss_sold_date_sk").alias("last_date"),
+        F.min("ss_sold_date_sk").alias("first_date"),
+        F.count_if(F.col("is_profitable") == F.lit(False)).alias("n_unprofitable"),
+        F.count_if(F.col("has_missing_customer") == F.lit(True)).alias("n_anonymous"),
+    )
+
+
+def stats_from_partials(partials: DataFrame) -> DataFrame:
+    """Lifetime measures per customer group from (customer, category) partials.
+
+    Sums are cast back to the types a direct aggregate gives before the mean
+    is taken, so the mean is rounded exactly as ``avg`` rounds it; distinct
+    categories are the group's non-NULL category keys.
+    """
+    agg = partials.groupBy(CUSTOMER_KEY).agg(
+        F.sum("n_tickets").alias("total_orders"),
+        F.sum("sum_paid").cast("decimal(22,2)").alias("total_spend"),
+        F.sum("n_paid").alias("_n_paid"),
+        F.sum("sum_quantity").alias("total_items_bought"),
+        F.sum("sum_profit").cast("decimal(34,2)").alias("total_gross_profit"),
+        F.count("i_category").alias("unique_categories"),
+        F.max("last_date").alias("last_purchase_date_sk"),
+        F.min("first_date").alias("first_purchase_date_sk"),
+        F.sum("n_unprofitable").alias("unprofitable_orders"),
+        F.sum("n_anonymous").alias("anonymous_orders"),
+    )
+    mean = F.try_divide(F.col("total_spend"), F.col("_n_paid").cast("decimal(20,0)"))
+    return agg.withColumn("avg_order_value", mean.cast("decimal(16,6)")).select(*STATS_COLUMNS)
+
+
 def customer_stats(enriched: DataFrame) -> DataFrame:
     """Lifetime purchase measures per customer key; NULL customers form one group."""
-    return enriched.groupBy(CUSTOMER_KEY).agg(
-        F.count("ss_ticket_number").alias("total_orders"),
-        F.sum("ss_net_paid").alias("total_spend"),
-        F.avg("ss_net_paid").alias("avg_order_value"),
-        F.sum("ss_quantity").alias("total_items_bought"),
-        F.sum("ss_gross_profit").alias("total_gross_profit"),
-        F.count_distinct("i_category").alias("unique_categories"),
-        F.max("ss_sold_date_sk").alias("last_purchase_date_sk"),
-        F.min("ss_sold_date_sk").alias("first_purchase_date_sk"),
-        F.count_if(F.col("is_profitable") == F.lit(False)).alias("unprofitable_orders"),
-        F.count_if(F.col("has_missing_customer") == F.lit(True)).alias("anonymous_orders"),
-    )
+    return stats_from_partials(customer_category_partials(enriched))
 
 
 def _rfm_orderings(recency: str) -> tuple[list[SortKey], list[SortKey], list[SortKey]]:
@@ -197,8 +238,13 @@ def revenue_ranking(scored: DataFrame) -> DataFrame:
 
 def category_spend(enriched: DataFrame) -> DataFrame:
     """Spend per (customer group, category); category text is compared exactly."""
-    return (enriched.groupBy(CUSTOMER_KEY, "i_category")
-            .agg(F.sum("ss_net_paid").alias("category_spend")))
+    return spend_from_partials(customer_category_partials(enriched))
+
+
+def spend_from_partials(partials: DataFrame) -> DataFrame:
+    """Category spend from (customer, category) partials."""
+    return partials.select(CUSTOMER_KEY, "i_category",
+                           F.col("sum_paid").cast("decimal(22,2)").alias("category_spend"))
 
 
 def preferred_category(spend: DataFrame, ties: str = "all") -> DataFrame:

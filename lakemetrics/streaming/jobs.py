@@ -82,42 +82,9 @@ def stream_customer_snapshot(spark: SparkSession, source_folder: str, output_pat
 
 # ---- customer stats from the sales fact ------------------------------------------------
 
-def customer_category_partials(enriched: DataFrame) -> DataFrame:
-    """Mergeable partial measures per (customer, category)."""
-    return enriched.groupBy(curate.CUSTOMER_KEY, "i_category").agg(
-        F.count("ss_ticket_number").alias("n_tickets"),
-        F.sum("ss_net_paid").alias("sum_paid"),
-        F.count("ss_net_paid").alias("n_paid"),
-        F.sum("ss_quantity").alias("sum_quantity"),
-        F.sum("ss_gross_profit").alias("sum_profit"),
-        F.max("ss_sold_date_sk").alias("last_date"),
-        F.min("ss_sold_date_sk").alias("first_date"),
-        F.count_if(F.col("is_profitable") == F.lit(False)).alias("n_unprofitable"),
-        F.count_if(F.col("has_missing_customer") == F.lit(True)).alias("n_anonymous"),
-    )
-
-
 def finalize_customer_stats(partials: DataFrame) -> DataFrame:
-    """Lifetime measures per customer from (customer, category) partials.
-
-    Sums are cast back to the batch job's types before the mean is taken, so
-    the mean is rounded exactly as ``avg`` rounds it.
-    """
-    agg = partials.groupBy(curate.CUSTOMER_KEY).agg(
-        F.sum("n_tickets").alias("total_orders"),
-        F.sum("sum_paid").cast("decimal(22,2)").alias("total_spend"),
-        F.sum("n_paid").alias("_n_paid"),
-        F.sum("sum_quantity").alias("total_items_bought"),
-        F.sum("sum_profit").cast("decimal(34,2)").alias("total_gross_profit"),
-        F.count("i_category").alias("unique_categories"),
-        F.max("last_date").alias("last_purchase_date_sk"),
-        F.min("first_date").alias("first_purchase_date_sk"),
-        F.sum("n_unprofitable").alias("unprofitable_orders"),
-        F.sum("n_anonymous").alias("anonymous_orders"),
-    )
-    mean = F.try_divide(F.col("total_spend"), F.col("_n_paid").cast("decimal(20,0)"))
-    return (agg.withColumn("avg_order_value", mean.cast("decimal(16,6)"))
-            .select(*curate.STATS_COLUMNS))
+    """Lifetime measures per customer from the streamed (customer, category) partials."""
+    return curate.stats_from_partials(partials)
 
 
 def stream_customer_stats(spark: SparkSession, source_folder: str, products: DataFrame,
@@ -137,7 +104,7 @@ def stream_customer_stats(spark: SparkSession, source_folder: str, products: Dat
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(finalize_customer_stats(batch), output_path)
 
-    return _start(customer_category_partials(enriched), publish, checkpoint, available_now)
+    return _start(curate.customer_category_partials(enriched), publish, checkpoint, available_now)
 
 
 # ---- product metrics from the sales fact -----------------------------------------------

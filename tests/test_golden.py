@@ -179,3 +179,13 @@ def test_product_rank_distributed_equals_window(spark, small_dir):
     spread = curate.product_metrics(sales, products, NOW, row_bound=10**9,
                                     single_task_limit=0).select(*cols).collect()
     assert sorted(map(tuple, window), key=repr) == sorted(map(tuple, spread), key=repr)
+
+
+def test_materialised_partials_give_the_same_stats(spark, small_dir):
+    from lakemetrics.sources.tables import read_table
+
+    enriched = curate.enrich_sales(read_table(spark, small_dir, "store_sales"),
+                                   read_table(spark, small_dir, "products"))
+    lazy = curate.stats_from_partials(curate.customer_category_partials(enriched)).collect()
+    kept = curate.stats_from_partials(curate.customer_category_partials(enriched, materialize=True)).collect()
+    assert sorted(map(tuple, lazy), key=repr) == sorted(map(tuple, kept), key=repr)

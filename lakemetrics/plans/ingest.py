@@ -31,8 +31,6 @@ unpadded text, and read back with its declared schema so ``'3'`` stays text.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +45,15 @@ from lakemetrics.operators.incremental import (
 )
 from lakemetrics.operators.intervals import locate_between
 from lakemetrics.schemas import CDC_SNAPSHOT, SOURCE_CUSTOMER_COLUMNS, require_columns
-from lakemetrics.sources import runlog
-from lakemetrics.sources.sinks import append_rows, empty_partitions, replace_partitions
-from lakemetrics.sources.tables import partition_filter, scan_or_empty, scan_parquet
+from lakemetrics.sources import runlog, staged
+from lakemetrics.sources.sinks import replace_partitions
+from lakemetrics.sources.tables import scan_or_empty
 from lakemetrics.sources.workspace import checkpoint_root
 
 JOB_NAME = "customers_cdc"
 KEY = "customer_id"
 VERSION_ORDER = ["updated_at", "change_id"]
 PARTITION_COLUMNS = ["year", "month"]
-STAGING_DIR = "_staging"
 # Change batches with at most this many keys are broadcast to the snapshot scan.
 DELTA_BROADCAST_KEYS = 5_000_000
 
@@ -68,18 +65,6 @@ SNAPSHOT_DATA_SCHEMA = T.StructType(
     [f for f in SNAPSHOT_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
 VERSION_COLUMNS = ["customer_id", "change_id"] + [c for c in SOURCE_CUSTOMER_COLUMNS if c != KEY]
 
-# Publish journal: one row per touched partition when a run is staged
-# ("ready"), and one row when its publish has completed ("done").
-_JOURNAL_SCHEMA = T.StructType([
-    T.StructField("staging", T.StringType()),
-    T.StructField("event", T.StringType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("has_rows", T.BooleanType()),
-])
-READY, DONE = "ready", "done"
-
-
 @dataclass
 class SyncResult:
     """What one ingest run did."""
@@ -151,83 +136,35 @@ def read_snapshot(spark: SparkSession, target_path: str) -> DataFrame:
     return scan_or_empty(spark, target_path, SNAPSHOT_SCHEMA)
 
 
-def _staging_root(target_path: str) -> str:
-    return os.path.join(target_path, STAGING_DIR)
-
-
-def _journal_path(target_path: str) -> str:
-    return os.path.join(_staging_root(target_path), "journal")
-
-
-def _append_journal(spark: SparkSession, target_path: str, rows: list[tuple]) -> None:
-    append_rows(spark.createDataFrame(rows, _JOURNAL_SCHEMA).coalesce(1), _journal_path(target_path))
-
-
-def _in_partitions(partitions: list[dict]):
-    cond = F.lit(False)
-    for values in partitions:
-        cond = cond | partition_filter(values)
-    return cond
-
-
 def stage_run(spark: SparkSession, target_path: str, existing: DataFrame, new_rows: DataFrame,
               plan_rows: list, changed_keys: DataFrame | None = None) -> list[tuple]:
-    """Write the merged rows of the touched partitions to staging and journal them as ready.
+    """Stage the merged rows of the touched partitions and journal them as ready.
 
     Returns the journal entries, one per touched partition.
     """
-    staging = os.path.join(_staging_root(target_path), uuid.uuid4().hex)
     touched = [r for r in plan_rows if r["touched"]]
     keys = new_rows.select(KEY) if changed_keys is None else changed_keys
-    kept = (existing.where(_in_partitions([{"year": r["year"], "month": r["month"]} for r in touched]))
-            .join(keys, KEY, "left_anti"))
+    parts = [{"year": r["year"], "month": r["month"]} for r in touched]
+    kept = existing.where(staged.in_partitions(parts)).join(keys, KEY, "left_anti")
     merged = kept.unionByName(new_rows.select(*existing.columns))
-    (merged.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
-     .partitionBy(*PARTITION_COLUMNS).parquet(os.path.join(staging, "data")))
-    entries = [(staging, READY, r["year"], r["month"], r["rows_after"] > 0) for r in touched]
-    _append_journal(spark, target_path, entries)
-    return entries
+    return staged.stage(spark, target_path, merged, PARTITION_COLUMNS,
+                        [(p, r["rows_after"] > 0) for p, r in zip(parts, touched)])
 
 
 def publish_staged(spark: SparkSession, target_path: str, entries: list[tuple],
                    partitions: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
-    """Publish a staged run into the target; idempotent, so safe to repeat.
+    """Publish a staged run into the snapshot; idempotent, so safe to repeat.
 
     ``partitions`` restricts the publish to some of the run's partitions,
-    which is how a publish interrupted part-way through is modelled in tests;
-    only a full publish is journaled as done.
+    which is how a publish interrupted part-way through is modelled in tests.
     """
-    staging = entries[0][0]
-    chosen = [e for e in entries
-              if partitions is None or {"year": e[2], "month": e[3]} in partitions]
-    replaced = [{"year": e[2], "month": e[3]} for e in chosen if e[4]]
-    emptied = [{"year": e[2], "month": e[3]} for e in chosen if not e[4]]
-    if replaced:
-        staged = scan_parquet(spark, os.path.join(staging, "data"), SNAPSHOT_SCHEMA)
-        replace_partitions(staged.where(_in_partitions(replaced)), target_path, PARTITION_COLUMNS)
-    empty_partitions(spark, target_path, SNAPSHOT_DATA_SCHEMA, emptied)
-    if partitions is None:
-        _append_journal(spark, target_path, [(staging, DONE, None, None, None)])
-    return replaced, emptied
-
-
-def pending_publishes(spark: SparkSession, target_path: str) -> list[list[tuple]]:
-    """Journal entries of staged runs whose publish never completed, oldest first."""
-    journal = scan_or_empty(spark, _journal_path(target_path), _JOURNAL_SCHEMA).collect()
-    done = {r["staging"] for r in journal if r["event"] == DONE}
-    pending: dict[str, list[tuple]] = {}
-    for r in journal:
-        if r["event"] == READY and r["staging"] not in done:
-            pending.setdefault(r["staging"], []).append(tuple(r))
-    return list(pending.values())
+    return staged.publish(spark, target_path, SNAPSHOT_SCHEMA, PARTITION_COLUMNS, entries,
+                          only=partitions)
 
 
 def complete_pending_publishes(spark: SparkSession, target_path: str) -> int:
     """Finish every half-published run before the snapshot is read."""
-    pending = pending_publishes(spark, target_path)
-    for entries in pending:
-        publish_staged(spark, target_path, entries)
-    return len(pending)
+    return staged.complete_pending(spark, target_path, SNAPSHOT_SCHEMA, PARTITION_COLUMNS)
 
 
 def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run_log_path: str,

@@ -426,6 +426,11 @@ def sales_incremental_extract(spark: SparkSession, data_dir: str,
 
 # ---- streaming --------------------------------------------------------------------------
 
+def _buckets_for(df: DataFrame, rows_per_bucket: int = 2_000_000) -> int:
+    """Bucket count for a stream's published tables, sized from its source rows."""
+    return max(4, min(1024, -(-df.count() // rows_per_bucket)))
+
+
 def _run_stream(start) -> None:
     query = start()
     query.awaitTermination()
@@ -439,9 +444,11 @@ def cdc_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ws = new_workspace(spark, "cdc_stream")
     out = os.path.join(ws, "snapshot")
+    buckets = _buckets_for(_versions(spark, data_dir))
     _run_stream(lambda: jobs.stream_customer_snapshot(
-        spark, data_dir, out, os.path.join(ws, "checkpoint"), file_glob="customer_versions.parquet"))
-    return scan_parquet(spark, out).select(*ingest.VERSION_COLUMNS)
+        spark, data_dir, out, os.path.join(ws, "checkpoint"), file_glob="customer_versions.parquet",
+        num_buckets=buckets))
+    return jobs.read_snapshot(spark, out).select(*ingest.VERSION_COLUMNS)
 
 
 def sales_stream_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,10 +457,11 @@ def sales_stream_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
     ws = new_workspace(spark, "sales_stream_stats")
     out = os.path.join(ws, "customer_stats")
+    buckets = _buckets_for(_sales(spark, data_dir))
     _run_stream(lambda: jobs.stream_customer_stats(
         spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
-        file_glob="store_sales.parquet"))
-    return scan_parquet(spark, out).select(*curate.STATS_COLUMNS)
+        file_glob="store_sales.parquet", num_buckets=buckets))
+    return jobs.read_customer_stats(spark, out).select(*curate.STATS_COLUMNS)
 
 
 def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,10 +470,11 @@ def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
     ws = new_workspace(spark, "sales_stream_products")
     out = os.path.join(ws, "product_metrics")
+    buckets = _buckets_for(_sales(spark, data_dir))
     _run_stream(lambda: jobs.stream_product_metrics(
         spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
-        file_glob="store_sales.parquet"))
-    return scan_parquet(spark, out).select(*curate.PRODUCT_METRICS_COLUMNS)
+        file_glob="store_sales.parquet", num_buckets=buckets))
+    return scan_parquet(spark, os.path.join(out, "mart")).select(*curate.PRODUCT_METRICS_COLUMNS)
 
 
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

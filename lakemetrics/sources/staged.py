@@ -139,17 +139,19 @@ def read_bucketed(spark: SparkSession, target: str, data_schema: T.StructType) -
 
 
 def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, keys: list[str],
-                 data_schema: T.StructType, num_buckets: int) -> list[int]:
+                 data_schema: T.StructType, num_buckets: int,
+                 bucket_keys: list[str] | None = None) -> list[int]:
     """Replace the rows of ``updates``' keys (NULL keys match NULL) and insert new keys.
 
-    ``updates`` must hold one row per key. Only the hash buckets its keys
-    fall in are read and rewritten; an empty target is written directly.
-    Returns the touched buckets.
+    ``updates`` must hold one row per key. Rows are bucketed on
+    ``bucket_keys`` (default: the whole key), and only the buckets the
+    updates fall in are read and rewritten; an empty target is written
+    directly. Returns the touched buckets.
     """
     schema = bucketed_schema(data_schema)
     complete_pending(spark, target, schema, [BUCKET])
     columns = [f.name for f in data_schema.fields]
-    incoming = updates.select(*columns).withColumn(BUCKET, bucket_of(keys, num_buckets))
+    incoming = updates.select(*columns).withColumn(BUCKET, bucket_of(bucket_keys or keys, num_buckets))
     touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return []
@@ -159,11 +161,12 @@ def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, keys: lis
     if stored.isEmpty():
         replace_partitions(incoming, target, [BUCKET])
         return touched
+    incoming_keys = incoming.select(*keys)
     on = None
     for k in keys:
-        c = stored[k].eqNullSafe(incoming[k])
+        c = stored[k].eqNullSafe(incoming_keys[k])
         on = c if on is None else on & c
-    kept = stored.join(incoming.select(*keys), on, "left_anti")
+    kept = stored.join(incoming_keys, on, "left_anti")
     entries = stage(spark, target, kept.unionByName(incoming), [BUCKET], [(p, True) for p in parts])
     publish(spark, target, schema, [BUCKET], entries)
     return touched

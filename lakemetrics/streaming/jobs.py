@@ -1,18 +1,24 @@
 """Structured Streaming versions of the ingest and curate jobs.
 
-Each job reads a folder of Parquet files as a stream, keeps its running
-state in Spark's fault-tolerant state store (under a checkpoint folder),
-and republishes its output table after every micro-batch with
-``foreachBatch``. Progress lives in the checkpoint, so a restarted query
-resumes after the last committed batch; a replayed batch recomputes the
-same state and rewrites the same output, so publishing is idempotent.
+Each job reads a folder of Parquet files as a stream and keeps its running
+aggregates in Spark's fault-tolerant state store (under a checkpoint
+folder). The query runs in update mode: after every micro-batch,
+``foreachBatch`` receives only the keys whose aggregates changed and merges
+them into the published tables, which are hash-bucketed on the key so a
+batch rewrites only the buckets it touches (see
+:func:`lakemetrics.sources.staged.merge_by_key`). Progress lives in the
+checkpoint, so a restarted query resumes after the last committed batch; a
+replayed batch carries the same changed rows, and merging them again
+changes nothing.
 
 * :func:`stream_customer_snapshot` keeps, per customer, the version with the
   greatest ``(updated_at, change_id)``: a late row never replaces a newer one.
 * :func:`stream_customer_stats` keeps per (customer, category) partial sums,
-  counts and extremes, and finalises them into the lifetime measures.
-* :func:`stream_product_metrics` keeps per (item, customer) partials, and
-  finalises them into the product mart with in-category ranks.
+  counts and extremes, and rebuilds the lifetime measures of touched buckets.
+* :func:`stream_product_metrics` keeps per (item, customer) partials, rebuilds
+  per-item measures of touched buckets, and republishes the product mart
+  (items are bounded by the product dimension, so the in-category ranks are
+  recomputed over all items).
 
 The aggregations are all mergeable (sums, counts, min, max, max of a
 struct), and distinct counts are counted over the state's own keys, so the
@@ -22,9 +28,11 @@ results do not depend on how the input is split into batches.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemetrics.functions.columns import audit_timestamp, margin_pct
@@ -33,7 +41,12 @@ from lakemetrics.operators.ranking import rank_in_group
 from lakemetrics.plans import curate
 from lakemetrics.plans.ingest import KEY, VERSION_COLUMNS, VERSION_ORDER
 from lakemetrics.schemas import CUSTOMER_VERSIONS, STORE_SALES
-from lakemetrics.sources.sinks import replace_table
+from lakemetrics.sources import staged
+from lakemetrics.sources.sinks import replace_partitions, replace_table
+from lakemetrics.sources.tables import scan_or_empty, scan_parquet
+
+# Hash buckets of the published tables; a batch rewrites the buckets it touches.
+DEFAULT_BUCKETS = 64
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -48,7 +61,7 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 
 def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (aggregated.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -67,44 +80,93 @@ def finalize_snapshot(state: DataFrame) -> DataFrame:
     return state.select(KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
+SNAPSHOT_SCHEMA = T.StructType([f for f in CUSTOMER_VERSIONS.fields if f.name in VERSION_COLUMNS])
+SNAPSHOT_SCHEMA = T.StructType([SNAPSHOT_SCHEMA[c] for c in VERSION_COLUMNS])
+
+
+def read_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
+    """The published snapshot, one row per customer."""
+    return staged.read_bucketed(spark, output_path, SNAPSHOT_SCHEMA)
+
+
 def stream_customer_snapshot(spark: SparkSession, source_folder: str, output_path: str,
                              checkpoint: str, *, file_glob: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True,
+                             num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the customer snapshot current from a stream of change-log files."""
     stream = read_stream(spark, source_folder, CUSTOMER_VERSIONS, file_glob, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(finalize_snapshot(batch), output_path)
+        staged.merge_by_key(spark, output_path, finalize_snapshot(batch), [KEY], SNAPSHOT_SCHEMA,
+                            num_buckets)
 
     return _start(snapshot_state(stream), publish, checkpoint, available_now)
 
 
 # ---- customer stats from the sales fact ------------------------------------------------
 
-def finalize_customer_stats(partials: DataFrame) -> DataFrame:
-    """Lifetime measures per customer from the streamed (customer, category) partials."""
-    return curate.stats_from_partials(partials)
+STATS_SCHEMA = T.StructType([
+    T.StructField("ss_customer_sk", T.LongType()),
+    T.StructField("total_orders", T.LongType()),
+    T.StructField("total_spend", T.DecimalType(22, 2)),
+    T.StructField("avg_order_value", T.DecimalType(16, 6)),
+    T.StructField("total_items_bought", T.LongType()),
+    T.StructField("total_gross_profit", T.DecimalType(34, 2)),
+    T.StructField("unique_categories", T.LongType()),
+    T.StructField("last_purchase_date_sk", T.LongType()),
+    T.StructField("first_purchase_date_sk", T.LongType()),
+    T.StructField("unprofitable_orders", T.LongType()),
+    T.StructField("anonymous_orders", T.LongType()),
+])
+
+def _schema_of(df: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+
+
+def read_customer_stats(spark: SparkSession, output_path: str) -> DataFrame:
+    """The published lifetime measures, one row per customer group."""
+    return scan_or_empty(spark, os.path.join(output_path, "stats"),
+                         staged.bucketed_schema(STATS_SCHEMA)).drop(staged.BUCKET)
 
 
 def stream_customer_stats(spark: SparkSession, source_folder: str, products: DataFrame,
                           output_path: str, checkpoint: str, *, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep per-customer lifetime measures current from a stream of sales files.
 
     Each line is enriched with the product dimension (a stream-static join
     with the dimension broadcast after a size check). No line is dropped for
     arriving late: the state has no watermark, because lifetime measures
-    never close.
+    never close. ``output_path`` holds the merged partials and, under
+    ``stats``, the measures (read them with :func:`read_customer_stats`).
+    The stats of a touched bucket are rebuilt from its partials, so they are
+    recomputed correctly if a batch is replayed after a stop.
     """
     stream = read_stream(spark, source_folder, STORE_SALES, file_glob, max_files_per_trigger)
     enriched = curate.enrich_sales(stream, products)
+    partials = curate.customer_category_partials(enriched)
+    partials_schema = _schema_of(partials)
+    keys = [curate.CUSTOMER_KEY, "i_category"]
+    partials_path = os.path.join(output_path, "partials")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(finalize_customer_stats(batch), output_path)
-
-    return _start(curate.customer_category_partials(enriched), publish, checkpoint, available_now)
+        # Partials are bucketed by customer alone, so every customer's
+        # categories share a bucket and its stats can be rebuilt from it.
+        touched = staged.merge_by_key(spark, partials_path, batch, keys, partials_schema,
+                                      num_buckets, bucket_keys=[curate.CUSTOMER_KEY])
+        if not touched:
+            return
+        parts = [{staged.BUCKET: b} for b in touched]
+        stored = scan_or_empty(spark, partials_path, staged.bucketed_schema(partials_schema)).where(
+            staged.in_partitions(parts))
+        stats = curate.stats_from_partials(stored).withColumn(
+            staged.BUCKET, staged.bucket_of([curate.CUSTOMER_KEY], num_buckets))
+        replace_partitions(stats, os.path.join(output_path, "stats"), [staged.BUCKET])
+
+    return _start(partials, publish, checkpoint, available_now)
 
 
 # ---- product metrics from the sales fact -----------------------------------------------
@@ -125,10 +187,9 @@ def item_customer_partials(sales: DataFrame) -> DataFrame:
     )
 
 
-def finalize_product_metrics(partials: DataFrame, products: DataFrame,
-                             now: dt.datetime | None = None, top_n: int = 10) -> DataFrame:
-    """The product mart from (item, customer) partials, as the batch job builds it."""
-    per_item = partials.groupBy(curate.ITEM_KEY).agg(
+def item_measures(partials: DataFrame) -> DataFrame:
+    """Per-item sums and counts from (item, customer) partials."""
+    return partials.groupBy(curate.ITEM_KEY).agg(
         F.sum("n_tickets").alias("total_sales"),
         F.sum("sum_quantity").alias("total_units_sold"),
         F.sum("sum_paid").cast("decimal(22,2)").alias("total_revenue"),
@@ -140,8 +201,13 @@ def finalize_product_metrics(partials: DataFrame, products: DataFrame,
         F.sum("n_discount").alias("_n_discount"),
         F.count(curate.CUSTOMER_KEY).alias("unique_customers"),
     )
+
+
+def product_mart(items: DataFrame, products: DataFrame, now: dt.datetime | None = None,
+                 top_n: int = 10) -> DataFrame:
+    """The product mart from per-item measures, as the batch job builds it."""
     dim = broadcast_if_small(curate.product_dimension(products))
-    joined = per_item.join(dim, F.col(curate.ITEM_KEY) == dim["i_item_sk"], "left")
+    joined = items.join(dim, F.col(curate.ITEM_KEY) == dim["i_item_sk"], "left")
     profit = F.col("_paid_priced") - F.col("i_wholesale_cost") * F.col("_units_priced")
     metrics = (joined
                .withColumn("total_profit", profit.cast("decimal(34,2)"))
@@ -156,20 +222,46 @@ def finalize_product_metrics(partials: DataFrame, products: DataFrame,
     return ranked.select(*curate.PRODUCT_METRICS_COLUMNS)
 
 
+def finalize_product_metrics(partials: DataFrame, products: DataFrame,
+                             now: dt.datetime | None = None, top_n: int = 10) -> DataFrame:
+    """The product mart straight from (item, customer) partials."""
+    return product_mart(item_measures(partials), products, now, top_n)
+
+
 def stream_product_metrics(spark: SparkSession, source_folder: str, products: DataFrame,
                            output_path: str, checkpoint: str, *, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                           num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the product metrics mart current from a stream of sales files.
 
-    After every batch the mart is republished whole, partitioned by
-    ``i_category``, with ranks and flags reflecting every line seen so far
-    and ``curated_at`` set to the publish time.
+    Changed (item, customer) partials are merged into bucketed storage under
+    ``output_path``, and the per-item measures of the touched buckets are
+    rebuilt. After every batch the mart is republished whole under ``mart``,
+    partitioned by ``i_category``, from the per-item table (one row per item,
+    bounded by the product dimension), with ranks and flags reflecting every
+    line seen so far and ``curated_at`` set to the publish time.
     """
     stream = read_stream(spark, source_folder, STORE_SALES, file_glob, max_files_per_trigger)
+    partials = item_customer_partials(stream)
+    partials_schema = _schema_of(partials)
+    keys = [curate.ITEM_KEY, curate.CUSTOMER_KEY]
+    partials_path = os.path.join(output_path, "_partials")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        metrics = finalize_product_metrics(batch, products, dt.datetime.now(dt.timezone.utc))
-        replace_table(metrics, output_path, ["i_category"])
+    items_path = os.path.join(output_path, "_items")
 
-    return _start(item_customer_partials(stream), publish, checkpoint, available_now)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        touched = staged.merge_by_key(spark, partials_path, batch, keys, partials_schema,
+                                      num_buckets, bucket_keys=[curate.ITEM_KEY])
+        if touched:
+            # Rebuild the per-item measures of the touched buckets only.
+            parts = [{staged.BUCKET: b} for b in touched]
+            stored = scan_or_empty(spark, partials_path, staged.bucketed_schema(partials_schema))
+            items = item_measures(stored.where(staged.in_partitions(parts))).withColumn(
+                staged.BUCKET, staged.bucket_of([curate.ITEM_KEY], num_buckets))
+            replace_partitions(items, items_path, [staged.BUCKET])
+        all_items = scan_parquet(spark, items_path).drop(staged.BUCKET)
+        metrics = product_mart(all_items, products, dt.datetime.now(dt.timezone.utc))
+        replace_table(metrics, os.path.join(output_path, "mart"), ["i_category"])
+
+    return _start(partials, publish, checkpoint, available_now)

@@ -47,7 +47,8 @@ def test_customer_stats_stream_with_restart(spark, tables, tmp_dir):
     jobs.stream_customer_stats(spark, landed(src), products, out, ck,
                                max_files_per_trigger=1).awaitTermination()
     expected = curate.customer_stats(curate.enrich_sales(sales, products))
-    assert rows(scan_parquet(spark, out), curate.STATS_COLUMNS) == rows(expected, curate.STATS_COLUMNS)
+    got = jobs.read_customer_stats(spark, out)
+    assert rows(got, curate.STATS_COLUMNS) == rows(expected, curate.STATS_COLUMNS)
 
 
 def test_product_metrics_stream(spark, tables, tmp_dir):
@@ -58,7 +59,7 @@ def test_product_metrics_stream(spark, tables, tmp_dir):
     jobs.stream_product_metrics(spark, landed(src), products, out, ck,
                                 max_files_per_trigger=1).awaitTermination()
     cols = [c for c in curate.PRODUCT_METRICS_COLUMNS if c != "curated_at"]
-    got = scan_parquet(spark, out).select(*cols)
+    got = scan_parquet(spark, os.path.join(out, "mart")).select(*cols)
     assert rows(got, cols) == rows(curate.product_metrics(sales, products).select(*cols), cols)
 
 
@@ -74,4 +75,4 @@ def test_snapshot_stream_replays_idempotently(spark, tables, tmp_dir):
     expected = incremental.snapshot_as_of(versions.select(*ingest.VERSION_COLUMNS, "committed_at"),
                                           latest, ["customer_id"], ingest.VERSION_ORDER)
     cols = ingest.VERSION_COLUMNS
-    assert rows(scan_parquet(spark, out), cols) == rows(expected, cols)
+    assert rows(jobs.read_snapshot(spark, out), cols) == rows(expected, cols)

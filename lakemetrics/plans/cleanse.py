@@ -22,7 +22,7 @@ from lakemetrics.functions.columns import (
 from lakemetrics.operators.quality import GateReport, QualityGateError, gate_row_retention
 from lakemetrics.schemas import PROCESSED_CUSTOMERS, RAW_CUSTOMERS, require_columns
 from lakemetrics.sources.sinks import replace_partitions
-from lakemetrics.sources.tables import partition_filter, scan_parquet
+from lakemetrics.sources.tables import partition_filter, scan_catalog_partition, scan_parquet
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -89,6 +89,21 @@ def cleanse_month(spark: SparkSession, raw_path: str, year: str, month: str, tar
     Raises :class:`QualityGateError` before any write when a gate fails.
     """
     raw_month = read_raw_month(spark, raw_path, year, month)
+    return cleanse_raw_month(raw_month, year, month, target_path, as_of, now, min_ratio)
+
+
+def cleanse_catalog_month(spark: SparkSession, table: str, year: str, month: str,
+                          target_path: str, as_of: dt.date | None = None,
+                          now: dt.datetime | None = None, min_ratio: float = 0.95) -> GateReport:
+    """As :func:`cleanse_month`, reading the month from a catalog table such as ``raw.customers``."""
+    raw_month = scan_catalog_partition(spark, table, {"year": str(year), "month": str(month)})
+    return cleanse_raw_month(raw_month, year, month, target_path, as_of, now, min_ratio)
+
+
+def cleanse_raw_month(raw_month: DataFrame, year: str, month: str, target_path: str,
+                      as_of: dt.date | None = None, now: dt.datetime | None = None,
+                      min_ratio: float = 0.95) -> GateReport:
+    """Transform, gate and write one month already read from the raw layer."""
     processed = transform_customers(raw_month, as_of, now).select(*PROCESSED_COLUMNS)
     report = gate_month(raw_month, processed, min_ratio).enforce(f"customers {year}-{month}")
     replace_partitions(processed, target_path, PARTITION_COLUMNS)

@@ -180,7 +180,10 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
     try:
         complete_pending_publishes(spark, target_path)
         delta = reduce_changes(source, watermark, run_time, lookback).checkpoint(eager=True)
-        sizes = delta.agg(F.sum("_extracted").alias("n"), F.count(F.lit(1)).alias("keys")).first()
+        sizes = delta.agg(F.sum("_extracted").alias("n"), F.count(F.lit(1)).alias("keys"),
+                          F.count_if(F.col(KEY).isNull()).alias("null_keys")).first()
+        if sizes["null_keys"]:
+            raise ValueError(f"change batch holds rows with a NULL {KEY}")
         extracted = sizes["n"] or 0
         if extracted == 0:
             runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,

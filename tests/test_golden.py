@@ -189,3 +189,30 @@ def test_materialised_partials_give_the_same_stats(spark, small_dir):
     lazy = curate.stats_from_partials(curate.customer_category_partials(enriched)).collect()
     kept = curate.stats_from_partials(curate.customer_category_partials(enriched, materialize=True)).collect()
     assert sorted(map(tuple, lazy), key=repr) == sorted(map(tuple, kept), key=repr)
+
+
+def test_catalog_month_cleanse(spark, tmp_dir):
+    import os
+
+    rows = [raw_row(k, ym=("2024", "3")) for k in range(1, 6)] + [raw_row(9, ym=("2024", "4"))]
+    spark.createDataFrame(rows, RAW_CUSTOMERS).createOrReplaceTempView("raw_customers_month_test")
+    target = os.path.join(tmp_dir, "processed")
+    report = cleanse.cleanse_catalog_month(spark, "raw_customers_month_test", "2024", "3", target,
+                                           AS_OF, NOW)
+    assert (report.rows_in, report.rows_out) == (5, 5)
+    written = spark.read.parquet(target)
+    assert written.count() == 5 and {r["month"] for r in written.collect()} == {3}
+
+
+def test_null_keys_are_rejected(spark, tmp_dir):
+    import os
+
+    from lakemetrics.plans import ingest
+    from lakemetrics.schemas import CUSTOMER_VERSIONS
+
+    ts = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+    bad = spark.createDataFrame(
+        [(1, None, "A", "B", "e", "p", "c", "premium", D("1.00"), ts, ts, ts)], CUSTOMER_VERSIONS)
+    with pytest.raises(ValueError):
+        ingest.sync_customers(spark, bad, os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "l"),
+                              dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))

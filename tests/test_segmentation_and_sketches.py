@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from lakemetrics.plans import catalog, curate, segmentation
+from lakemetrics.plans import catalog, segmentation
 
 
 def test_kmeans_recovers_separated_groups(spark):

@@ -6,6 +6,8 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakemetrics.operators import incremental
@@ -159,3 +161,21 @@ def test_run_log_parsing(spark):
     assert runlog.last_watermark(log, "customers_cdc") == t(3, 2, 10)
     assert runlog.last_watermark(log, "customers_cdc", before=t(3, 2)) == t(3, 1, 10)
     assert runlog.last_watermark(log, "other") == runlog.EPOCH_WATERMARK
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cuts=st.lists(st.integers(min_value=1, max_value=11), min_size=1, max_size=3, unique=True))
+def test_any_run_schedule_gives_the_same_snapshot(spark, cuts):
+    import tempfile
+
+    # Made-up versions that commit when they are stamped, so no run misses one.
+    rows = [version(i, i % 6, t(1 + i % 12, 1 + (i * 7) % 27)) for i in range(1, 50)]
+    versions = spark.createDataFrame(rows, CUSTOMER_VERSIONS)
+    ws = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target, log = os.path.join(ws, "snap"), os.path.join(ws, "log")
+    for month in sorted(cuts) + [12]:
+        ingest.sync_customers(spark, versions, target, log, t(month, 28), processed_at=t(12, 31))
+    got = ingest.read_snapshot(spark, target).select(*ingest.VERSION_COLUMNS).collect()
+    want = incremental.snapshot_as_of(versions.select(*ingest.VERSION_COLUMNS, "committed_at"),
+                                      t(12, 28), ["customer_id"], ingest.VERSION_ORDER).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

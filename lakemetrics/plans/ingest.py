@@ -205,6 +205,7 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
         else:
             entries = stage_run(spark, target_path, existing, new_rows, plan_rows, keys)
             replaced, emptied = publish_staged(spark, target_path, entries)
+            staged.release(spark, entries, SNAPSHOT_SCHEMA)
     except Exception as exc:
         runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,
                                  runlog.FAILED, 0, error=f"{type(exc).__name__}: {exc}")

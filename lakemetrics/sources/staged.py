@@ -12,7 +12,9 @@ is idempotent, so repeating it is always safe.
 :func:`merge_by_key` builds a keyed upsert on top: rows are spread over hash
 buckets of the key, and a merge rewrites only the buckets its keys fall in.
 
-The protocol assumes one writer per dataset at a time.
+The protocol assumes one writer per dataset at a time. The journal gains a
+few rows per change; the staged copy is cleared by the run that made it once
+its publish is done.
 """
 
 from __future__ import annotations
@@ -99,6 +101,17 @@ def publish(spark: SparkSession, target: str, schema: T.StructType, partition_co
     return replaced, emptied
 
 
+def release(spark: SparkSession, entries: list[tuple], schema: T.StructType) -> None:
+    """Clear the staged copy of a change this run staged and has published.
+
+    Only the run that wrote the staging folder calls this; the staged rows are
+    overwritten with an empty frame, leaving the journal intact.
+    """
+    if entries:
+        (spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite")
+         .parquet(os.path.join(entries[0][0], "data")))
+
+
 def pending(spark: SparkSession, target: str) -> list[list[tuple]]:
     """Journal entries of staged changes whose publish never completed, oldest first."""
     journal = scan_or_empty(spark, _journal_path(target), JOURNAL_SCHEMA).collect()
@@ -169,4 +182,5 @@ def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, keys: lis
     kept = stored.join(incoming_keys, on, "left_anti")
     entries = stage(spark, target, kept.unionByName(incoming), [BUCKET], [(p, True) for p in parts])
     publish(spark, target, schema, [BUCKET], entries)
+    release(spark, entries, schema)
     return touched

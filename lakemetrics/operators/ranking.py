@@ -317,7 +317,11 @@ def rank_in_group(df: DataFrame, group: list[str], metric: str, out: str, *,
         return df.withColumn(out, F.rank().over(w).cast("int"))
     g = len(group)
     order = [asc(c) for c in group] + [desc(metric), asc(key)]
-    ranked, _ = positions(df, order, tie_prefixes=[g, g + 1],
+    # The input is usually an aggregate; materialise it once so counting it
+    # and ranking it do not both recompute it.
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    ranked, _ = positions(base, order, tie_prefixes=[g, g + 1], total_rows=base.count(),
                           single_task_limit=single_task_limit, num_partitions=num_partitions)
     rank = F.col(tie_start_column(g + 1)) - F.col(tie_start_column(g)) + F.lit(1)
     return (ranked.withColumn(out, rank.cast("int"))

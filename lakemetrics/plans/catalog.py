@@ -24,7 +24,7 @@ from lakemetrics.plans import cleanse, curate, ingest, reports
 from lakemetrics.schemas import PROCESSED_CUSTOMERS
 from lakemetrics.sources import runlog
 from lakemetrics.sources.sinks import replace_table
-from lakemetrics.sources.tables import read_table, scan_parquet, table_path
+from lakemetrics.sources.tables import read_table, scan_parquet, stream_source_path, table_path
 from lakemetrics.sources.workspace import new_workspace
 
 UTC = dt.timezone.utc
@@ -446,8 +446,8 @@ def cdc_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(ws, "snapshot")
     buckets = _buckets_for(_versions(spark, data_dir))
     _run_stream(lambda: jobs.stream_customer_snapshot(
-        spark, data_dir, out, os.path.join(ws, "checkpoint"), file_glob="customer_versions.parquet",
-        num_buckets=buckets))
+        spark, stream_source_path(data_dir, "customer_versions"), out,
+        os.path.join(ws, "checkpoint"), num_buckets=buckets))
     return jobs.read_snapshot(spark, out).select(*ingest.VERSION_COLUMNS)
 
 
@@ -459,8 +459,8 @@ def sales_stream_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame
     out = os.path.join(ws, "customer_stats")
     buckets = _buckets_for(_sales(spark, data_dir))
     _run_stream(lambda: jobs.stream_customer_stats(
-        spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
-        file_glob="store_sales.parquet", num_buckets=buckets))
+        spark, stream_source_path(data_dir, "store_sales"), _products(spark, data_dir), out,
+        os.path.join(ws, "checkpoint"), num_buckets=buckets))
     return jobs.read_customer_stats(spark, out).select(*curate.STATS_COLUMNS)
 
 
@@ -472,8 +472,8 @@ def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFram
     out = os.path.join(ws, "product_metrics")
     buckets = _buckets_for(_sales(spark, data_dir))
     _run_stream(lambda: jobs.stream_product_metrics(
-        spark, data_dir, _products(spark, data_dir), out, os.path.join(ws, "checkpoint"),
-        file_glob="store_sales.parquet", num_buckets=buckets))
+        spark, stream_source_path(data_dir, "store_sales"), _products(spark, data_dir), out,
+        os.path.join(ws, "checkpoint"), num_buckets=buckets))
     return scan_parquet(spark, os.path.join(out, "mart")).select(*curate.PRODUCT_METRICS_COLUMNS)
 
 

@@ -21,6 +21,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source_path(data_dir: str, name: str) -> str:
+    """Path for streaming table ``name``: a glob matching exactly its location.
+
+    The file stream source needs a folder or a glob; the glob form accepts a
+    table stored either as a single Parquet file or as a folder of files.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the lake's tables with its declared schema."""
     return scan_parquet(spark, table_path(data_dir, name), TABLES.get(name))

@@ -499,3 +499,8 @@ def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of change time, late and same-timestamp versions of the customer change log."""
     return reports.cdc_commit_delay(_versions(spark, data_dir))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product category texts that differ only by case or surrounding spaces."""
+    return reports.category_variants(_products(spark, data_dir), _sales(spark, data_dir))

@@ -541,6 +541,15 @@ SELECT CAST(year({_utc('updated_at')}) AS INTEGER) AS year, CAST(month({_utc('up
        CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS same_time_versions
 FROM per_time GROUP BY 1, 2"""
 
+CATEGORY_VARIANTS_SQL = """WITH texts AS (
+  SELECT i_category, count(*) AS products, lower(trim(i_category, ' ')) AS normalized_category
+  FROM products WHERE i_category IS NOT NULL GROUP BY i_category),
+shared AS (SELECT normalized_category FROM texts GROUP BY normalized_category HAVING count(*) > 1),
+lines AS (SELECT p.i_category, count(*) AS n FROM store_sales s JOIN products p ON s.ss_item_sk = p.i_item_sk
+          GROUP BY p.i_category)
+SELECT t.normalized_category, t.i_category, t.products, CAST(coalesce(l.n, 0) AS BIGINT) AS sales_lines
+FROM texts t JOIN shared USING (normalized_category) LEFT JOIN lines l ON l.i_category = t.i_category"""
+
 CDC_STREAM_UPSERT_SQL = f"SELECT {VERSION_SELECT} FROM ({_latest('SELECT * FROM customer_versions')})"
 
 # Query name -> SQL, for the queries whose result SQL states exactly.
@@ -590,4 +599,5 @@ ORACLE_SQL = {
     "late_landing_sales": LATE_LANDING_SALES_SQL,
     "duplicate_sales_lines": DUPLICATE_SALES_LINES_SQL,
     "cdc_commit_delay": CDC_COMMIT_DELAY_SQL,
+    "category_variants": CATEGORY_VARIANTS_SQL,
 }

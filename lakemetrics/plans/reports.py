@@ -261,3 +261,27 @@ def cdc_commit_delay(versions: DataFrame, late_after: dt.timedelta = dt.timedelt
         F.floor(F.max("_max_delay_us") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
         F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long")
         .alias("same_time_versions")))
+
+
+def category_variants(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Category texts that collide once case and surrounding spaces are ignored.
+
+    The marts compare categories as exact text, so ``'Books'``, ``'books'`` and
+    ``'Books '`` are ranked and reported apart. One row per exact text whose
+    normalised form (trimmed, lower-cased) is shared with another text: how
+    many products carry it and how many sales lines name those products.
+    """
+    norm = F.lower(F.trim(F.col("i_category")))
+    texts = (products.where(F.col("i_category").isNotNull())
+             .groupBy("i_category").agg(F.count(F.lit(1)).alias("products"))
+             .withColumn("normalized_category", norm))
+    shared = (texts.groupBy("normalized_category").agg(F.count(F.lit(1)).alias("_texts"))
+              .where(F.col("_texts") > 1).drop("_texts"))
+    lines = (sales.groupBy(curate.ITEM_KEY).agg(F.count(F.lit(1)).alias("_lines"))
+             .join(broadcast_if_small(products.select("i_item_sk", "i_category")),
+                   F.col(curate.ITEM_KEY) == F.col("i_item_sk"))
+             .groupBy("i_category").agg(F.sum("_lines").alias("sales_lines")))
+    return (texts.join(shared, "normalized_category")
+            .join(lines, "i_category", "left")
+            .select("normalized_category", "i_category", "products",
+                    F.coalesce(F.col("sales_lines"), F.lit(0)).cast("long").alias("sales_lines")))

@@ -60,10 +60,16 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
-def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool) -> StreamingQuery:
+# Trigger interval of a stream left running (``available_now=False``).
+DEFAULT_TRIGGER = "1 minute"
+
+
+def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
+           trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Start the update-mode query: drain what is there now, or run every ``trigger``."""
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
@@ -92,7 +98,7 @@ def read_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_customer_snapshot(spark: SparkSession, source_folder: str, output_path: str,
                              checkpoint: str, *, file_glob: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True,
+                             available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
                              num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the customer snapshot current from a stream of change-log files."""
     stream = read_stream(spark, source_folder, CUSTOMER_VERSIONS, file_glob, max_files_per_trigger)
@@ -101,7 +107,7 @@ def stream_customer_snapshot(spark: SparkSession, source_folder: str, output_pat
         staged.merge_by_key(spark, output_path, finalize_snapshot(batch), [KEY], SNAPSHOT_SCHEMA,
                             num_buckets)
 
-    return _start(snapshot_state(stream), publish, checkpoint, available_now)
+    return _start(snapshot_state(stream), publish, checkpoint, available_now, trigger)
 
 
 # ---- customer stats from the sales fact ------------------------------------------------
@@ -133,7 +139,7 @@ def read_customer_stats(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_customer_stats(spark: SparkSession, source_folder: str, products: DataFrame,
                           output_path: str, checkpoint: str, *, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True,
+                          available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
                           num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep per-customer lifetime measures current from a stream of sales files.
 
@@ -166,7 +172,7 @@ def stream_customer_stats(spark: SparkSession, source_folder: str, products: Dat
             staged.BUCKET, staged.bucket_of([curate.CUSTOMER_KEY], num_buckets))
         replace_partitions(stats, os.path.join(output_path, "stats"), [staged.BUCKET])
 
-    return _start(partials, publish, checkpoint, available_now)
+    return _start(partials, publish, checkpoint, available_now, trigger)
 
 
 # ---- product metrics from the sales fact -----------------------------------------------
@@ -231,7 +237,7 @@ def finalize_product_metrics(partials: DataFrame, products: DataFrame,
 def stream_product_metrics(spark: SparkSession, source_folder: str, products: DataFrame,
                            output_path: str, checkpoint: str, *, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True,
+                           available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
                            num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the product metrics mart current from a stream of sales files.
 
@@ -264,4 +270,4 @@ def stream_product_metrics(spark: SparkSession, source_folder: str, products: Da
         metrics = product_mart(all_items, products, dt.datetime.now(dt.timezone.utc))
         replace_table(metrics, os.path.join(output_path, "mart"), ["i_category"])
 
-    return _start(partials, publish, checkpoint, available_now)
+    return _start(partials, publish, checkpoint, available_now, trigger)

@@ -32,3 +32,25 @@ def test_product_metrics_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(curate.product_metrics(sales, products, dt.datetime(2024, 1, 1)))
     assert "ss_loaded_at" not in plan
     assert "i_margin" not in plan
+
+
+def test_watermark_lookup_joins_by_broadcast(spark, small_dir):
+    plan = plan_text(catalog.cdc_missed_late_commits(spark, small_dir))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_ingest_plan_broadcasts_changed_keys(spark, small_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from lakemetrics.plans import ingest
+    from lakemetrics.sources import runlog
+
+    versions = read_table(spark, small_dir, "customer_versions")
+    delta = ingest.reduce_changes(versions, runlog.EPOCH_WATERMARK,
+                                  dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    new_rows = ingest.derive_snapshot_columns(delta, dt.datetime(2024, 1, 1))
+    stored = new_rows.select(*[f.name for f in ingest.SNAPSHOT_SCHEMA.fields])
+    plan = plan_text(ingest.partition_plan(stored, new_rows, F.broadcast(delta.select(ingest.KEY))))
+    assert "BroadcastHashJoin" in plan

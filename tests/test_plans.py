@@ -54,3 +54,20 @@ def test_ingest_plan_broadcasts_changed_keys(spark, small_dir):
     stored = new_rows.select(*[f.name for f in ingest.SNAPSHOT_SCHEMA.fields])
     plan = plan_text(ingest.partition_plan(stored, new_rows, F.broadcast(delta.select(ingest.KEY))))
     assert "BroadcastHashJoin" in plan
+
+
+def test_broadcast_is_size_checked(spark):
+    from pyspark.sql import functions as F
+
+    from lakemetrics.operators.joins import broadcast_if_small, estimated_size
+
+    # Made-up dimension with long names: few rows, many bytes.
+    dim = spark.range(1000).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 500).alias("name"))
+    rows, size = estimated_size(dim)
+    assert rows == 1000 and size >= 500_000
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_small(dim))
+    assert not hinted(broadcast_if_small(dim, max_bytes=100_000))
+    assert not hinted(broadcast_if_small(dim, max_rows=999))

@@ -85,3 +85,16 @@ def test_approx_revenue_percentile(spark, data_root):
     ordered = sorted((r["total_spend"], r["approx_percentile"]) for r in approx
                      if r["total_spend"] is not None)
     assert all(a[1] >= b[1] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_empty_inputs(spark):
+    from lakemetrics.plans import reports
+
+    stats = spark.createDataFrame([], "ss_customer_sk bigint, total_orders bigint, "
+                                      "total_spend decimal(22,2), last_purchase_date_sk bigint")
+    assert segmentation.kmeans_segments(stats).count() == 0
+    assert reports.approx_spend_quintile_cutoffs(stats).count() == 0
+    assert reports.approx_revenue_percentile(stats).count() == 0
+    one = spark.createDataFrame([(1, 3, D("9.00"), 2460000)], stats.schema)
+    assert [r["cluster"] for r in segmentation.kmeans_segments(one).collect()] == [0]
+    assert [r["approx_percentile"] for r in reports.approx_revenue_percentile(one).collect()] == [0.0]

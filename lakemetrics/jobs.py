@@ -3,8 +3,9 @@
 ::
 
     python -m lakemetrics ingest  --source PATH --target PATH --run-log PATH [--run-time T] [--lookback-hours H]
+    python -m lakemetrics ingest  --jdbc-url URL --source TABLE ... [--jdbc-partition-column C --jdbc-lower L --jdbc-upper U --jdbc-partitions N]
     python -m lakemetrics cleanse --raw PATH --target PATH (--year Y --month M | --all-months) [--as-of D]
-    python -m lakemetrics curate  --customers PATH --sales PATH --products PATH --curated PATH [--as-of D] [--now T]
+    python -m lakemetrics curate  --customers PATH --sales PATH --products PATH --curated PATH [--now T]
 
 * ``ingest`` runs one change-capture run of a source customer table (or its
   change log) into the year/month-partitioned snapshot and logs the run.
@@ -22,17 +23,15 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
-import logging
+import os
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.plans import cleanse, ingest
 from lakemetrics.plans.catalog import build_marts
-from lakemetrics.schemas import PROCESSED_CUSTOMERS, TABLES
-from lakemetrics.sources.tables import scan_parquet
-
-log = logging.getLogger(__name__)
+from lakemetrics.schemas import PROCESSED_CUSTOMERS, SOURCE_CUSTOMER_COLUMNS, TABLES
+from lakemetrics.sources.tables import scan_jdbc, scan_parquet
 
 
 def _time(text: str | None) -> dt.datetime:
@@ -46,10 +45,30 @@ def _date(text: str | None) -> dt.date:
     return dt.date.fromisoformat(text) if text else dt.datetime.now(dt.timezone.utc).date()
 
 
+def _jdbc_source(spark: SparkSession, args):
+    """The source customer table read over JDBC, split into parallel range reads.
+
+    The run's ``updated_at`` predicate is applied to this DataFrame, and
+    Spark's JDBC source pushes it into each range query. The password comes
+    from the environment variable the caller names and is never logged.
+    """
+    props = {}
+    if args.jdbc_user:
+        props["user"] = args.jdbc_user
+    if args.jdbc_password_env:
+        props["password"] = os.environ[args.jdbc_password_env]
+    return scan_jdbc(spark, args.jdbc_url, args.source, SOURCE_CUSTOMER_COLUMNS, properties=props,
+                     partition_column=args.jdbc_partition_column, lower_bound=args.jdbc_lower,
+                     upper_bound=args.jdbc_upper, num_partitions=args.jdbc_partitions)
+
+
 def run_ingest(spark: SparkSession, args) -> dict:
     """One change-capture run; returns what it did."""
-    schema = TABLES["customer_versions"] if args.change_log else None
-    source = scan_parquet(spark, args.source, schema)
+    if args.jdbc_url:
+        source = _jdbc_source(spark, args)
+    else:
+        schema = TABLES["customer_versions"] if args.change_log else None
+        source = scan_parquet(spark, args.source, schema)
     result = ingest.sync_customers(spark, source, args.target, args.run_log, _time(args.run_time),
                                    job_name=args.job_name,
                                    lookback=dt.timedelta(hours=args.lookback_hours))
@@ -93,7 +112,15 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
 
     i = sub.add_parser("ingest", help="one change-capture run into the partitioned snapshot")
-    i.add_argument("--source", required=True, help="Parquet source table or change log")
+    i.add_argument("--source", required=True,
+                   help="Parquet source table or change log, or the table name with --jdbc-url")
+    i.add_argument("--jdbc-url", help="read the source table over JDBC from this URL")
+    i.add_argument("--jdbc-user")
+    i.add_argument("--jdbc-password-env", help="environment variable holding the password")
+    i.add_argument("--jdbc-partition-column", help="numeric column splitting the parallel reads")
+    i.add_argument("--jdbc-lower", type=int)
+    i.add_argument("--jdbc-upper", type=int)
+    i.add_argument("--jdbc-partitions", type=int, default=1)
     i.add_argument("--change-log", action="store_true",
                    help="the source is a change log with change_id and committed_at")
     i.add_argument("--target", required=True, help="snapshot path, partitioned by year/month")

@@ -504,3 +504,8 @@ def cdc_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product category texts that differ only by case or surrounding spaces."""
     return reports.category_variants(_products(spark, data_dir), _sales(spark, data_dir))
+
+
+def product_price_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a missing cost, a zero price or a cost above price, with their sales."""
+    return reports.product_price_issues(_products(spark, data_dir), _sales(spark, data_dir))

@@ -550,6 +550,19 @@ lines AS (SELECT p.i_category, count(*) AS n FROM store_sales s JOIN products p
 SELECT t.normalized_category, t.i_category, t.products, CAST(coalesce(l.n, 0) AS BIGINT) AS sales_lines
 FROM texts t JOIN shared USING (normalized_category) LEFT JOIN lines l ON l.i_category = t.i_category"""
 
+PRODUCT_PRICE_ISSUES_SQL = """WITH issues AS (
+  SELECT i_item_sk, i_product_name, i_category, i_current_price, i_wholesale_cost, 'missing_cost' AS issue
+  FROM products WHERE i_wholesale_cost IS NULL
+  UNION ALL
+  SELECT i_item_sk, i_product_name, i_category, i_current_price, i_wholesale_cost, 'zero_price'
+  FROM products WHERE i_current_price = 0
+  UNION ALL
+  SELECT i_item_sk, i_product_name, i_category, i_current_price, i_wholesale_cost, 'cost_above_price'
+  FROM products WHERE i_wholesale_cost > i_current_price),
+per_item AS (SELECT ss_item_sk, count(*) AS n, sum(ss_net_paid) AS revenue FROM store_sales GROUP BY ss_item_sk)
+SELECT i.*, CAST(coalesce(p.n, 0) AS BIGINT) AS sales_lines, CAST(p.revenue AS DECIMAL(22,2)) AS revenue
+FROM issues i LEFT JOIN per_item p ON p.ss_item_sk = i.i_item_sk"""
+
 CDC_STREAM_UPSERT_SQL = f"SELECT {VERSION_SELECT} FROM ({_latest('SELECT * FROM customer_versions')})"
 
 # Query name -> SQL, for the queries whose result SQL states exactly.
@@ -600,4 +613,5 @@ ORACLE_SQL = {
     "duplicate_sales_lines": DUPLICATE_SALES_LINES_SQL,
     "cdc_commit_delay": CDC_COMMIT_DELAY_SQL,
     "category_variants": CATEGORY_VARIANTS_SQL,
+    "product_price_issues": PRODUCT_PRICE_ISSUES_SQL,
 }

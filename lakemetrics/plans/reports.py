@@ -285,3 +285,27 @@ def category_variants(products: DataFrame, sales: DataFrame) -> DataFrame:
             .join(lines, "i_category", "left")
             .select("normalized_category", "i_category", "products",
                     F.coalesce(F.col("sales_lines"), F.lit(0)).cast("long").alias("sales_lines")))
+
+
+def product_price_issues(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Products whose prices make profit or margin meaningless, with the sales they carry.
+
+    One row per product and issue: ``missing_cost`` (NULL wholesale cost, so
+    gross profit is NULL), ``zero_price`` (a current price of 0.00) and
+    ``cost_above_price`` (every sale at list price loses money). Sales are
+    aggregated per item first and joined to the few flagged products.
+    """
+    issues = products.select(
+        "i_item_sk", "i_product_name", "i_category", "i_current_price", "i_wholesale_cost",
+        F.explode(F.array_compact(F.array(
+            F.when(F.col("i_wholesale_cost").isNull(), F.lit("missing_cost")),
+            F.when(F.col("i_current_price") == 0, F.lit("zero_price")),
+            F.when(F.col("i_wholesale_cost") > F.col("i_current_price"), F.lit("cost_above_price")),
+        ))).alias("issue"))
+    per_item = sales.groupBy(curate.ITEM_KEY).agg(
+        F.count(F.lit(1)).alias("sales_lines"), F.sum("ss_net_paid").alias("revenue"))
+    joined = issues.join(per_item, issues["i_item_sk"] == per_item[curate.ITEM_KEY], "left")
+    return joined.select(
+        "i_item_sk", "i_product_name", "i_category", "i_current_price", "i_wholesale_cost", "issue",
+        F.coalesce(F.col("sales_lines"), F.lit(0)).cast("long").alias("sales_lines"),
+        F.col("revenue").cast("decimal(22,2)").alias("revenue"))

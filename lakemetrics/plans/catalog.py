@@ -426,9 +426,10 @@ def sales_incremental_extract(spark: SparkSession, data_dir: str,
 
 # ---- streaming --------------------------------------------------------------------------
 
-def _buckets_for(df: DataFrame, rows_per_bucket: int = 2_000_000) -> int:
-    """Bucket count for a stream's published tables, sized from its source rows."""
-    return max(4, min(1024, -(-df.count() // rows_per_bucket)))
+def _stream_sizes(df: DataFrame) -> tuple[int, int]:
+    """Bucket count of a stream's published tables and its state partitions, from its source rows."""
+    rows = df.count()
+    return max(4, min(1024, -(-rows // 2_000_000))), max(4, min(2000, -(-rows // 500_000)))
 
 
 def _run_stream(start) -> None:
@@ -444,10 +445,10 @@ def cdc_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ws = new_workspace(spark, "cdc_stream")
     out = os.path.join(ws, "snapshot")
-    buckets = _buckets_for(_versions(spark, data_dir))
+    buckets, states = _stream_sizes(_versions(spark, data_dir))
     _run_stream(lambda: jobs.stream_customer_snapshot(
         spark, stream_source_path(data_dir, "customer_versions"), out,
-        os.path.join(ws, "checkpoint"), num_buckets=buckets))
+        os.path.join(ws, "checkpoint"), num_buckets=buckets, state_partitions=states))
     return jobs.read_snapshot(spark, out).select(*ingest.VERSION_COLUMNS)
 
 
@@ -457,10 +458,10 @@ def sales_stream_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
     ws = new_workspace(spark, "sales_stream_stats")
     out = os.path.join(ws, "customer_stats")
-    buckets = _buckets_for(_sales(spark, data_dir))
+    buckets, states = _stream_sizes(_sales(spark, data_dir))
     _run_stream(lambda: jobs.stream_customer_stats(
         spark, stream_source_path(data_dir, "store_sales"), _products(spark, data_dir), out,
-        os.path.join(ws, "checkpoint"), num_buckets=buckets))
+        os.path.join(ws, "checkpoint"), num_buckets=buckets, state_partitions=states))
     return jobs.read_customer_stats(spark, out).select(*curate.STATS_COLUMNS)
 
 
@@ -470,10 +471,10 @@ def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
     ws = new_workspace(spark, "sales_stream_products")
     out = os.path.join(ws, "product_metrics")
-    buckets = _buckets_for(_sales(spark, data_dir))
+    buckets, states = _stream_sizes(_sales(spark, data_dir))
     _run_stream(lambda: jobs.stream_product_metrics(
         spark, stream_source_path(data_dir, "store_sales"), _products(spark, data_dir), out,
-        os.path.join(ws, "checkpoint"), num_buckets=buckets))
+        os.path.join(ws, "checkpoint"), num_buckets=buckets, state_partitions=states))
     return scan_parquet(spark, os.path.join(out, "mart")).select(*curate.PRODUCT_METRICS_COLUMNS)
 
 

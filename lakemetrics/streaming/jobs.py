@@ -65,12 +65,27 @@ DEFAULT_TRIGGER = "1 minute"
 
 
 def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
-           trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Start the update-mode query: drain what is there now, or run every ``trigger``."""
+           trigger: str = DEFAULT_TRIGGER, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the update-mode query: drain what is there now, or run every ``trigger``.
+
+    A stateful query fixes its number of state partitions when it first
+    starts (from ``spark.sql.shuffle.partitions``; restarts keep the value in
+    the checkpoint). ``state_partitions`` sets it for this query only: the
+    query copies the session's settings when it starts, and the session's
+    own value is restored right after.
+    """
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = aggregated.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # ---- customer snapshot from the change log ---------------------------------------------
@@ -99,7 +114,8 @@ def stream_customer_snapshot(spark: SparkSession, source_folder: str, output_pat
                              checkpoint: str, *, file_glob: str | None = None,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
-                             num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                             num_buckets: int = DEFAULT_BUCKETS,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Keep the customer snapshot current from a stream of change-log files."""
     stream = read_stream(spark, source_folder, CUSTOMER_VERSIONS, file_glob, max_files_per_trigger)
 
@@ -107,7 +123,8 @@ def stream_customer_snapshot(spark: SparkSession, source_folder: str, output_pat
         staged.merge_by_key(spark, output_path, finalize_snapshot(batch), [KEY], SNAPSHOT_SCHEMA,
                             num_buckets)
 
-    return _start(snapshot_state(stream), publish, checkpoint, available_now, trigger)
+    return _start(snapshot_state(stream), publish, checkpoint, available_now, trigger,
+                  state_partitions)
 
 
 # ---- customer stats from the sales fact ------------------------------------------------
@@ -140,7 +157,8 @@ def stream_customer_stats(spark: SparkSession, source_folder: str, products: Dat
                           output_path: str, checkpoint: str, *, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
-                          num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                          num_buckets: int = DEFAULT_BUCKETS,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-customer lifetime measures current from a stream of sales files.
 
     Each line is enriched with the product dimension (a stream-static join
@@ -172,7 +190,7 @@ def stream_customer_stats(spark: SparkSession, source_folder: str, products: Dat
             staged.BUCKET, staged.bucket_of([curate.CUSTOMER_KEY], num_buckets))
         replace_partitions(stats, os.path.join(output_path, "stats"), [staged.BUCKET])
 
-    return _start(partials, publish, checkpoint, available_now, trigger)
+    return _start(partials, publish, checkpoint, available_now, trigger, state_partitions)
 
 
 # ---- product metrics from the sales fact -----------------------------------------------
@@ -238,7 +256,8 @@ def stream_product_metrics(spark: SparkSession, source_folder: str, products: Da
                            output_path: str, checkpoint: str, *, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
-                           num_buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                           num_buckets: int = DEFAULT_BUCKETS,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Keep the product metrics mart current from a stream of sales files.
 
     Changed (item, customer) partials are merged into bucketed storage under
@@ -270,4 +289,4 @@ def stream_product_metrics(spark: SparkSession, source_folder: str, products: Da
         metrics = product_mart(all_items, products, dt.datetime.now(dt.timezone.utc))
         replace_table(metrics, os.path.join(output_path, "mart"), ["i_category"])
 
-    return _start(partials, publish, checkpoint, available_now, trigger)
+    return _start(partials, publish, checkpoint, available_now, trigger, state_partitions)

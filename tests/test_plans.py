@@ -71,3 +71,16 @@ def test_broadcast_is_size_checked(spark):
     assert hinted(broadcast_if_small(dim))
     assert not hinted(broadcast_if_small(dim, max_bytes=100_000))
     assert not hinted(broadcast_if_small(dim, max_rows=999))
+
+
+def test_distributed_scores_and_product_ranks_avoid_single_task_windows(spark, small_dir):
+    sales = read_table(spark, small_dir, "store_sales")
+    products = read_table(spark, small_dir, "products")
+    stats = curate.customer_stats(curate.enrich_sales(sales, products))
+    scored = curate.score_customers(stats, single_task_limit=0, num_partitions=4)
+    metrics = curate.product_metrics(sales, products, dt.datetime(2024, 1, 1), row_bound=10**9,
+                                     single_task_limit=0)
+    for df in (scored, metrics):
+        plan = plan_text(df)
+        assert "SinglePartition" not in plan
+        assert "Window" not in plan

@@ -510,3 +510,8 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a missing cost, a zero price or a cost above price, with their sales."""
     return reports.product_price_issues(_products(spark, data_dir), _sales(spark, data_dir))
+
+
+def processed_customers_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose profile fields changed between consecutive raw months, and which fields."""
+    return reports.processed_customers_changes(processed_customers(spark, data_dir))

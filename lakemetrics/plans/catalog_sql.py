@@ -563,6 +563,31 @@ per_item AS (SELECT ss_item_sk, count(*) AS n, sum(ss_net_paid) AS revenue FROM
 SELECT i.*, CAST(coalesce(p.n, 0) AS BIGINT) AS sales_lines, CAST(p.revenue AS DECIMAL(22,2)) AS revenue
 FROM issues i LEFT JOIN per_item p ON p.ss_item_sk = i.i_item_sk"""
 
+def _changes_sql() -> str:
+    from lakemetrics.plans.reports import PROFILE_FIELDS
+
+    sets = ", ".join(f"list_sort(list_distinct(list({c}))) AS {c}" for c in PROFILE_FIELDS)
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in PROFILE_FIELDS)
+    changed = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM prev_{c} THEN '{c}' END"
+                        for c in sorted(PROFILE_FIELDS))
+    return f"""WITH {_cleansed_cte(catalog.REPORT_DATE, catalog.REPORT_TIME)},
+per_month AS (
+  SELECT c_customer_sk, year, month, CAST(year AS INTEGER) * 100 + CAST(month AS INTEGER) AS p, {sets}
+  FROM cleansed GROUP BY c_customer_sk, year, month),
+with_prev AS (
+  SELECT *, lag(year) OVER w AS prev_year, lag(month) OVER w AS prev_month, {lags}
+  FROM per_month WINDOW w AS (PARTITION BY c_customer_sk ORDER BY p)),
+diffs AS (
+  SELECT c_customer_sk, year, month, prev_year, prev_month,
+         list_filter([{changed}], lambda x: x IS NOT NULL) AS changed_fields
+  FROM with_prev WHERE prev_year IS NOT NULL)
+SELECT c_customer_sk, year, month, prev_year, prev_month, changed_fields,
+       CAST(len(changed_fields) AS INTEGER) AS n_changed
+FROM diffs WHERE len(changed_fields) > 0"""
+
+
+PROCESSED_CUSTOMERS_CHANGES_SQL = _changes_sql()
+
 CDC_STREAM_UPSERT_SQL = f"SELECT {VERSION_SELECT} FROM ({_latest('SELECT * FROM customer_versions')})"
 
 # Query name -> SQL, for the queries whose result SQL states exactly.
@@ -614,4 +639,5 @@ ORACLE_SQL = {
     "cdc_commit_delay": CDC_COMMIT_DELAY_SQL,
     "category_variants": CATEGORY_VARIANTS_SQL,
     "product_price_issues": PRODUCT_PRICE_ISSUES_SQL,
+    "processed_customers_changes": PROCESSED_CUSTOMERS_CHANGES_SQL,
 }

@@ -309,3 +309,42 @@ def product_price_issues(products: DataFrame, sales: DataFrame) -> DataFrame:
         "i_item_sk", "i_product_name", "i_category", "i_current_price", "i_wholesale_cost", "issue",
         F.coalesce(F.col("sales_lines"), F.lit(0)).cast("long").alias("sales_lines"),
         F.col("revenue").cast("decimal(22,2)").alias("revenue"))
+
+
+# Profile fields compared between a customer's consecutive months.
+PROFILE_FIELDS = [
+    "c_customer_id", "c_current_cdemo_sk", "c_current_hdemo_sk", "c_current_addr_sk",
+    "c_first_shipto_date_sk", "c_first_sales_date_sk", "c_salutation", "c_first_name",
+    "c_last_name", "c_preferred_cust_flag", "c_birth_day", "c_birth_month", "c_birth_year",
+    "c_birth_country", "c_email_address", "c_last_review_date_sk",
+]
+
+
+def processed_customers_changes(processed: DataFrame) -> DataFrame:
+    """Profile fields that changed between each customer's consecutive months.
+
+    For every month of a customer after its first, the set of values of each
+    field in that month (NULLs ignored, repeats collapsed) is compared with
+    the set in the customer's previous month. One row per customer and month
+    with at least one changed field, listing the changed fields in name
+    order. A customer holds a few months, so the per-customer window is small.
+    """
+    from pyspark.sql import Window
+
+    period = F.col("year").cast("int") * 100 + F.col("month").cast("int")
+    per_month = processed.groupBy("c_customer_sk", "year", "month").agg(
+        *[F.array_sort(F.collect_set(c)).alias(c) for c in PROFILE_FIELDS]).withColumn("_p", period)
+    w = Window.partitionBy("c_customer_sk").orderBy("_p")
+    with_prev = per_month.select(
+        "c_customer_sk", "year", "month",
+        F.lag("year").over(w).alias("prev_year"), F.lag("month").over(w).alias("prev_month"),
+        *[F.col(c).alias(f"_now_{c}") for c in PROFILE_FIELDS],
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in PROFILE_FIELDS])
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_now_{c}").eqNullSafe(F.col(f"_prev_{c}")), F.lit(c))
+        for c in sorted(PROFILE_FIELDS)]))
+    return (with_prev.where(F.col("prev_year").isNotNull())
+            .select("c_customer_sk", "year", "month", "prev_year", "prev_month",
+                    changed.alias("changed_fields"))
+            .where(F.size("changed_fields") > 0)
+            .withColumn("n_changed", F.size("changed_fields")))

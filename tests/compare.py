@@ -32,6 +32,8 @@ def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, bool):
         return value
     if isinstance(value, decimal.Decimal):

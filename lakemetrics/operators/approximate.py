@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards that refresh often.
 
 They trade a bounded error for the absence of exact distinct sets and
-global sorts: HyperLogLog++ sketches for distinct counts, and a quantile
-sketch (``percentile_approx``) for cut-offs and percentiles. Only the
+global sorts: HLL sketches for distinct counts, and a quantile sketch
+(``percentile_approx``) for cut-offs and percentiles. Only the
 sketch's few hundred cut-off values ever reach the driver.
 """
 
@@ -13,9 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(col: str, relative_sd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of the distinct non-NULL values of ``col``, as a double."""
-    return F.approx_count_distinct(col, rsd=relative_sd).cast("double")
+def approx_distinct(col: str, lg_config_k: int = 12) -> Column:
+    """HLL sketch estimate of the distinct non-NULL values of ``col``, as a double.
+
+    Uses the DataSketches HLL sketch: small groups stay in its coupon-list
+    mode, where the count is practically exact (an item with four buyers
+    gets 4), and large ones switch to a dense sketch of ``2**lg_config_k``
+    buckets (relative standard error about ``1.04 / sqrt(2**lg_config_k)``,
+    1.6% at the default). Sketches are mergeable, so per-period sketches
+    can be kept and combined for cheap refreshes. An all-NULL group gives 0.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k)),
+                      F.lit(0)).cast("double")
 
 
 def quantile_cutoffs(df: DataFrame, col: str, fractions: list[float],

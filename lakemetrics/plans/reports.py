@@ -153,11 +153,15 @@ def raw_customers_profile(raw: DataFrame) -> DataFrame:
                     "null_full_name", "null_birth_date", "null_country"))
 
 
-def approx_unique_customers_per_product(sales: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact line counts and sketched distinct buyers per item."""
+def approx_unique_customers_per_product(sales: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Exact line counts and sketched distinct buyers per item.
+
+    The sketch aggregates map-side like any partial aggregate, so a hot item
+    costs one small sketch per task rather than a set of its buyers.
+    """
     return sales.groupBy(curate.ITEM_KEY).agg(
         F.count(F.lit(1)).alias("lines"),
-        approx_distinct(KEY, relative_sd).alias("approx_unique_customers"))
+        approx_distinct(KEY, lg_config_k).alias("approx_unique_customers"))
 
 
 def approx_spend_quintile_cutoffs(stats: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -221,18 +221,20 @@ def snapshot_rows(spark: SparkSession, target_path: str) -> DataFrame:
 
 
 def replay_schedule(spark: SparkSession, versions: DataFrame, run_log: DataFrame,
-                    replay_log_path: str, job_name: str = JOB_NAME) -> DataFrame:
+                    replay_log_path: str, job_name: str = JOB_NAME,
+                    checkpoint_every: int = 10) -> DataFrame:
     """Re-run a job's logged ``SUCCESS`` schedule in order; return the final snapshot.
 
     Run ``i`` extracts what is visible at ``w(i)`` and changed after the
     previous run's watermark, reduces it per key and upserts it into the
-    previous run's state, exactly as :func:`sync_customers` does; it then
-    appends its record to ``replay_log_path``. The state is carried as a
-    checkpointed table of versions (lineage is cut every run) rather than
-    republished as partitions, which is what makes a long schedule cheap to
-    replay; the run records are appended together once the replay is done.
-    The schedule itself is small (one entry per logged run), so it is
-    collected to drive the runs.
+    previous run's state, exactly as :func:`sync_customers` does. The state
+    is carried as a DataFrame rather than republished as partitions, and its
+    lineage is cut with a checkpoint every ``checkpoint_every`` runs (and at
+    the end), which is what makes a long schedule cheap to replay. Each
+    run's extracted-row count is a filtered count of the source; the run
+    records are appended together once the replay is done. The schedule
+    itself is small (one entry per logged run), so it is collected to drive
+    the runs.
     """
     checkpoint_root(spark)
     times = [r["watermark"].astimezone(dt.timezone.utc) for r in
@@ -241,15 +243,19 @@ def replay_schedule(spark: SparkSession, versions: DataFrame, run_log: DataFrame
         [f for f in SNAPSHOT_SCHEMA.fields if f.name in VERSION_COLUMNS])).select(*VERSION_COLUMNS)
     previous = runlog.EPOCH_WATERMARK
     records = []
+    pending = 0
     for run_time in times:
-        delta = reduce_changes(versions, previous, run_time)
-        extracted = delta.agg(F.sum("_extracted").alias("n")).first()["n"] or 0
+        extracted = extract_changes(versions, previous, run_time).count()
         if extracted:
-            state = upsert_by_key(state, delta.select(*VERSION_COLUMNS), [KEY]).checkpoint(eager=True)
+            delta = reduce_changes(versions, previous, run_time)
+            state = upsert_by_key(state, delta.select(*VERSION_COLUMNS), [KEY])
+            pending += 1
+            if pending >= checkpoint_every:
+                state, pending = state.checkpoint(eager=True), 0
         records.append(runlog.run_record(job_name, run_time, run_time, runlog.SUCCESS, extracted))
         previous = run_time
     runlog.append_run_records(spark, replay_log_path, records)
-    return state
+    return state.checkpoint(eager=True) if pending else state
 
 
 # ---- audits of the control log and the change log --------------------------------------

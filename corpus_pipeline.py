@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def _numbered(docs: DataFrame) -> DataFrame:
     """A stored copy of ``docs`` in column ``doc`` with ``key``: its id, made unique by a row number."""
     return store(docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row_id")).alias("key"),
-                             F.struct("*").alias("doc"), F.col("text").alias("text")), "documents")
+                             F.struct("*").alias("doc")), "documents")
 
 
 def _only(numbered: DataFrame, kept: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def _only(numbered: DataFrame, kept: DataFrame) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
     numbered = _numbered(docs)
-    return _only(numbered, exact_duplicates(numbered, "key").where("kept"))
+    return _only(numbered, exact_duplicates(numbered, "key", "doc.text").where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
     numbered = _numbered(docs)
-    found = near_duplicates(numbered, queries.SHINGLE_WORDS, queries.MAX_BITS, "key")
+    found = near_duplicates(numbered, queries.SHINGLE_WORDS, queries.MAX_BITS, "key", "doc.text")
     return _only(numbered, found.where("key = component_id"))
 
 

@@ -54,9 +54,11 @@ class WordEncoder:
         plain.update(_MARKS, [w[:-1] for w in marked])
         plain.difference_update(self.known)
         # Lower-case letters in composed form need no normalising and no splitting.
-        simple = [w for w in plain if w.isalpha() and w.islower() and w == w.lower() and is_normalized("NFC", w)]
+        simple = [w for w in plain if w.isalpha() and w.islower()
+                  and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
         for word in simple:
-            self.known[word] = array("I", [t.id for t in self.merge(word.encode().decode("latin-1").translate(self.alphabet))]).tobytes()
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
+            self.known[word] = array("I", [t.id for t in self.merge(written)]).tobytes()
         self._look_up(list(plain.difference(simple)))
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]

@@ -34,7 +34,7 @@ def store(df: DataFrame, name: str, batch_rows: int = 256) -> DataFrame:
     spark = df.sparkSession
     path = new_workspace(spark, name)
     with _setting(spark, BATCH_ROWS, str(batch_rows)):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

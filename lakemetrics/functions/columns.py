@@ -8,6 +8,7 @@ session time zone: text is parsed and rendered as UTC explicitly.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -139,10 +140,15 @@ def gross_profit(net_paid: ColumnOrName, quantity: ColumnOrName, unit_cost: Colu
 def margin_pct(profit: ColumnOrName, revenue: ColumnOrName) -> Column:
     """Profit as a percentage of revenue, rounded half-up to two places.
 
-    NULL when revenue is zero or either input is NULL.
+    NULL when revenue is zero or either input is NULL. Both must be decimals
+    with two places: the quotient of whole cents is rounded once, by integer
+    division, since a decimal division would round it to six places first.
     """
-    ratio = F.try_divide(_col(profit) * F.lit(100), F.when(_col(revenue) != 0, _col(revenue)))
-    return F.round(ratio, 2).cast("decimal(38,2)")
+    part, whole = [(F.abs(_col(c)) * 100).cast("decimal(28,0)") for c in (profit, revenue)]
+    whole = F.when(whole != 0, whole)
+    hundredths = F.call_function("div", part * 20_000 + whole, whole * 2)
+    signed = F.when((_col(profit) < 0) != (_col(revenue) < 0), -hundredths).otherwise(hundredths)
+    return (signed.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
 
 
 def score_sum(*scores: ColumnOrName) -> Column:

@@ -45,11 +45,10 @@ def _avg6(col: str, out: str) -> str:
 
 
 def _margin(profit: str, revenue: str) -> str:
-    """profit * 100 / revenue, rounded half-up to six places, then to two."""
+    """profit * 100 / revenue, rounded half-up to two places."""
     p = f"CAST(({profit}) * 100 AS HUGEINT)"
     r = f"CAST(({revenue}) * 100 AS HUGEINT)"
-    q6 = _half_up(f"{p} * 100000000", r)
-    q2 = _half_up(q6, "10000")
+    q2 = _half_up(f"{p} * 10000", r)
     return (f"CASE WHEN ({revenue}) = 0 OR ({revenue}) IS NULL OR ({profit}) IS NULL THEN NULL "
             f"ELSE CAST(CAST({q2} AS DECIMAL(38,0)) * CAST('0.01' AS DECIMAL(3,2)) AS DECIMAL(38,2)) END")
 

@@ -70,9 +70,19 @@ def transform_customers(raw: DataFrame, as_of: dt.date | None = None,
     return df.drop(*DROPPED_COLUMNS)
 
 
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw table with its declared types.
+
+    The columns are checked in the files' own schema first: read with a
+    declared schema, an absent column would come back as NULLs.
+    """
+    require_columns(scan_parquet(spark, raw_path), list(COLUMN_MAPPING), "raw customers")
+    return scan_parquet(spark, raw_path, RAW_CUSTOMERS)
+
+
 def read_raw_month(spark: SparkSession, raw_path: str, year: str, month: str) -> DataFrame:
     """One (year, month) partition of the raw table, compared as text."""
-    return scan_parquet(spark, raw_path, RAW_CUSTOMERS).where(
+    return read_raw(spark, raw_path).where(
         partition_filter({"year": str(year), "month": str(month)}))
 
 
@@ -127,7 +137,7 @@ def cleanse_all_months(spark: SparkSession, raw_path: str, target_path: str,
     Every month's gates are checked before the single write, which replaces
     the months present and leaves any other month in the target untouched.
     """
-    raw = scan_parquet(spark, raw_path, RAW_CUSTOMERS)
+    raw = read_raw(spark, raw_path)
     processed = transform_customers(raw, as_of, now).select(*PROCESSED_COLUMNS)
     counts = month_reports(raw, processed).collect()
     reports = []

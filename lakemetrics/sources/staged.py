@@ -52,10 +52,18 @@ def _append_journal(spark: SparkSession, target: str, rows: list[tuple]) -> None
 
 
 def in_partitions(partitions: list[dict]) -> Column:
-    """True for rows in any of the listed partitions."""
-    cond = F.lit(False)
+    """True for rows in any of the listed partitions.
+
+    Partitions that differ only in their last column share one IN list, so
+    the condition stays shallow however many there are.
+    """
+    lists: dict[tuple, list] = {}
     for values in partitions:
-        cond = cond | partition_filter(values)
+        *outer, (last, value) = values.items()
+        lists.setdefault((tuple(outer), last), []).append(value)
+    cond = F.lit(False)
+    for (outer, last), values in lists.items():
+        cond = cond | (partition_filter(dict(outer)) & F.col(last).isin(values))
     return cond
 
 

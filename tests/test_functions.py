@@ -32,10 +32,12 @@ def test_utc_year_month_text(spark):
 
 def test_margin_pct(spark):
     rows = [(D("2.01"), D("200.00")), (D("1.00"), D("0.00")), (None, D("5.00")),
-            (D("-3.00"), D("7.00")), (D("16.00"), D("40.00"))]
+            (D("-3.00"), D("7.00")), (D("16.00"), D("40.00")),
+            (D("9041.83"), D("175399.24")), (D("-661968.42"), D("854869.79"))]
     got = one(spark, C.margin_pct("p", "r"), "p decimal(34,2), r decimal(22,2)", *rows)
     # 1.005 rounds half-up to 1.01; -42.857... to -42.86; zero revenue gives NULL.
-    assert got == [D("1.01"), None, None, D("-42.86"), D("40.00")]
+    # 5.1549999... is 5.15: rounding it to more places first would give 5.16.
+    assert got == [D("1.01"), None, None, D("-42.86"), D("40.00"), D("5.15"), D("-77.43")]
 
 
 def test_dates_and_ages(spark):

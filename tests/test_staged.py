@@ -52,3 +52,12 @@ def test_stopped_publish_is_finished_by_the_next_merge(spark, tmp_dir):
         staged.merge_by_key(spark, path, third, ["k"], schema, 8)
     assert table(spark, stopped) == table(spark, clean)
     assert len(table(spark, clean)) == 40
+
+
+def test_merge_touches_a_thousand_buckets(spark, tmp_dir):
+    path, schema = os.path.join(tmp_dir, "t"), frame(spark, []).schema
+    keys = spark.range(6000).selectExpr("id as k")
+    staged.merge_by_key(spark, path, keys.selectExpr("k", "'a' as v"), ["k"], schema, 1024)
+    touched = staged.merge_by_key(spark, path, keys.selectExpr("k", "'b' as v"), ["k"], schema, 1024)
+    assert len(touched) > 1000
+    assert table(spark, path) == [(k, "b") for k in range(6000)]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.llm.storage import carried
 
-SPACE = r"\t-\r\x20\x85\xa0  -     　"
+SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Runs between white space, each with the one space before it. The vocabulary's
 # own word pattern never crosses their borders.
 _RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -37,7 +37,7 @@ KEPT_WORDS = 600_000
 _NEVER = 1 << 30
 _NO_MERGE = (_NEVER, -1)
 LONG_WORD = 200
-_BREAK = "Ā"  # stands between words, and for no byte
+_BREAK = "\u0100"  # stands between words, and for no byte
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 # Private-use characters stand in for a dot inside a name and for a gap inside a number.
-_DOT, _GAP = "", ""
+_DOT, _GAP = "\ue000", "\ue001"
 _LOCAL = rf"A-Za-z0-9._%+{_DOT}-"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 

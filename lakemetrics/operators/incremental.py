@@ -69,17 +69,3 @@ def upsert_by_key(existing: DataFrame, delta: DataFrame, keys: list[str]) -> Dat
     """
     kept = existing.join(delta.select(*keys), keys, "left_anti")
     return kept.unionByName(delta.select(*existing.columns), allowMissingColumns=False)
-
-
-def sort_changes(df: DataFrame, ts_col: str = "updated_at") -> DataFrame:
-    """A change batch in ascending change-time order (NULL times first).
-
-    Nothing downstream depends on the order, so the jobs do not sort; this is
-    for exports that want the batch in time order.
-    """
-    return df.orderBy(F.col(ts_col).asc_nulls_first())
-
-
-def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Bag union aligned by column name; duplicates are kept."""
-    return first.unionByName(second, allowMissingColumns=True)

@@ -52,13 +52,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
-def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Every fact row with the attributes of its dimension row (NULLs when none matches)."""
-    side = broadcast_if_small(dim, max_broadcast_rows)
-    return fact.join(side, fact[fact_key] == side[dim_key], "left").drop(side[dim_key])
-
-
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
     """Rows of ``left`` whose key matches no non-NULL key of ``right``.
 

@@ -47,8 +47,3 @@ class GateReport:
 def gate_row_retention(rows_in: int, rows_out: int, min_ratio: float = 0.95) -> GateReport:
     """Retention check: fails when fewer than ``min_ratio`` of the input rows remain."""
     return GateReport(rows_in, rows_out, min_ratio)
-
-
-def gate_non_empty(rows_out: int) -> bool:
-    """Non-empty check: true when the output has at least one row."""
-    return rows_out > 0

@@ -71,16 +71,6 @@ def scan_catalog_partition(spark: SparkSession, table: str, values: dict[str, ob
     return spark.table(table).where(partition_filter(values))
 
 
-def scan_partition(spark: SparkSession, path: str, schema: T.StructType,
-                   values: dict[str, object]) -> DataFrame:
-    """Read one partition of a Parquet dataset by path.
-
-    On a ``key=value`` directory layout the filter prunes directories; on a
-    flat file it is pushed into the Parquet reader as a row-group filter.
-    """
-    return scan_parquet(spark, path, schema).where(partition_filter(values))
-
-
 def scan_jdbc(spark: SparkSession, url: str, table: str, columns: list[str], *,
               properties: dict[str, str] | None = None, partition_column: str | None = None,
               lower_bound=None, upper_bound=None, num_partitions: int | None = None,

@@ -246,12 +246,6 @@ def product_mart(items: DataFrame, products: DataFrame, now: dt.datetime | None
     return ranked.select(*curate.PRODUCT_METRICS_COLUMNS)
 
 
-def finalize_product_metrics(partials: DataFrame, products: DataFrame,
-                             now: dt.datetime | None = None, top_n: int = 10) -> DataFrame:
-    """The product mart straight from (item, customer) partials."""
-    return product_mart(item_measures(partials), products, now, top_n)
-
-
 def stream_product_metrics(spark: SparkSession, source_folder: str, products: DataFrame,
                            output_path: str, checkpoint: str, *, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None,

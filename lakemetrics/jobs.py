@@ -101,7 +101,7 @@ def run_curate(spark: SparkSession, args) -> dict:
     paths = build_marts(spark, customers, sales, products, args.curated, now)
     counts = {}
     for mart, column in [("customer_360", "rfm_segment"), ("product_metrics", "i_category")]:
-        rows = (scan_parquet(spark, paths[mart]).groupBy(column)
+        rows = (scan_parquet(spark, paths[mart], f"{column} string").groupBy(column)
                 .agg(F.count(F.lit(1)).alias("rows")).collect())
         counts[mart] = {str(r[column]): r["rows"] for r in rows}
     return counts

@@ -21,8 +21,7 @@ Row ``i`` of the ordering then has ``_pos = offset + local position`` and
 ``_tie_start``, the position of the first row with equal tie values, which
 is exactly ``rank()``. ``ntile`` follows from ``_pos`` and the row count.
 
-When the input is known to be small (``single_task_limit``), the built-in
-window functions are used instead; they give identical results.
+Small inputs take the same path with a single partition.
 """
 
 from __future__ import annotations
@@ -46,10 +45,7 @@ _PID = "_pid"
 _LPOS = "_lpos"
 _LSTART = "_lstart"
 
-# Inputs up to this many rows are ranked with Spark's built-in window
-# functions in a single task; larger ones use the distributed positions.
-DEFAULT_SINGLE_TASK_LIMIT = 1_000_000
-# Target rows per range partition in the distributed path.
+# Target rows per range partition.
 DEFAULT_ROWS_PER_PARTITION = 2_000_000
 
 
@@ -249,31 +245,6 @@ def ordered_positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int |
     return _name_tie_columns(positioned, prefixes, bool(tie_prefixes)), total_rows
 
 
-def window_positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int | None = None, *,
-                     tie_prefixes: list[int] | None = None) -> DataFrame:
-    """The same ``_pos`` and ``_tie_start`` columns with built-in windows, in one task."""
-    prefixes = _prefixes(order_by, tie_prefix, tie_prefixes)
-    df = df.withColumn(POS, F.row_number().over(
-        Window.orderBy(*[k.expr() for k in order_by])).cast("long"))
-    for p in prefixes:
-        df = df.withColumn(f"{TIE_START}{p}", F.rank().over(
-            Window.orderBy(*[k.expr() for k in order_by[:p]])).cast("long"))
-    return _name_tie_columns(df, prefixes, bool(tie_prefixes))
-
-
-def positions(df: DataFrame, order_by: list[SortKey], tie_prefix: int | None = None, *,
-              tie_prefixes: list[int] | None = None, total_rows: int | None = None,
-              single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT,
-              num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """``_pos`` and ``_tie_start`` by the cheapest exact method for the input size."""
-    if total_rows is None:
-        total_rows = df.count()
-    if total_rows <= single_task_limit:
-        return window_positions(df, order_by, tie_prefix, tie_prefixes=tie_prefixes), total_rows
-    return ordered_positions(df, order_by, tie_prefix, tie_prefixes=tie_prefixes,
-                             num_partitions=num_partitions, total_rows=total_rows)
-
-
 def percent_rank_of(rank: Column, total: int) -> Column:
     """``(rank - 1) / (total - 1)``, and 0.0 for a single row."""
     if total <= 1:
@@ -299,30 +270,22 @@ def top_per_group(df: DataFrame, group: list[str], metric: str, ties: str = "all
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def rank_in_group(df: DataFrame, group: list[str], metric: str, out: str, *,
-                  key: str | None = None, row_bound: int | None = None,
-                  single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT,
+def rank_in_group(df: DataFrame, group: list[str], metric: str, out: str, *, key: str,
                   num_partitions: int | None = None) -> DataFrame:
     """``rank()`` of ``metric`` descending (NULLs last) within each group.
 
-    With a unique ``key`` and a ``row_bound`` above ``single_task_limit``, the
-    rank comes from distributed positions over (group, metric descending,
-    key): the rank is the start of the row's (group, metric) run minus the
-    start of its group's run, plus one. A group holding a large share of the
-    rows is then spread over many partitions instead of one task. Otherwise
-    a window per group is used.
+    ``key`` must be unique. The rank comes from positions over (group, metric
+    descending, key): it is the start of the row's (group, metric) run minus
+    the start of its group's run, plus one. A group holding a large share of
+    the rows is so spread over many partitions instead of one task.
     """
-    if key is None or row_bound is None or row_bound <= single_task_limit:
-        w = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
-        return df.withColumn(out, F.rank().over(w).cast("int"))
     g = len(group)
     order = [asc(c) for c in group] + [desc(metric), asc(key)]
     # The input is usually an aggregate; materialise it once so counting it
     # and ranking it do not both recompute it.
     checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    ranked, _ = positions(base, order, tie_prefixes=[g, g + 1], total_rows=base.count(),
-                          single_task_limit=single_task_limit, num_partitions=num_partitions)
+    ranked, _ = ordered_positions(df.checkpoint(eager=True), order, tie_prefixes=[g, g + 1],
+                                  num_partitions=num_partitions)
     rank = F.col(tie_start_column(g + 1)) - F.col(tie_start_column(g)) + F.lit(1)
     return (ranked.withColumn(out, rank.cast("int"))
             .drop(POS, TIE_START, tie_start_column(g), tie_start_column(g + 1)))

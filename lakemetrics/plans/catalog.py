@@ -15,17 +15,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakemetrics.operators import incremental
 from lakemetrics.plans import cleanse, curate, ingest, reports
 from lakemetrics.schemas import PROCESSED_CUSTOMERS
 from lakemetrics.sources import runlog
-from lakemetrics.sources.sinks import replace_table
+from lakemetrics.sources.sinks import replace_partition, replace_table
 from lakemetrics.sources.tables import read_table, scan_parquet, stream_source_path, table_path
-from lakemetrics.sources.workspace import new_workspace
+from lakemetrics.sources.workspace import keep, new_workspace
 
 UTC = dt.timezone.utc
 log = logging.getLogger(__name__)
@@ -41,6 +43,9 @@ CLEANSE_YEAR, CLEANSE_MONTH = "2024", "6"                # month cleansed by the
 SCORES_DATE = dt.date(2023, 12, 31)                      # cut-off of back-dated RFM scores
 TRANSITION_FROM = dt.date(2023, 12, 31)                  # segment transitions: first cut-off
 TRANSITION_TO = dt.date(2024, 6, 30)                     # segment transitions: second cut-off
+HISTORY_RUNS = (dt.datetime(2024, 3, 31, tzinfo=UTC),    # dated customer 360 snapshots: the last
+                dt.datetime(2024, 6, 30, tzinfo=UTC),    # run repeats the date of the one before
+                dt.datetime(2024, 6, 30, 18, tzinfo=UTC))
 TOP_CUSTOMERS = 100
 TOP_PRODUCTS = 10
 
@@ -62,18 +67,17 @@ def _stats(spark, data_dir):
 
 
 def _scored(spark, data_dir, **options):
-    return _score(_stats(spark, data_dir), _sales(spark, data_dir), **options)
+    return curate.score_customers(_stats(spark, data_dir), **options)
 
 
-def _score(stats, sales, **options):
-    """Scores, with the sales line count (a footer-only count) bounding the group count."""
-    return curate.score_customers(stats, row_bound=sales.count(), **options)
+def _kept_stats(spark, data_dir):
+    """Lifetime stats stored once, for reports that read them several times."""
+    return keep(_stats(spark, data_dir), "customer_stats")
 
 
-def _shared_partials(enriched, sales):
-    """(customer, category) partials, materialised once when the fact is large."""
-    large = sales.count() > curate.DEFAULT_SINGLE_TASK_LIMIT
-    return curate.customer_category_partials(enriched, materialize=large)
+def _kept_partials(sales, products):
+    """(customer, category) partials stored once, so the sales fact is read once."""
+    return keep(curate.customer_category_partials(curate.enrich_sales(sales, products)), "spend_partials")
 
 
 # ---- curated marts and their parts ------------------------------------------------------
@@ -105,8 +109,7 @@ def rfm_scores_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_as_of(spark: SparkSession, data_dir: str, day: dt.date = SCORES_DATE) -> DataFrame:
     """RFM scores from the lines sold on or before ``day``."""
-    return reports.scores_up_to(_enriched(spark, data_dir), reports.date_key(day),
-                                row_bound=_sales(spark, data_dir).count())
+    return reports.scores_up_to(_enriched(spark, data_dir), reports.date_key(day))
 
 
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,47 +156,62 @@ def _curate_inputs(spark, data_dir, as_of, now, workspace):
 
 def build_marts(spark: SparkSession, customers: DataFrame, sales: DataFrame, products: DataFrame,
                 curated_path: str, now: dt.datetime) -> dict[str, str]:
-    """Build and write both marts from one read of their inputs; return their paths.
+    """Build and write both marts from one read of the sales; return their paths.
 
-    Both marts carry the same ``curated_at`` and each rerun replaces them whole.
+    The sales are summed once per item and customer, and both marts roll up
+    from that. Both carry the same ``curated_at``, and each rerun replaces them whole.
     """
-    partials = _shared_partials(curate.enrich_sales(sales, products), sales)
-    scored = _score(curate.stats_from_partials(partials), sales)
-    preferred = curate.preferred_category(curate.spend_from_partials(partials))
-    c360 = curate.build_customer_360(customers, scored, preferred, now)
-    metrics = curate.product_metrics(sales, products, now, row_bound=sales.count())
+    pairs = keep(curate.item_customer_partials(sales, for_customers=True), "item_customer_partials")
+    spend = keep(curate.category_partials_from_items(pairs, products), "spend_partials")
+    c360 = curate.customer_360_from_partials(customers, spend, now)
+    metrics = curate.product_mart(curate.item_measures(pairs), products, now)
     paths = {"customer_360": os.path.join(curated_path, "customer_360"),
              "product_metrics": os.path.join(curated_path, "product_metrics")}
     replace_table(c360, paths["customer_360"], ["rfm_segment"])
-    replace_table(metrics, paths["product_metrics"], ["i_category"])
+    curate.write_product_mart(metrics, paths["product_metrics"])
     return paths
 
 
-def _read_mart(spark, path, schema, columns):
-    return scan_parquet(spark, path, schema).select(*columns)
-
-
 def customer_360(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
                  now: dt.datetime = REPORT_TIME) -> DataFrame:
     """The customer 360 mart, written partitioned by ``rfm_segment`` and read back."""
     ws = new_workspace(spark, "customer_360")
     customers = _curate_inputs(spark, data_dir, as_of, now, ws)
-    partials = _shared_partials(_enriched(spark, data_dir), _sales(spark, data_dir))
-    scored = _score(curate.stats_from_partials(partials), _sales(spark, data_dir))
-    preferred = curate.preferred_category(curate.spend_from_partials(partials))
-    c360 = curate.build_customer_360(customers, scored, preferred, now)
+    partials = _kept_partials(_sales(spark, data_dir), _products(spark, data_dir))
+    c360 = curate.customer_360_from_partials(customers, partials, now)
     path = os.path.join(ws, "curated", "customer_360")
     replace_table(c360, path, ["rfm_segment"])
-    return _read_mart(spark, path, c360.schema, curate.CUSTOMER_360_COLUMNS)
+    return scan_parquet(spark, path, c360.schema).select(*curate.CUSTOMER_360_COLUMNS)
+
+
+def customer_360_history(spark: SparkSession, data_dir: str,
+                         run_times: Sequence[dt.datetime] = HISTORY_RUNS) -> DataFrame:
+    """The customer 360 as it stood at each run, kept as one stored snapshot per date.
+
+    A run sees the sales that had landed and the customer months that had
+    begun by its time. It replaces the snapshot of its own date and no other,
+    so segment moves can be audited without recomputing old scores.
+    """
+    path = os.path.join(new_workspace(spark, "customer_360_history"), "customer_360_history")
+    period = F.col("year").cast("int") * 100 + F.col("month").cast("int")
+    for now in run_times:
+        day = now.astimezone(UTC).date()
+        profiles = processed_customers(spark, data_dir, day, now).where(
+            period <= F.lit(day.year * 100 + day.month))
+        landed = _sales(spark, data_dir).where(F.col("ss_loaded_at") <= F.lit(now))
+        c360 = curate.customer_360_from_partials(
+            cleanse.current_customers(profiles), _kept_partials(landed, _products(spark, data_dir)), now)
+        replace_partition(c360, path, {"snapshot_date": day})
+    schema = T.StructType([T.StructField("snapshot_date", T.DateType()), *c360.schema.fields])
+    return scan_parquet(spark, path, schema).select("snapshot_date", *curate.CUSTOMER_360_COLUMNS)
 
 
 def product_metrics(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_TIME) -> DataFrame:
-    """The product metrics mart, written partitioned by ``i_category`` and read back."""
-    sales = _sales(spark, data_dir)
-    metrics = curate.product_metrics(sales, _products(spark, data_dir), now, row_bound=sales.count())
+    """The product metrics mart, written partitioned by category and read back."""
+    metrics = curate.product_metrics(_sales(spark, data_dir), _products(spark, data_dir), now)
     path = os.path.join(new_workspace(spark, "product_metrics"), "product_metrics")
-    replace_table(metrics, path, ["i_category"])
-    return _read_mart(spark, path, metrics.schema, curate.PRODUCT_METRICS_COLUMNS)
+    curate.write_product_mart(metrics, path)
+    return curate.read_product_mart(spark, path)
 
 
 def curated_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
@@ -205,9 +223,9 @@ def curated_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_
     log.info("curate inputs: %d customers, %d products", customers.count(), products.count())
     paths = build_marts(spark, customers, _sales(spark, data_dir), products,
                         os.path.join(ws, "curated"), now)
-    c360 = scan_parquet(spark, paths["customer_360"]).groupBy(
+    c360 = scan_parquet(spark, paths["customer_360"], "rfm_segment string").groupBy(
         F.lit("customer_360").alias("mart"), F.col("rfm_segment").alias("partition_value"))
-    pm = scan_parquet(spark, paths["product_metrics"]).groupBy(
+    pm = curate.read_product_mart(spark, paths["product_metrics"]).groupBy(
         F.lit("product_metrics").alias("mart"), F.col("i_category").alias("partition_value"))
     return (c360.agg(F.count(F.lit(1)).alias("rows"))
             .unionByName(pm.agg(F.count(F.lit(1)).alias("rows"))))
@@ -226,15 +244,14 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segment_transitions(spark: SparkSession, data_dir: str, first: dt.date = TRANSITION_FROM,
                             second: dt.date = TRANSITION_TO) -> DataFrame:
     """Segment moves of customer groups between two cut-off dates."""
-    return reports.rfm_segment_transitions(_enriched(spark, data_dir), reports.date_key(first),
-                                           reports.date_key(second),
-                                           row_bound=_sales(spark, data_dir).count())
+    return reports.rfm_segment_transitions(_sales(spark, data_dir), reports.date_key(first),
+                                           reports.date_key(second))
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend of each RFM segment in each category."""
-    partials = _shared_partials(_enriched(spark, data_dir), _sales(spark, data_dir))
-    scored = _score(curate.stats_from_partials(partials), _sales(spark, data_dir))
+    partials = _kept_partials(_sales(spark, data_dir), _products(spark, data_dir))
+    scored = curate.score_customers(curate.stats_from_partials(partials))
     return reports.segment_category_mix(curate.spend_from_partials(partials), scored)
 
 
@@ -268,9 +285,7 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str, n: int = TOP_PRODUCTS) -> DataFrame:
     """The top ``n`` products by revenue in every category, ties included."""
-    sales = _sales(spark, data_dir)
-    metrics = curate.product_metrics(sales, _products(spark, data_dir), REPORT_TIME,
-                                     row_bound=sales.count())
+    metrics = curate.product_metrics(_sales(spark, data_dir), _products(spark, data_dir), REPORT_TIME)
     return reports.top_products_per_category(metrics, n)
 
 
@@ -281,12 +296,12 @@ def approx_unique_customers_per_product(spark: SparkSession, data_dir: str) -> D
 
 def approx_spend_quintile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quintile cut-offs of customer lifetime spend."""
-    return reports.approx_spend_quintile_cutoffs(_stats(spark, data_dir))
+    return reports.approx_spend_quintile_cutoffs(_kept_stats(spark, data_dir))
 
 
 def approx_revenue_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched spend percentile per customer group."""
-    return reports.approx_revenue_percentile(_stats(spark, data_dir))
+    return reports.approx_revenue_percentile(_kept_stats(spark, data_dir))
 
 
 # ---- cleansing --------------------------------------------------------------------------
@@ -475,14 +490,14 @@ def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFram
     _run_stream(lambda: jobs.stream_product_metrics(
         spark, stream_source_path(data_dir, "store_sales"), _products(spark, data_dir), out,
         os.path.join(ws, "checkpoint"), num_buckets=buckets, state_partitions=states))
-    return scan_parquet(spark, os.path.join(out, "mart")).select(*curate.PRODUCT_METRICS_COLUMNS)
+    return curate.read_product_mart(spark, os.path.join(out, "mart"))
 
 
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Learned customer segments from k-means on scaled recency, frequency and spend."""
     from lakemetrics.plans import segmentation
 
-    return segmentation.kmeans_segments(_stats(spark, data_dir), k=k)
+    return segmentation.kmeans_segments(_kept_stats(spark, data_dir), k=k)
 
 
 # ---- data-quality monitors --------------------------------------------------------------

@@ -219,18 +219,36 @@ SELECT ss_item_sk, i_product_name, i_category, i_current_price, i_wholesale_cost
        rank() OVER (PARTITION BY i_category ORDER BY total_revenue DESC NULLS LAST) <= 10 AS is_top_10_in_category
 FROM per_item"""
 
-CUSTOMER_360_SQL = f"""WITH {ENRICHED_CTE}, {_stats_cte()}, {_scored_cte()}, {PREFERRED_CTE},
-{_cleansed_cte(catalog.REPORT_DATE, catalog.REPORT_TIME)}, {CURRENT_CTE}
+def _customer_360(as_of: dt.date, now: dt.datetime, inputs: str = "") -> str:
+    """The customer 360 at ``now``; ``inputs`` are CTEs that narrow the tables it reads."""
+    return f"""WITH {inputs}{ENRICHED_CTE}, {_stats_cte()}, {_scored_cte()}, {PREFERRED_CTE},
+{_cleansed_cte(as_of, now)}, {CURRENT_CTE}
 SELECT c.c_customer_sk, c.c_customer_id, c.c_full_name, c.c_email_address, c.c_birth_country,
        c.c_age, c.c_birth_date, c.c_preferred_cust_flag, s.total_orders, s.total_spend,
        s.avg_order_value, s.total_items_bought, s.total_gross_profit, s.unique_categories,
        s.unprofitable_orders, s.r_score, s.f_score, s.m_score, s.rfm_score, s.rfm_segment,
        s.revenue_rank, s.revenue_percentile, p.preferred_category, p.preferred_category_spend,
-       {REPORT_NOW} AS curated_at
+       TIMESTAMP '{now.astimezone(dt.timezone.utc).strftime('%Y-%m-%d %H:%M:%S')}' AS curated_at
 FROM current_customers c
 LEFT JOIN scored s ON c.c_customer_sk = s.ss_customer_sk
 LEFT JOIN preferred p ON c.c_customer_sk = p.ss_customer_sk"""
 
+
+def _snapshot(now: dt.datetime) -> str:
+    """The customer 360 of one run, from what had arrived by then."""
+    inputs = (f"store_sales AS (SELECT * FROM main.store_sales WHERE ss_loaded_at <= {_ts(now)}), "
+              "raw_customers AS (SELECT * FROM main.raw_customers WHERE CAST(year AS INTEGER) * 100 "
+              f"+ CAST(month AS INTEGER) <= {now.year * 100 + now.month}), ")
+    return (f"SELECT DATE '{now.date().isoformat()}' AS snapshot_date, * "
+            f"FROM ({_customer_360(now.date(), now, inputs)})")
+
+
+CUSTOMER_360_SQL = _customer_360(catalog.REPORT_DATE, catalog.REPORT_TIME)
+
+# The last run of each date counts.
+CUSTOMER_360_HISTORY_SQL = " UNION ALL ".join(
+    _snapshot(now) for now in {run.date(): run for run in catalog.HISTORY_RUNS}.values())
+
 CURATED_REFRESH_SQL = f"""WITH c360 AS ({CUSTOMER_360_SQL}), pm AS ({PRODUCT_METRICS_SQL})
 SELECT 'customer_360' AS mart, rfm_segment AS partition_value, count(*) AS rows FROM c360 GROUP BY rfm_segment
 UNION ALL
@@ -602,6 +620,7 @@ ORACLE_SQL = {
     "preferred_category": PREFERRED_CATEGORY_SQL,
     "preferred_category_single": PREFERRED_CATEGORY_SINGLE_SQL,
     "customer_360": CUSTOMER_360_SQL,
+    "customer_360_history": CUSTOMER_360_HISTORY_SQL,
     "product_metrics": PRODUCT_METRICS_SQL,
     "curated_refresh": CURATED_REFRESH_SQL,
     "top_customers_by_spend": TOP_CUSTOMERS_BY_SPEND_SQL,

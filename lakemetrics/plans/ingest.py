@@ -19,7 +19,7 @@ One run:
 
 A run that fails logs ``FAILED`` with 0 rows and re-raises. A run stopped
 after its journal entries are written but before its publish finished
-leaves them without a done entry; the next run publishes it again from
+leaves them in the journal; the next run publishes it again from
 staging (the publish is idempotent) before reading the snapshot, so no row
 is lost, duplicated or left in a stale partition. The design assumes one
 writer at a time; readers may see a partly published run.
@@ -48,7 +48,7 @@ from lakemetrics.schemas import CDC_SNAPSHOT, SOURCE_CUSTOMER_COLUMNS, require_c
 from lakemetrics.sources import runlog, staged
 from lakemetrics.sources.sinks import replace_partitions
 from lakemetrics.sources.tables import scan_or_empty
-from lakemetrics.sources.workspace import checkpoint_root
+from lakemetrics.sources.workspace import checkpoint_root, new_workspace
 
 JOB_NAME = "customers_cdc"
 KEY = "customer_id"
@@ -151,22 +151,6 @@ def stage_run(spark: SparkSession, target_path: str, existing: DataFrame, new_ro
                         [(p, r["rows_after"] > 0) for p, r in zip(parts, touched)])
 
 
-def publish_staged(spark: SparkSession, target_path: str, entries: list[tuple],
-                   partitions: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
-    """Publish a staged run into the snapshot; idempotent, so safe to repeat.
-
-    ``partitions`` restricts the publish to some of the run's partitions,
-    which is how a publish interrupted part-way through is modelled in tests.
-    """
-    return staged.publish(spark, target_path, SNAPSHOT_SCHEMA, PARTITION_COLUMNS, entries,
-                          only=partitions)
-
-
-def complete_pending_publishes(spark: SparkSession, target_path: str) -> int:
-    """Finish every half-published run before the snapshot is read."""
-    return staged.complete_pending(spark, target_path, SNAPSHOT_SCHEMA, PARTITION_COLUMNS)
-
-
 def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run_log_path: str,
                    run_time: dt.datetime, *, job_name: str = JOB_NAME,
                    lookback: dt.timedelta = dt.timedelta(0),
@@ -178,7 +162,7 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
     log = runlog.read_run_log(spark, run_log_path)
     watermark = runlog.last_watermark(log, job_name, before=run_time)
     try:
-        complete_pending_publishes(spark, target_path)
+        staged.complete_pending(spark, target_path, SNAPSHOT_SCHEMA, PARTITION_COLUMNS)
         delta = reduce_changes(source, watermark, run_time, lookback).checkpoint(eager=True)
         sizes = delta.agg(F.sum("_extracted").alias("n"), F.count(F.lit(1)).alias("keys"),
                           F.count_if(F.col(KEY).isNull()).alias("null_keys")).first()
@@ -204,7 +188,8 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
             emptied = []
         else:
             entries = stage_run(spark, target_path, existing, new_rows, plan_rows, keys)
-            replaced, emptied = publish_staged(spark, target_path, entries)
+            replaced, emptied = staged.publish(spark, target_path, SNAPSHOT_SCHEMA,
+                                               PARTITION_COLUMNS, entries)
             staged.release(spark, entries, SNAPSHOT_SCHEMA)
     except Exception as exc:
         runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,
@@ -220,42 +205,69 @@ def snapshot_rows(spark: SparkSession, target_path: str) -> DataFrame:
     return read_snapshot(spark, target_path).select(*SNAPSHOT_COLUMNS)
 
 
+def changes_by_run(versions: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
+    """Every version with the number (``run``, from 0) of each scheduled run that extracts it.
+
+    Run ``i`` extracts what is committed by its time and changed after the
+    time of run ``i - 1``. So the first run to extract a version is the first
+    at or after its commit, and the last is the first at or after its change;
+    versions committed too late for that fall to no run.
+    """
+    spark = versions.sparkSession
+    times = spark.createDataFrame(list(enumerate(run_times)), "number int, at timestamp")
+    seen = locate_between(versions.where(F.col("updated_at") > F.lit(runlog.EPOCH_WATERMARK))
+                          .select(*VERSION_COLUMNS, "committed_at"),
+                          "committed_at", times, "at", "_before_commit", "_seen")
+    due = locate_between(seen.where(F.col("_seen").isNotNull()), "updated_at", times, "at",
+                         "_before_change", "_due")
+    # One row per run, so both sides are as small as the schedule.
+    first = F.broadcast(times.select(F.col("number").alias("_first"), F.col("at").alias("_seen")))
+    last = F.broadcast(times.select(F.col("number").alias("_last"), F.col("at").alias("_due")))
+    runs = due.join(first, "_seen").join(last, "_due", "left").withColumn(
+        "_last", F.coalesce("_last", F.lit(len(run_times) - 1)))
+    return runs.where(F.col("_first") <= F.col("_last")).select(
+        *VERSION_COLUMNS, F.explode(F.sequence("_first", "_last")).alias("run"))
+
+
 def replay_schedule(spark: SparkSession, versions: DataFrame, run_log: DataFrame,
                     replay_log_path: str, job_name: str = JOB_NAME,
                     checkpoint_every: int = 10) -> DataFrame:
     """Re-run a job's logged ``SUCCESS`` schedule in order; return the final snapshot.
 
-    Run ``i`` extracts what is visible at ``w(i)`` and changed after the
-    previous run's watermark, reduces it per key and upserts it into the
+    One pass over the change log assigns each version to the runs that
+    extract it and stores them partitioned by run, so a run reads its own
+    changes only. Each run reduces them per key and upserts them into the
     previous run's state, exactly as :func:`sync_customers` does. The state
-    is carried as a DataFrame rather than republished as partitions, and its
-    lineage is cut with a checkpoint every ``checkpoint_every`` runs (and at
-    the end), which is what makes a long schedule cheap to replay. Each
-    run's extracted-row count is a filtered count of the source; the run
-    records are appended together once the replay is done. The schedule
-    itself is small (one entry per logged run), so it is collected to drive
-    the runs.
+    is stored every ``checkpoint_every`` runs, and the records of those runs
+    are appended right then: a replay that stops leaves a log of the runs
+    whose result it kept. The schedule itself is small (one entry per logged
+    run), so it is collected to drive the runs.
     """
     checkpoint_root(spark)
     times = [r["watermark"].astimezone(dt.timezone.utc) for r in
              runlog.successful_watermarks(run_log, job_name).orderBy("watermark").collect()]
     state = spark.createDataFrame([], T.StructType(
         [f for f in SNAPSHOT_SCHEMA.fields if f.name in VERSION_COLUMNS])).select(*VERSION_COLUMNS)
-    previous = runlog.EPOCH_WATERMARK
-    records = []
-    pending = 0
-    for run_time in times:
-        extracted = extract_changes(versions, previous, run_time).count()
-        if extracted:
-            delta = reduce_changes(versions, previous, run_time)
-            state = upsert_by_key(state, delta.select(*VERSION_COLUMNS), [KEY])
-            pending += 1
-            if pending >= checkpoint_every:
-                state, pending = state.checkpoint(eager=True), 0
-        records.append(runlog.run_record(job_name, run_time, run_time, runlog.SUCCESS, extracted))
-        previous = run_time
-    runlog.append_run_records(spark, replay_log_path, records)
-    return state.checkpoint(eager=True) if pending else state
+    if not times:
+        return state
+    assigned = changes_by_run(versions, times)
+    path = new_workspace(spark, "changes_by_run")
+    replace_partitions(assigned, path, ["run"])
+    changes = spark.read.schema(assigned.schema).parquet(path)
+    extracted = {r["run"]: r["count"] for r in changes.groupBy("run").count().collect()}
+    for start in range(0, len(times), checkpoint_every):
+        runs = range(start, min(start + checkpoint_every, len(times)))
+        for run in runs:
+            if run in extracted:
+                delta = latest_per_key(changes.where(F.col("run") == run).select(*VERSION_COLUMNS),
+                                       [KEY], VERSION_ORDER)
+                state = upsert_by_key(state, delta.select(*VERSION_COLUMNS), [KEY])
+        if any(run in extracted for run in runs):
+            state = state.checkpoint(eager=True)
+        runlog.append_run_records(spark, replay_log_path, [
+            runlog.run_record(job_name, times[run], times[run], runlog.SUCCESS, extracted.get(run, 0))
+            for run in runs])
+    return state
 
 
 # ---- audits of the control log and the change log --------------------------------------

@@ -17,6 +17,7 @@ from lakemetrics.operators.approximate import approx_cdf, approx_distinct, quant
 from lakemetrics.operators.joins import anti_join, broadcast_if_small
 from lakemetrics.plans import curate
 from lakemetrics.plans.cleanse import transform_customers
+from lakemetrics.sources.workspace import keep
 
 KEY = curate.CUSTOMER_KEY
 
@@ -37,23 +38,34 @@ def rfm_segment_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def scores_up_to(enriched: DataFrame, last_date_key: int, **options) -> DataFrame:
+def scores_up_to(enriched: DataFrame, last_date_key: int) -> DataFrame:
     """RFM scores computed only from lines sold on or before ``last_date_key``."""
     stats = curate.customer_stats(enriched.where(F.col("ss_sold_date_sk") <= F.lit(last_date_key)))
-    return curate.rfm_scores(curate.score_customers(stats, **options))
+    return curate.rfm_scores(curate.score_customers(stats))
 
 
-def rfm_segment_transitions(enriched: DataFrame, before_key: int, after_key: int,
-                            **options) -> DataFrame:
+def rfm_segment_transitions(sales: DataFrame, before_key: int, after_key: int) -> DataFrame:
     """How customer groups moved between segments from one cut-off date to a later one.
 
-    A group with no lines by the first date has a NULL ``segment_before``.
+    One aggregation of the sales gives the scored measures at both dates. A
+    group with no lines by the first date has a NULL ``segment_before``.
     """
-    before = scores_up_to(enriched, before_key, **options).select(
-        F.col(KEY).alias("_k"), F.col("rfm_segment").alias("segment_before"))
-    after = scores_up_to(enriched, after_key, **options).select(
-        KEY, F.col("rfm_segment").alias("segment_after"))
-    moved = after.join(before, after[KEY].eqNullSafe(before["_k"]), "left")
+    measures = []
+    for name, last in [("before", before_key), ("after", after_key)]:
+        by_then = F.col("ss_sold_date_sk") <= F.lit(last)
+        measures.append(F.struct(
+            F.count(F.when(by_then, F.col("ss_ticket_number"))).alias("total_orders"),
+            F.sum(F.when(by_then, F.col("ss_net_paid"))).alias("total_spend"),
+            F.max(F.when(by_then, F.col("ss_sold_date_sk"))).alias("last_purchase_date_sk")).alias(name))
+    stats = keep(sales.groupBy(KEY).agg(*measures), "stats_at_cutoffs")
+
+    def segments(name):
+        bought = stats.where(F.col(f"{name}.last_purchase_date_sk").isNotNull())
+        return curate.score_customers(bought.select(KEY, f"{name}.*")).select(
+            F.col(KEY).alias(f"{name}_key"), F.col("rfm_segment").alias(f"segment_{name}"))
+
+    before, after = segments("before"), segments("after")
+    moved = after.join(before, after["after_key"].eqNullSafe(before["before_key"]), "left")
     return moved.groupBy("segment_before", "segment_after").agg(
         F.count(F.lit(1)).alias("customers"))
 
@@ -113,13 +125,22 @@ def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def category_performance(enriched: DataFrame) -> DataFrame:
-    """Revenue, profit, margin and reach of every category over all lines."""
-    agg = enriched.groupBy("i_category").agg(
-        F.count_distinct(curate.ITEM_KEY).alias("products_sold"),
+    """Revenue, profit, margin and reach of every category over all lines.
+
+    Lines are first summed per category, item and customer, so the distinct
+    counts see each combination once instead of every line.
+    """
+    combined = enriched.groupBy("i_category", curate.ITEM_KEY, KEY).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("ss_quantity").alias("total_units_sold"),
-        F.sum("ss_net_paid").alias("total_revenue"),
-        F.sum("ss_gross_profit").alias("total_profit"),
+        F.sum("ss_quantity").alias("units"),
+        F.sum("ss_net_paid").alias("revenue"),
+        F.sum("ss_gross_profit").alias("profit"))
+    agg = combined.groupBy("i_category").agg(
+        F.count_distinct(curate.ITEM_KEY).alias("products_sold"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("total_units_sold"),
+        F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"),
+        F.sum("profit").cast("decimal(34,2)").alias("total_profit"),
         F.count_distinct(KEY).alias("unique_customers"))
     return agg.withColumn("profit_margin_pct", margin_pct("total_profit", "total_revenue"))
 

@@ -37,6 +37,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, values: dict[str, object]) -> None:
+    """Replace one named partition with ``df``, even when ``df`` holds no rows."""
+    df.write.mode("overwrite").parquet(partition_path(path, values))
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a dataset, creating it when absent."""
     writer = df.write.mode("append")

@@ -4,17 +4,18 @@ Replacing partitions in place with Spark's dynamic overwrite is not atomic:
 a job stopped in the middle of the commit can leave a partition removed but
 not yet replaced. Here the new content of every touched partition is first
 written to a staging folder inside the dataset (hidden from readers by its
-leading underscore), then recorded in an append-only journal, and only then
-published. A publish that did not finish is found in the journal and
-repeated from staging before the next change reads the dataset; publishing
-is idempotent, so repeating it is always safe.
+leading underscore), then recorded in a journal, and only then published. A
+publish that did not finish is found in the journal and repeated from
+staging before the next change reads the dataset; publishing is idempotent,
+so repeating it is always safe.
 
 :func:`merge_by_key` builds a keyed upsert on top: rows are spread over hash
 buckets of the key, and a merge rewrites only the buckets its keys fall in.
 
-The protocol assumes one writer per dataset at a time. The journal gains a
-few rows per change; the staged copy is cleared by the run that made it once
-its publish is done.
+The protocol assumes one writer per dataset at a time, so at most one change
+is pending. The journal holds that change alone and is emptied once its
+publish is done; it does not grow with the number of changes. The staged copy
+is cleared by the run that made it.
 """
 
 from __future__ import annotations
@@ -27,28 +28,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemetrics.sources.sinks import append_rows, empty_partitions, replace_partitions
+from lakemetrics.sources.sinks import empty_partitions, replace_partitions
 from lakemetrics.sources.tables import partition_filter, scan_or_empty, scan_parquet
 
 STAGING_DIR = "_staging"
-READY, DONE = "ready", "done"
 
-# One row per touched partition when a change is staged ("ready"), one row
-# when its publish has completed ("done").
+# One row per touched partition of the change being published.
 JOURNAL_SCHEMA = T.StructType([
     T.StructField("staging", T.StringType()),
-    T.StructField("event", T.StringType()),
     T.StructField("partition", T.StringType()),
     T.StructField("has_rows", T.BooleanType()),
 ])
 
 
 def _journal_path(target: str) -> str:
-    return os.path.join(target, STAGING_DIR, "journal")
+    return os.path.join(target, STAGING_DIR, "pending")
 
 
-def _append_journal(spark: SparkSession, target: str, rows: list[tuple]) -> None:
-    append_rows(spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1), _journal_path(target))
+def _write_journal(spark: SparkSession, target: str, rows: list[tuple]) -> None:
+    (spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(_journal_path(target)))
 
 
 def in_partitions(partitions: list[dict]) -> Column:
@@ -77,35 +76,29 @@ def stage(spark: SparkSession, target: str, merged: DataFrame, partition_cols: l
     staging = os.path.join(target, STAGING_DIR, uuid.uuid4().hex)
     (merged.hint("rebalance", *partition_cols).write.mode("overwrite")
      .partitionBy(*partition_cols).parquet(os.path.join(staging, "data")))
-    entries = [(staging, READY, json.dumps(values), has_rows) for values, has_rows in partitions]
+    entries = [(staging, json.dumps(values), has_rows) for values, has_rows in partitions]
     if entries:
-        _append_journal(spark, target, entries)
+        _write_journal(spark, target, entries)
     return entries
 
 
 def publish(spark: SparkSession, target: str, schema: T.StructType, partition_cols: list[str],
-            entries: list[tuple], only: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
+            entries: list[tuple]) -> tuple[list[dict], list[dict]]:
     """Publish a staged change: replace its non-empty partitions, empty the others.
 
-    ``only`` restricts the publish to some partitions, which models a publish
-    stopped part-way through; only a full publish is journaled as done.
     Returns the replaced and the emptied partitions.
     """
     if not entries:
         return [], []
     staging = entries[0][0]
-    chosen = [(json.loads(e[2]), e[3]) for e in entries]
-    if only is not None:
-        chosen = [(values, has_rows) for values, has_rows in chosen if values in only]
-    replaced = [values for values, has_rows in chosen if has_rows]
-    emptied = [values for values, has_rows in chosen if not has_rows]
+    replaced = [json.loads(values) for _, values, has_rows in entries if has_rows]
+    emptied = [json.loads(values) for _, values, has_rows in entries if not has_rows]
     if replaced:
         staged = scan_parquet(spark, os.path.join(staging, "data"), schema)
         replace_partitions(staged.where(in_partitions(replaced)), target, partition_cols)
     data_schema = T.StructType([f for f in schema.fields if f.name not in partition_cols])
     empty_partitions(spark, target, data_schema, emptied)
-    if only is None:
-        _append_journal(spark, target, [(staging, DONE, None, None)])
+    _write_journal(spark, target, [])
     return replaced, emptied
 
 
@@ -120,24 +113,15 @@ def release(spark: SparkSession, entries: list[tuple], schema: T.StructType) ->
          .parquet(os.path.join(entries[0][0], "data")))
 
 
-def pending(spark: SparkSession, target: str) -> list[list[tuple]]:
-    """Journal entries of staged changes whose publish never completed, oldest first."""
-    journal = scan_or_empty(spark, _journal_path(target), JOURNAL_SCHEMA).collect()
-    done = {r["staging"] for r in journal if r["event"] == DONE}
-    waiting: dict[str, list[tuple]] = {}
-    for r in journal:
-        if r["event"] == READY and r["staging"] not in done:
-            waiting.setdefault(r["staging"], []).append(tuple(r))
-    return list(waiting.values())
+def pending(spark: SparkSession, target: str) -> list[tuple]:
+    """Journal entries of the staged change whose publish never completed, if there is one."""
+    return [tuple(r) for r in scan_or_empty(spark, _journal_path(target), JOURNAL_SCHEMA).collect()]
 
 
 def complete_pending(spark: SparkSession, target: str, schema: T.StructType,
-                     partition_cols: list[str]) -> int:
-    """Finish every half-published change; call before reading the dataset to change it."""
-    waiting = pending(spark, target)
-    for entries in waiting:
-        publish(spark, target, schema, partition_cols, entries)
-    return len(waiting)
+                     partition_cols: list[str]) -> None:
+    """Finish a half-published change; call before reading the dataset to change it."""
+    publish(spark, target, schema, partition_cols, pending(spark, target))
 
 
 # ---- keyed merge into hash buckets ----------------------------------------------------

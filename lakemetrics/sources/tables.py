@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(data_dir, name), TABLES.get(name))
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a Parquet dataset; ``schema`` keeps partition values typed as declared."""
     reader = spark.read
     if schema is not None:

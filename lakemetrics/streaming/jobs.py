@@ -35,14 +35,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemetrics.functions.columns import audit_timestamp, margin_pct
-from lakemetrics.operators.joins import broadcast_if_small
-from lakemetrics.operators.ranking import rank_in_group
 from lakemetrics.plans import curate
 from lakemetrics.plans.ingest import KEY, VERSION_COLUMNS, VERSION_ORDER
 from lakemetrics.schemas import CUSTOMER_VERSIONS, STORE_SALES
 from lakemetrics.sources import staged
-from lakemetrics.sources.sinks import replace_partitions, replace_table
+from lakemetrics.sources.sinks import replace_partitions
 from lakemetrics.sources.tables import scan_or_empty, scan_parquet
 
 # Hash buckets of the published tables; a batch rewrites the buckets it touches.
@@ -60,6 +57,10 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+# Keeps the state on executors' disks instead of in their memory, since the
+# state of lifetime measures grows with the number of keys and never closes.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Trigger interval of a stream left running (``available_now=False``).
 DEFAULT_TRIGGER = "1 minute"
 
@@ -70,22 +71,25 @@ def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
 
     A stateful query fixes its number of state partitions when it first
     starts (from ``spark.sql.shuffle.partitions``; restarts keep the value in
-    the checkpoint). ``state_partitions`` sets it for this query only: the
-    query copies the session's settings when it starts, and the session's
-    own value is restored right after.
+    the checkpoint). ``state_partitions`` and the state store are set for this
+    query only: the query copies the session's settings when it starts, and
+    the session's own values are restored right after.
     """
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    if state_partitions is None:
-        return writer.start()
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     conf = aggregated.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous = {key: conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            conf.set(key, value)
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            conf.set(key, value)
 
 
 # ---- customer snapshot from the change log ---------------------------------------------
@@ -195,57 +199,6 @@ def stream_customer_stats(spark: SparkSession, source_folder: str, products: Dat
 
 # ---- product metrics from the sales fact -----------------------------------------------
 
-def item_customer_partials(sales: DataFrame) -> DataFrame:
-    """Mergeable partial measures per (item, customer)."""
-    both = F.col("ss_net_paid").isNotNull() & F.col("ss_quantity").isNotNull()
-    return sales.groupBy(curate.ITEM_KEY, curate.CUSTOMER_KEY).agg(
-        F.count("ss_ticket_number").alias("n_tickets"),
-        F.sum("ss_quantity").alias("sum_quantity"),
-        F.sum("ss_net_paid").alias("sum_paid"),
-        F.sum(F.when(both, F.col("ss_net_paid"))).alias("sum_paid_priced"),
-        F.sum(F.when(both, F.col("ss_quantity"))).alias("sum_units_priced"),
-        F.sum("ss_sales_price").alias("sum_price"),
-        F.count("ss_sales_price").alias("n_price"),
-        F.sum("ss_discount_pct").alias("sum_discount"),
-        F.count("ss_discount_pct").alias("n_discount"),
-    )
-
-
-def item_measures(partials: DataFrame) -> DataFrame:
-    """Per-item sums and counts from (item, customer) partials."""
-    return partials.groupBy(curate.ITEM_KEY).agg(
-        F.sum("n_tickets").alias("total_sales"),
-        F.sum("sum_quantity").alias("total_units_sold"),
-        F.sum("sum_paid").cast("decimal(22,2)").alias("total_revenue"),
-        F.sum("sum_paid_priced").cast("decimal(22,2)").alias("_paid_priced"),
-        F.sum("sum_units_priced").alias("_units_priced"),
-        F.sum("sum_price").cast("decimal(22,2)").alias("_sum_price"),
-        F.sum("n_price").alias("_n_price"),
-        F.sum("sum_discount").cast("decimal(15,2)").alias("_sum_discount"),
-        F.sum("n_discount").alias("_n_discount"),
-        F.count(curate.CUSTOMER_KEY).alias("unique_customers"),
-    )
-
-
-def product_mart(items: DataFrame, products: DataFrame, now: dt.datetime | None = None,
-                 top_n: int = 10) -> DataFrame:
-    """The product mart from per-item measures, as the batch job builds it."""
-    dim = broadcast_if_small(curate.product_dimension(products))
-    joined = items.join(dim, F.col(curate.ITEM_KEY) == dim["i_item_sk"], "left")
-    profit = F.col("_paid_priced") - F.col("i_wholesale_cost") * F.col("_units_priced")
-    metrics = (joined
-               .withColumn("total_profit", profit.cast("decimal(34,2)"))
-               .withColumn("avg_selling_price", F.try_divide(
-                   F.col("_sum_price"), F.col("_n_price").cast("decimal(20,0)")).cast("decimal(16,6)"))
-               .withColumn("avg_discount_pct", F.try_divide(
-                   F.col("_sum_discount"), F.col("_n_discount").cast("decimal(20,0)")).cast("decimal(9,6)"))
-               .withColumn("profit_margin_pct", margin_pct("total_profit", "total_revenue"))
-               .withColumn("curated_at", audit_timestamp(now)))
-    ranked = rank_in_group(metrics, ["i_category"], "total_revenue", "category_rank")
-    ranked = ranked.withColumn("is_top_10_in_category", F.col("category_rank") <= F.lit(top_n))
-    return ranked.select(*curate.PRODUCT_METRICS_COLUMNS)
-
-
 def stream_product_metrics(spark: SparkSession, source_folder: str, products: DataFrame,
                            output_path: str, checkpoint: str, *, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None,
@@ -257,17 +210,18 @@ def stream_product_metrics(spark: SparkSession, source_folder: str, products: Da
     Changed (item, customer) partials are merged into bucketed storage under
     ``output_path``, and the per-item measures of the touched buckets are
     rebuilt. After every batch the mart is republished whole under ``mart``,
-    partitioned by ``i_category``, from the per-item table (one row per item,
+    one folder per category, from the per-item table (one row per item,
     bounded by the product dimension), with ranks and flags reflecting every
     line seen so far and ``curated_at`` set to the publish time.
     """
     stream = read_stream(spark, source_folder, STORE_SALES, file_glob, max_files_per_trigger)
-    partials = item_customer_partials(stream)
+    partials = curate.item_customer_partials(stream)
     partials_schema = _schema_of(partials)
     keys = [curate.ITEM_KEY, curate.CUSTOMER_KEY]
     partials_path = os.path.join(output_path, "_partials")
 
     items_path = os.path.join(output_path, "_items")
+    items_schema = _schema_of(curate.item_measures(partials))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         touched = staged.merge_by_key(spark, partials_path, batch, keys, partials_schema,
@@ -276,11 +230,11 @@ def stream_product_metrics(spark: SparkSession, source_folder: str, products: Da
             # Rebuild the per-item measures of the touched buckets only.
             parts = [{staged.BUCKET: b} for b in touched]
             stored = scan_or_empty(spark, partials_path, staged.bucketed_schema(partials_schema))
-            items = item_measures(stored.where(staged.in_partitions(parts))).withColumn(
+            items = curate.item_measures(stored.where(staged.in_partitions(parts))).withColumn(
                 staged.BUCKET, staged.bucket_of([curate.ITEM_KEY], num_buckets))
             replace_partitions(items, items_path, [staged.BUCKET])
-        all_items = scan_parquet(spark, items_path).drop(staged.BUCKET)
-        metrics = product_mart(all_items, products, dt.datetime.now(dt.timezone.utc))
-        replace_table(metrics, os.path.join(output_path, "mart"), ["i_category"])
+        all_items = scan_parquet(spark, items_path, items_schema)
+        metrics = curate.product_mart(all_items, products, dt.datetime.now(dt.timezone.utc))
+        curate.write_product_mart(metrics, os.path.join(output_path, "mart"))
 
     return _start(partials, publish, checkpoint, available_now, trigger, state_partitions)

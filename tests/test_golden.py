@@ -108,12 +108,12 @@ def mart_inputs(spark):
     return sales, products
 
 
-@pytest.mark.parametrize("single_task_limit", [10**6, 0])
-def test_customer_scores(spark, mart_inputs, single_task_limit):
+@pytest.mark.parametrize("num_partitions", [None, 3])
+def test_customer_scores(spark, mart_inputs, num_partitions):
     sales, products = mart_inputs
     stats = curate.customer_stats(curate.enrich_sales(sales, products))
     scored = {r["ss_customer_sk"]: r for r in curate.score_customers(
-        stats, single_task_limit=single_task_limit, num_partitions=3).collect()}
+        stats, num_partitions=num_partitions).collect()}
     expected = {
         1: (2, D("40.00"), D("13.00"), 2, 5, 5, 4, "champions", 1, 0.0),
         2: (1, D("40.00"), D("24.00"), 1, 4, 2, 5, "loyal_customers", 1, 0.0),
@@ -169,26 +169,33 @@ def test_product_metrics(spark, mart_inputs):
     assert all(r["is_top_10_in_category"] for r in rows.values())
 
 
-def test_product_rank_distributed_equals_window(spark, small_dir):
+def test_item_partials_give_the_same_stats(spark, small_dir):
     from lakemetrics.sources.tables import read_table
 
-    sales = read_table(spark, small_dir, "store_sales")
-    products = read_table(spark, small_dir, "products")
-    cols = [c for c in curate.PRODUCT_METRICS_COLUMNS if c != "curated_at"]
-    window = curate.product_metrics(sales, products, NOW).select(*cols).collect()
-    spread = curate.product_metrics(sales, products, NOW, row_bound=10**9,
-                                    single_task_limit=0).select(*cols).collect()
-    assert sorted(map(tuple, window), key=repr) == sorted(map(tuple, spread), key=repr)
+    sales, products = read_table(spark, small_dir, "store_sales"), read_table(spark, small_dir, "products")
+    direct = curate.customer_stats(curate.enrich_sales(sales, products))
+    pairs = curate.item_customer_partials(sales, for_customers=True)
+    rolled = curate.stats_from_partials(curate.category_partials_from_items(pairs, products))
+    assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, rolled.collect()), key=repr)
 
 
-def test_materialised_partials_give_the_same_stats(spark, small_dir):
-    from lakemetrics.sources.tables import read_table
+def test_written_mart_keeps_category_texts(spark, tmp_dir):
+    import os
 
-    enriched = curate.enrich_sales(read_table(spark, small_dir, "store_sales"),
-                                   read_table(spark, small_dir, "products"))
-    lazy = curate.stats_from_partials(curate.customer_category_partials(enriched)).collect()
-    kept = curate.stats_from_partials(curate.customer_category_partials(enriched, materialize=True)).collect()
-    assert sorted(map(tuple, lazy), key=repr) == sorted(map(tuple, kept), key=repr)
+    texts = ["", None, "Home ", "2024"]
+    products = spark.createDataFrame(
+        [(i, text, f"P{i}", D("5.00"), D("2.00")) for i, text in enumerate(texts)],
+        "i_item_sk bigint, i_category string, i_product_name string, i_current_price decimal(12,2), "
+        "i_wholesale_cost decimal(12,2)")
+    sales = spark.createDataFrame(
+        [(1, i, 7, 1, D("5.00"), D("0.00"), D("5.00")) for i in range(len(texts))],
+        "ss_ticket_number bigint, ss_item_sk bigint, ss_customer_sk bigint, ss_quantity int, "
+        "ss_sales_price decimal(12,2), ss_discount_pct decimal(5,2), ss_net_paid decimal(12,2)")
+    path = os.path.join(tmp_dir, "mart")
+    curate.write_product_mart(curate.product_metrics(sales, products, NOW), path)
+    rows = curate.read_product_mart(spark, path).collect()
+    assert {r["ss_item_sk"]: r["i_category"] for r in rows} == dict(enumerate(texts))
+    assert all(r["category_rank"] == 1 for r in rows)
 
 
 def test_catalog_month_cleanse(spark, tmp_dir):

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lakemetrics.operators import incremental
 from lakemetrics.plans import ingest
 from lakemetrics.schemas import CUSTOMER_VERSIONS, RUN_LOG
-from lakemetrics.sources import runlog
+from lakemetrics.sources import runlog, staged
+
+from .stopping import stop_after
 
 UTC = dt.timezone.utc
 
@@ -94,31 +96,22 @@ def test_run_sequence(spark, tmp_dir):
     assert records(spark, log)[-1]["status"] == runlog.FAILED
 
 
-def _staged_then_stopped(spark, versions, target, log, run_time, publish_count):
-    watermark = runlog.last_watermark(runlog.read_run_log(spark, log), ingest.JOB_NAME,
-                                      before=run_time)
-    delta = ingest.reduce_changes(versions, watermark, run_time)
-    new_rows = ingest.derive_snapshot_columns(delta, run_time)
-    existing = ingest.read_snapshot(spark, target)
-    plan = ingest.partition_plan(existing, new_rows).where(F.col("touched")).orderBy(
-        "year", "month").collect()
-    entries = ingest.stage_run(spark, target, existing, new_rows, plan)
-    parts = [{"year": r["year"], "month": r["month"]} for r in plan]
-    ingest.publish_staged(spark, target, entries, parts[:publish_count])
-    runlog.append_run_record(spark, log, ingest.JOB_NAME, run_time, run_time, runlog.FAILED, 0,
-                             error="stopped")
-
-
-@pytest.mark.parametrize("stops", [1, 2])
-def test_restart_after_stop_equals_clean_run(spark, tmp_dir, stops):
+@pytest.mark.parametrize("stops", [[0], [1, 2]])
+def test_restart_after_stop_equals_clean_run(spark, tmp_dir, monkeypatch, stops):
     rows = [version(i, i % 7, t(1 + i % 4, 1 + i % 20)) for i in range(1, 40)]
     versions = spark.createDataFrame(rows, CUSTOMER_VERSIONS)
     clean_t, clean_l = os.path.join(tmp_dir, "a"), os.path.join(tmp_dir, "al")
     stop_t, stop_l = os.path.join(tmp_dir, "b"), os.path.join(tmp_dir, "bl")
     for target, log in [(clean_t, clean_l), (stop_t, stop_l)]:
         ingest.sync_customers(spark, versions.where(F.col("updated_at") < t(2, 1)), target, log, t(2, 1))
-    for i in range(stops):
-        _staged_then_stopped(spark, versions, stop_t, stop_l, t(6, 1), publish_count=i + 1)
+    for count in stops:
+        with monkeypatch.context() as patch:
+            patch.setattr(staged, "replace_partitions", stop_after(count, ingest.SNAPSHOT_DATA_SCHEMA))
+            with pytest.raises(OSError):
+                ingest.sync_customers(spark, versions, stop_t, stop_l, t(6, 1, count), processed_at=t(6, 1))
+    failed = runlog.read_run_log(spark, stop_l).where(F.col("status") == runlog.FAILED).collect()
+    assert sorted(r["error_message"] for r in failed) == [
+        f"OSError: storage lost after {count} partitions" for count in stops]
     ingest.sync_customers(spark, versions, clean_t, clean_l, t(6, 2), processed_at=t(6, 2))
     ingest.sync_customers(spark, versions, stop_t, stop_l, t(6, 2), processed_at=t(6, 2))
     a = ingest.snapshot_rows(spark, clean_t).collect()

@@ -28,10 +28,9 @@ def test_month_read_pushes_partition_filter(spark, small_dir):
 
 def test_product_metrics_reads_only_needed_columns(spark, small_dir):
     sales = read_table(spark, small_dir, "store_sales")
-    products = read_table(spark, small_dir, "products")
-    plan = plan_text(curate.product_metrics(sales, products, dt.datetime(2024, 1, 1)))
-    assert "ss_loaded_at" not in plan
-    assert "i_margin" not in plan
+    plan = plan_text(curate.item_measures(curate.item_customer_partials(sales)))
+    assert "ss_sales_price" in plan
+    assert "ss_loaded_at" not in plan and "is_profitable" not in plan
 
 
 def test_watermark_lookup_joins_by_broadcast(spark, small_dir):
@@ -73,13 +72,12 @@ def test_broadcast_is_size_checked(spark):
     assert not hinted(broadcast_if_small(dim, max_rows=999))
 
 
-def test_distributed_scores_and_product_ranks_avoid_single_task_windows(spark, small_dir):
+def test_scores_and_product_ranks_avoid_single_task_windows(spark, small_dir):
     sales = read_table(spark, small_dir, "store_sales")
     products = read_table(spark, small_dir, "products")
     stats = curate.customer_stats(curate.enrich_sales(sales, products))
-    scored = curate.score_customers(stats, single_task_limit=0, num_partitions=4)
-    metrics = curate.product_metrics(sales, products, dt.datetime(2024, 1, 1), row_bound=10**9,
-                                     single_task_limit=0)
+    scored = curate.score_customers(stats, num_partitions=4)
+    metrics = curate.product_metrics(sales, products, dt.datetime(2024, 1, 1))
     for df in (scored, metrics):
         plan = plan_text(df)
         assert "SinglePartition" not in plan

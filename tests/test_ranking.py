@@ -9,10 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakemetrics.operators.ranking import (
-    POS, TIE_START, asc, desc, ntile_of_position, ordered_positions, window_positions,
+    POS, TIE_START, asc, desc, ntile_of_position, ordered_positions, rank_in_group,
 )
 
 
+def window_positions(df, order, tie_prefix):
+    """The expected columns, from Spark's own windows."""
+    return (df.withColumn(POS, F.row_number().over(Window.orderBy(*[k.expr() for k in order])))
+            .withColumn(TIE_START, F.rank().over(Window.orderBy(*[k.expr() for k in order[:tie_prefix]]))))
+
+
 @pytest.mark.parametrize("n_rows", range(1, 61))
 def test_ntile_formula(spark, n_rows):
     df = spark.range(1, n_rows + 1).withColumnRenamed("id", "pos")
@@ -69,12 +75,9 @@ def test_distributed_plan_has_no_single_partition_window(spark):
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), values), min_size=1, max_size=50),
        parts=st.integers(1, 5))
 def test_rank_in_group_distributed_equals_window(spark, rows, parts):
-    from lakemetrics.operators.ranking import rank_in_group
-
     data = [(i if i else None, g, m) for i, (g, m) in enumerate(rows)]
     df = spark.createDataFrame(data, "k bigint, g string, m int")
-    a = rank_in_group(df, ["g"], "m", "r").collect()
-    b = rank_in_group(df, ["g"], "m", "r", key="k", row_bound=10**9, single_task_limit=0,
-                      num_partitions=parts).collect()
+    a = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("m")))).collect()
+    b = rank_in_group(df, ["g"], "m", "r", key="k", num_partitions=parts).collect()
     norm = lambda rs: sorted(((r["k"] if r["k"] is not None else -1), r["r"]) for r in rs)
     assert norm(a) == norm(b)

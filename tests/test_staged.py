@@ -1,9 +1,13 @@
 """Keyed bucket merges, with and without a publish stopped part-way."""
 
+import glob
 import os
 
+import pytest
+
 from lakemetrics.sources import staged
-from lakemetrics.sources.sinks import empty_partitions
+
+from .stopping import stop_after
 
 SCHEMA = "k bigint, v string"
 
@@ -27,7 +31,7 @@ def test_merges_replace_keys_and_keep_the_rest(spark, tmp_dir):
     assert table(spark, path) == want
 
 
-def test_stopped_publish_is_finished_by_the_next_merge(spark, tmp_dir):
+def test_stopped_publish_is_finished_by_the_next_merge(spark, tmp_dir, monkeypatch):
     clean, stopped = os.path.join(tmp_dir, "clean"), os.path.join(tmp_dir, "stopped")
     schema = frame(spark, []).schema
     first = frame(spark, [(k, "a") for k in range(40)])
@@ -36,24 +40,27 @@ def test_stopped_publish_is_finished_by_the_next_merge(spark, tmp_dir):
     for path in (clean, stopped):
         staged.merge_by_key(spark, path, first, ["k"], schema, 8)
     staged.merge_by_key(spark, clean, second, ["k"], schema, 8)
-    # Stage the second merge on the other table and publish only one bucket,
-    # then lose another bucket, as a commit cut short can.
-    incoming = second.withColumn(staged.BUCKET, staged.bucket_of(["k"], 8))
-    buckets = sorted(r[0] for r in incoming.select(staged.BUCKET).distinct().collect())
-    stored = spark.read.schema(staged.bucketed_schema(schema)).parquet(stopped)
-    parts = [{staged.BUCKET: b} for b in buckets]
-    kept = stored.where(staged.in_partitions(parts)).join(incoming.select("k"), "k", "left_anti")
-    entries = staged.stage(spark, stopped, kept.unionByName(incoming), [staged.BUCKET],
-                           [(p, True) for p in parts])
-    staged.publish(spark, stopped, staged.bucketed_schema(schema), [staged.BUCKET], entries,
-                   only=parts[:1])
-    empty_partitions(spark, stopped, schema, parts[1:2])
+    with monkeypatch.context() as patch:
+        patch.setattr(staged, "replace_partitions", stop_after(1, schema))
+        with pytest.raises(OSError):
+            staged.merge_by_key(spark, stopped, second, ["k"], schema, 8)
+    assert len(table(spark, stopped)) < 40
     for path in (clean, stopped):
         staged.merge_by_key(spark, path, third, ["k"], schema, 8)
     assert table(spark, stopped) == table(spark, clean)
     assert len(table(spark, clean)) == 40
 
 
+def test_journal_does_not_grow(spark, tmp_dir):
+    path, schema = os.path.join(tmp_dir, "t"), frame(spark, []).schema
+    sizes = []
+    for value in "abcdef":
+        staged.merge_by_key(spark, path, frame(spark, [(k, value) for k in range(9)]), ["k"], schema, 4)
+        sizes.append(len(glob.glob(os.path.join(path, staged.STAGING_DIR, "pending", "*.parquet"))))
+    assert max(sizes) <= 1
+    assert staged.pending(spark, path) == []
+
+
 def test_merge_touches_a_thousand_buckets(spark, tmp_dir):
     path, schema = os.path.join(tmp_dir, "t"), frame(spark, []).schema
     keys = spark.range(6000).selectExpr("id as k")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.operators import incremental
 from lakemetrics.plans import curate, ingest
-from lakemetrics.sources.tables import read_table, scan_parquet
+from lakemetrics.sources.tables import read_table
 from lakemetrics.streaming import jobs
 
 
@@ -59,7 +59,7 @@ def test_product_metrics_stream(spark, tables, tmp_dir):
     jobs.stream_product_metrics(spark, landed(src), products, out, ck,
                                 max_files_per_trigger=1).awaitTermination()
     cols = [c for c in curate.PRODUCT_METRICS_COLUMNS if c != "curated_at"]
-    got = scan_parquet(spark, os.path.join(out, "mart")).select(*cols)
+    got = curate.read_product_mart(spark, os.path.join(out, "mart")).select(*cols)
     assert rows(got, cols) == rows(curate.product_metrics(sales, products).select(*cols), cols)
 
 

@@ -391,4 +391,4 @@ def write_product_mart(metrics: DataFrame, path: str) -> None:
 
 def read_product_mart(spark: SparkSession, path: str) -> DataFrame:
     """The written product mart, its category texts exactly as they were."""
-    return scan_parquet(spark, path, PRODUCT_METRICS_SCHEMA)
+    return scan_parquet(spark, path, PRODUCT_METRICS_SCHEMA).select(*PRODUCT_METRICS_COLUMNS)

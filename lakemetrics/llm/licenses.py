@@ -1,18 +1,20 @@
 """Find licence texts by canonical digests.
 
 A text and every line of it are put into a canonical form: lower case,
-copyright lines and punctuation gone, equivalent spellings made one. The
-digest of that whole form is looked up among those of known licences.
+copyright lines, titles and punctuation gone, equivalent spellings made one.
+The digest of that whole form is looked up among those of known licences.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemetrics.llm.storage import store
 
-# Licences and the standard sentences that grant them, by SPDX name.
+# Short licences and the standard sentences that grant longer ones, by SPDX name. Files in license_texts hold the longer ones.
 KNOWN = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -48,8 +50,23 @@ EQUIVALENT = (
     ("copyright owners?", "copyright holder"), ("copyright holders", "copyright holder"),
     ("non infringement", "noninfringement"), ("https", "http"), ("released under", "licensed under"),
     ("this (?:work|software|project) is licensed", "licensed"),
+    # Numbers of list items, names of holders and addresses differ between copies.
+    ("[1-3a-c] (?=redistributions |neither the name )", ""), ("neither the names? of .{1,150}? nor", "neither the name of holder nor"),
+    ("provided by .{1,150}? as is", "provided by holder as is"), ("in no event shall .{1,150}? be liable", "in no event shall holder be liable"),
+    ("as is and .{1,150}? disclaims? ", "as is and holder disclaims "), ("the names of (?:any other|any|other|project) contributors", "the names of its contributors"),
+    ("(?:51 franklin|59 temple|675 mass) .{1,60}? usa", ""), ("http fsf org", ""), ("library general public", "lesser general public"),
+    # Advice on how to apply a licence is not part of its terms, and many copies leave it out.
+    ("end of terms and conditions(?: (?:appendix )?how to apply (?:the apache license to your work|these terms to your new) .{0,2600})?$", ""),
 )
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+# A line that only states a copyright, not one of running text that begins with this word.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:(?i:copyright[ :,]*+(?:\(c\)|[0-9©<\[{]|by |$)|all rights reserved|©)|Copyright:? (?!and |or |notice|licen|law)\p{L}"
+                  r"|\([cC]\) *(?!You )[\p{Lu}0-9<\[])[^\n]*$")
+# What may stand before the terms of a licence, in canonical form.
+TITLE = (r"^ *(?:(?:(?:the )?(?:mit|isc|expat|(?:new |modified |revised |simplified )?(?:[23] clause )?bsd(?: [23] clause)?)"
+         r"(?: new or revised| simplified| new| revised)? license(?: mit| isc| expat| bsd)?"
+         r"|license(?: mit)?|apache license version 2 0 january 2004(?: http www apache org licenses)?"
+         r"|gnu (?:lesser |library )?general public license version [0-9 ]+ [a-z]+ [0-9]{4}|mozilla public license version 2 0"
+         r"|(?:creative commons )?(?:legal code )?(?:cc0 1 0 universal|attribution(?: sharealike)? 4 0 international)) )+(?=[^ ])")
 # Only lines with such a word are looked up; every known line-long grant has one.
 GRANT = r"(?i)licen[cs]e|released under|terms of|permission"
 
@@ -60,7 +77,13 @@ def canonical(text: Column) -> Column:
     out = F.trim(F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " "))
     for spelling, one in EQUIVALENT:
         out = F.regexp_replace(out, rf"\b{spelling}" + ("" if spelling.endswith(")") else r"\b"), one)
-    return out
+    return F.regexp_replace(F.trim(F.regexp_replace(out, " {2,}", " ")), TITLE, "")
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """Names and texts: :data:`KNOWN` and the files of license_texts."""
+    files = resources.files("lakemetrics.llm").joinpath("license_texts").iterdir()
+    return [*KNOWN, *((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files)]
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id",
@@ -70,12 +93,12 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_column: st
     ``text_license`` names the licence that the whole text is, or is null;
     ``line_licenses`` lists, sorted, those that a line of it is. ``known`` has
     columns ``license`` and ``text`` and must be small enough to broadcast;
-    the built-in list is :data:`KNOWN`. Null and empty texts have no licence.
+    the built-in list is :func:`known_licenses`. Null and empty texts have no licence.
     Null and repeated ids are ordinary rows. Other columns are not read. An
     empty table gives no rows.
     """
     if known is None:
-        known = docs.sparkSession.createDataFrame(KNOWN, "license string, text string")
+        known = docs.sparkSession.createDataFrame(known_licenses(), "license string, text string")
     known = (known.select("license", canonical(F.col("text")).alias("form")).where("form != ''")
              .groupBy(F.sha2("form", 256).alias("known_digest")).agg(F.min("license").alias("license")))
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_column).alias("id"),

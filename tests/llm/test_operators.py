@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from lakemetrics.llm import bpe, chat, private_data, queries, quality, toxicity
 from lakemetrics.llm.components import components
 from lakemetrics.llm.exact_dedup import exact_duplicates
-from lakemetrics.llm.licenses import KNOWN, find_licenses
+from lakemetrics.llm.licenses import KNOWN, find_licenses, known_licenses
 from lakemetrics.llm.packing import best_fit_decreasing, pack
 from lakemetrics.llm.sharding import balance_shards
 from lakemetrics.llm.simhash import covering_masks, near_duplicates
@@ -226,6 +227,22 @@ def test_licences_are_found_in_other_spellings(spark):
     assert rows[0].text_license == "MIT"
 
 
+def test_whole_licence_files_are_found(spark):
+    """With titles, copyright lines and holders of their own, wrapped anew, and without the advice at their end."""
+    texts = dict(known_licenses())
+    mit, bsd, apache = KNOWN[2][1], texts["BSD-3-Clause"], texts["Apache-2.0"]
+    body = bsd[bsd.index("Redistribution"):].replace("the University", "Example Inc.").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+    whole = [(name, text) for name, text in known_licenses() if len(text) > 500]
+    whole += [("MIT", f"{title}\n\nCopyright (c) 2020 Someone\n\n{mit}\n") for title in ("MIT License", "The MIT License (MIT)", "# MIT License")]
+    whole += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright 2021, Example Inc.\nAll rights reserved.\n\n" + textwrap.fill(body, 60)),
+              ("BSD-3-Clause", "Copyright 2021 Example Inc.\n" + body.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+              ("Apache-2.0", apache[:apache.index("END OF TERMS")]), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+              (None, mit + "\nNot for use on Mondays."), (None, "MIT License")]
+    rows = find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(whole)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text_license for r in rows} == {i: name for i, (name, _) in enumerate(whole)}
+    assert {"Apache-2.0", "BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC-BY-4.0", "CC0-1.0"} <= {n for n, _ in whole}
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     rows = queries.toxicity_scores(spark, os.path.join(data_root, "sf0.1")).where("held_out").collect()
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).collect()}

@@ -23,21 +23,25 @@ KINDS = ("email", "ip", "card", "phone")
 # Private-use characters stand in for a dot inside a name and for a gap inside a number.
 _DOT, _GAP = "\ue000", "\ue001"
 _LOCAL = rf"A-Za-z0-9._%+{_DOT}-"
+_HEX, _GAPS = "[0-9a-f]{1,4}", "[ ./-]{1,2}"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # Proposals by kind, and what a text must match to be searched at all.
 PROPOSALS = (
     ("email", r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64} ?[(\[{]at[)\]}] ?[a-z0-9-]{1,63}(?: ?(?:\.|[(\[{]dot[)\]}]) ?[a-z0-9-]{2,63}){1,3}",
      r"(?i)[(\[{]at[)\]}]"),
-    ("ip", r"(?i)(?<![0-9a-f:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9a-f:])", r"(?i)[0-9a-f]:[0-9a-f]{1,4}:"),
+    ("ip", rf"(?i)(?<![0-9a-f:])(?:{_HEX}:){{7}}{_HEX}(?![0-9a-f:])|(?<![0-9a-z:])(?:{_HEX}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?|::{_HEX}(?::{_HEX}){{0,6}})(?![0-9a-z:])",
+     r"(?i)[0-9a-f]:[0-9a-f]{0,4}:|::[0-9a-f]"),
     ("card", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])", r"[0-9][ .-]?[0-9]{3}"),
-    ("phone", r"(?<![0-9+(.-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,3}[ ./-][0-9]{2,5}(?![0-9])", r"[0-9][) ./-]{1,2}[0-9]{2}"),
+    # Six digits or more, in one group or several.
+    ("phone", rf"(?<![0-9+(.-])\(?(?:[0-9]{{6,15}}\)?|[0-9]{{2,5}}\)?{_GAPS}(?:[0-9]{{4,10}}|[0-9]{{2,3}}{_GAPS}[0-9]{{2,10}})|[0-9]{{3,5}}\)?{_GAPS}[0-9]{{3}})"
+              rf"(?:{_GAPS}[0-9]{{2,10}}){{0,3}}(?![0-9])", r"[0-9][) ./-]{1,3}[0-9]{2}|[0-9]{6}"),
 )
 CUES = r"(?i)(?:phone|tel|call|mobile|cell|fax|card|visa|master|amex|paid|mail|contact|write|host|address|server)\P{L}*(?:\p{L}{1,6}\P{L}+)?$"
 OTHER_CUES = r"(?i)(?:order|isbn|serial|version|page|token|ticket|invoice|item|score|year|total|no|id|ref)\P{L}*$"
 CONTEXT_CHARS = 24
 
-TRAINING_TEXTS = 4_000
+TRAINING_TEXTS = 8_000
 LEAST_PRECISION = 0.98
 
 
@@ -139,10 +143,13 @@ def _made_up_texts(count: int) -> list[tuple[str, int, int]]:
     rng = random.Random(11)
     private = ["call me on 0## #### ####", "tel: (0##) ### ####", "phone ###-###-####", "fax 0###/######", "mobile 00## ### ### ####",
                "card #### #### #### ###*", "visa ####.####.####.###*", "paid with ###############*", "###############* ", "####-####-####-###*",
-               "write to ann.lee (at) mail (dot) org", "contact sales [at] shop.example", "host 20##:0db8:0:0:0:0:ff##:##"]
+               "write to ann.lee (at) mail (dot) org", "contact sales [at] shop.example", "host 20##:0db8:0:0:0:0:ff##:##",
+               "call 0## #######", "phone ###-####", "mobile 0#########", "tel. 0####/#####", "call me on 0##########", "server 20##:db8::ff##:##", "address fe80::#:##"]
     other = ["order ####-####-####", "isbn 978-#-###-#####-#", "serial ####-####-####-####", "token ################", "################",
              "from 2019-0#-1# to 2020-0#-1#", "pages ##-## and ###-###", "score ##-## ##-## ##-##", "total # ### ### ###", "rows ## ## ## ##",
-             "1990-1995 2001-2005", "ticket ### ### ###", "#### #### ####"]
+             "1990-1995 2001-2005", "ticket ### ### ###", "#### #### ####",
+             "order #######", "id ########", "item ###-####", "invoice ####-####", "total ######", "########", "in 19##-20##", "on 20##-0#-1#", "#### #### rows",
+             "version ##.####", "type add::feed", "at #::##", "bad::#", "ed#f#c########", "key b#e0#########"]
     words = "the report was read by our team on monday and all of them said that it went well so far".split()
     texts = []
     for i in range(count):
@@ -183,7 +190,7 @@ def train(spark: SparkSession, texts: int = TRAINING_TEXTS) -> SpanModel:
         right, threshold = 0, 1.0
         for n, (score, label) in enumerate(scores, 1):
             right += label
-            if right >= LEAST_PRECISION * n and (n == len(scores) or scores[n][0] < score):
+            if score >= 0.5 and right >= LEAST_PRECISION * n and (n == len(scores) or scores[n][0] < score):
                 threshold = score
         model.thresholds[kind] = threshold
     return model

@@ -219,6 +219,22 @@ def test_private_data_strict_and_added_spans(spark):
     assert clean[0] == "mail [EMAIL][EMAIL]" and clean[4] == "[CARD] [CARD]" and clean[5] == texts[5] and clean[6] is None
 
 
+def test_common_forms_of_private_data_are_proposed_and_added(spark):
+    texts = [t for t in private_data._made_up_texts(1500) if t[1] >= 0]
+    rows = spark.createDataFrame(texts, "text string, first int, last int")
+    spans = F.flatten(F.array(*[private_data.proposed_spans(F.col("text"), *p) for p in private_data.PROPOSALS]))
+    missed = rows.where(~F.exists(spans, lambda s: (s["start"] < F.col("last")) & (s["end"] > F.col("first"))))
+    assert [r.text for r in missed.collect()] == []
+    # Made-up contact details.
+    private = {"call 0123/456789 now": "call [PHONE] now", "tel 030 1234567": "tel [PHONE]", "phone 555-1234": "phone [PHONE]",
+               "mobile 0301234567": "mobile [PHONE]", "host 2001:db8::ff00:42 is up": "host [IP] is up"}
+    other = ["order 4829301", "it sold 1250000 copies", "from 1990-1995", "on 2019-01-12", "use std::vector or add::feed"]
+    texts = [*private, *other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {texts[r.doc_id]: r.text for r in private_data.redact(docs, private_data.train(spark)).collect()}
+    assert clean == private | {t: t for t in other}
+
+
 def test_licences_are_found_in_other_spellings(spark):
     mit = KNOWN[2][1]
     texts = ["Copyright (c) 2020 Someone\n\n" + mit.upper().replace("LICENSE", "LICENCE"), "intro\nreleased under the MIT Licence!\nend", "nothing", None]

@@ -67,8 +67,6 @@ TITLE = (r"^ *(?:(?:(?:the )?(?:mit|isc|expat|(?:new |modified |revised |simplif
          r"|license(?: mit)?|apache license version 2 0 january 2004(?: http www apache org licenses)?"
          r"|gnu (?:lesser |library )?general public license version [0-9 ]+ [a-z]+ [0-9]{4}|mozilla public license version 2 0"
          r"|(?:creative commons )?(?:legal code )?(?:cc0 1 0 universal|attribution(?: sharealike)? 4 0 international)) )+(?=[^ ])")
-# Only lines with such a word are looked up; every known line-long grant has one.
-GRANT = r"(?i)licen[cs]e|released under|terms of|permission"
 
 
 def canonical(text: Column) -> Column:
@@ -103,12 +101,11 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_column: st
              .groupBy(F.sha2("form", 256).alias("known_digest")).agg(F.min("license").alias("license")))
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_column).alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(GRANT))
-    # Part 0 is the whole text, so every document has a row; later ones are lines.
-    parts = store(texts.select("row_id", "id", F.posexplode(F.concat(
-        F.array(F.sha2(canonical(F.col("text")), 256)),
-        F.array_distinct(F.transform(lines, lambda line: F.sha2(canonical(line), 256))))).alias("part", "digest")), "parts")
-    found = parts.join(F.broadcast(known), F.col("digest") == F.col("known_digest"), "left")
+    # Part 0 is the whole text, so every document has a row; later ones are its lines.
+    parts = texts.select("row_id", "id", F.posexplode(F.concat(F.array("text"), F.array_distinct(F.split("text", "\n")))).alias("part", "text"))
+    parts = parts.where("part = 0 or text != ''").select("row_id", "id", "part", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    found = parts.join(F.broadcast(known), F.col("digest") == F.col("known_digest"), "left").where("part = 0 or license is not null")
+    found = store(found.select("row_id", "id", "part", "license"), "found")
     return (found.groupBy("row_id").agg(
         F.max(F.when(F.col("part") == 0, F.struct("id", "license"))).alias("whole"),
         F.array_sort(F.collect_set(F.when(F.col("part") > 0, F.col("license")))).alias("line_licenses"))

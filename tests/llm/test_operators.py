@@ -259,6 +259,12 @@ def test_whole_licence_files_are_found(spark):
     assert {"Apache-2.0", "BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC-BY-4.0", "CC0-1.0"} <= {n for n, _ in whole}
 
 
+def test_any_line_of_a_given_table_is_found(spark):
+    known = spark.createDataFrame([("Own", "Dedicated to the public domain.")], "license string, text string")
+    docs = spark.createDataFrame([(1, "A poem.\n\n  dedicated to the Public Domain\nend"), (2, "A poem.\n"), (3, "")], "doc_id long, text string")
+    assert {r.doc_id: (r.text_license, r.line_licenses) for r in find_licenses(docs, known).collect()} == {1: (None, ["Own"]), 2: (None, []), 3: (None, [])}
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     rows = queries.toxicity_scores(spark, os.path.join(data_root, "sf0.1")).where("held_out").collect()
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).collect()}

@@ -18,6 +18,7 @@ from lakemetrics.llm.chat import format_conversations, read_loss_text, read_turn
 from lakemetrics.llm.exact_dedup import exact_duplicates
 from lakemetrics.llm.licenses import find_licenses
 from lakemetrics.llm.packing import pack
+from lakemetrics.llm.periodic import find_periodic_runs
 from lakemetrics.llm.quality import judge
 from lakemetrics.llm.sharding import balance_shards
 from lakemetrics.llm.simhash import near_duplicates
@@ -129,3 +130,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in private_data.KINDS]
     return found.select("doc.doc_id", *counts, F.sha2(listed("strict").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one repeated most often, and digests of all and of what is left."""
+    found = find_periodic_runs(docs)
+
+    def more_often(best: Column, run: Column) -> Column:
+        better = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(better, run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.aggregate("runs", none, more_often).alias("best"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+             "runs_sha256", "collapsed_sha256")

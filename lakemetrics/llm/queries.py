@@ -24,6 +24,7 @@ from lakemetrics.llm.sharding import balance_shards
 from lakemetrics.llm.simhash import near_duplicates
 from lakemetrics.llm.storage import store
 from lakemetrics.llm.tokens import tokenize
+from lakemetrics.llm.vectors import near_duplicate_vectors
 from lakemetrics.sources.tables import table_path
 
 SHARDS = 24
@@ -31,6 +32,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+MIN_COSINE = 0.9
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +150,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     ).select("doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
              "runs_sha256", "collapsed_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by cosine, and the groups they form."""
+    return near_duplicate_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), MIN_COSINE)

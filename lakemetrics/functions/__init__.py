@@ -5,6 +5,7 @@ from lakemetrics.functions.columns import (
     age_in_years,
     audit_timestamp,
     date_from_parts,
+    day_of_key,
     full_name,
     gross_profit,
     is_equal_flag,
@@ -24,7 +25,7 @@ from lakemetrics.functions.columns import (
 )
 
 __all__ = [
-    "age_in_years", "audit_timestamp", "date_from_parts", "full_name",
+    "age_in_years", "audit_timestamp", "date_from_parts", "day_of_key", "full_name",
     "gross_profit", "is_equal_flag", "is_missing_text", "iso_text", "margin_pct",
     "normalize_email", "parse_utc_text", "run_id_text", "score_sum",
     "segment_label", "title_case", "utc_month_text", "utc_wall_clock",

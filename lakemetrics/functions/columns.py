@@ -75,6 +75,11 @@ def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName)
     return F.when(valid, F.make_date(y, m, d))
 
 
+def day_of_key(date_key: ColumnOrName) -> Column:
+    """The date of a Julian day number, as the sales fact's date keys are (2440588 is 1970-01-01)."""
+    return F.date_from_unix_date((_col(date_key) - F.lit(2440588)).cast("int"))
+
+
 def age_in_years(birth_date: ColumnOrName, as_of: dt.date | ColumnOrName | None = None) -> Column:
     """Whole years from birth to ``as_of``, counted as days divided by 365, floored."""
     ref = F.current_date() if as_of is None else (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemetrics.operators import incremental
-from lakemetrics.plans import cleanse, curate, ingest, reports
+from lakemetrics.plans import behaviour, cleanse, curate, ingest, reports
 from lakemetrics.schemas import PROCESSED_CUSTOMERS
 from lakemetrics.sources import runlog
 from lakemetrics.sources.sinks import replace_partition, replace_table
@@ -48,6 +48,8 @@ HISTORY_RUNS = (dt.datetime(2024, 3, 31, tzinfo=UTC),    # dated customer 360 sn
                 dt.datetime(2024, 6, 30, 18, tzinfo=UTC))
 TOP_CUSTOMERS = 100
 TOP_PRODUCTS = 10
+SPELL_GAP_DAYS = 90                                      # a longer break starts a new purchase spell
+MIN_TICKETS = 5                                          # tickets that products must share to be reported
 
 
 def _sales(spark, data_dir):
@@ -304,6 +306,38 @@ def approx_revenue_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_revenue_percentile(_kept_stats(spark, data_dir))
 
 
+# ---- buying behaviour -------------------------------------------------------------------
+
+def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the segment each buyer held on the day of the sale."""
+    return behaviour.revenue_by_segment_at_sale(_sales(spark, data_dir), _versions(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each source customer with the period in which it was current."""
+    return behaviour.customer_history(_versions(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and spend by month of first purchase and months since."""
+    return behaviour.cohort_retention(_sales(spark, data_dir))
+
+
+def purchase_spells(spark: SparkSession, data_dir: str, max_gap_days: int = SPELL_GAP_DAYS) -> DataFrame:
+    """Each customer's runs of purchases without a break longer than ``max_gap_days``."""
+    return behaviour.purchase_spells(_sales(spark, data_dir), max_gap_days)
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys that belong together by shared email addresses."""
+    return behaviour.customer_identity_groups(read_table(spark, data_dir, "raw_customers"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_tickets: int = MIN_TICKETS) -> DataFrame:
+    """Pairs of products that share at least ``min_tickets`` tickets."""
+    return behaviour.products_bought_together(_sales(spark, data_dir), min_tickets)
+
+
 # ---- cleansing --------------------------------------------------------------------------
 
 def customers_raw_to_processed(spark: SparkSession, data_dir: str, year: str = CLEANSE_YEAR,

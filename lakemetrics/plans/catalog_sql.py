@@ -607,6 +607,66 @@ PROCESSED_CUSTOMERS_CHANGES_SQL = _changes_sql()
 
 CDC_STREAM_UPSERT_SQL = f"SELECT {VERSION_SELECT} FROM ({_latest('SELECT * FROM customer_versions')})"
 
+_SOLD_MONTH = f"CAST(date_trunc('month', {_SALE_DATE}) AS DATE)"
+
+REVENUE_BY_SEGMENT_AT_SALE_SQL = f"""
+WITH lines AS (
+  SELECT ss_customer_sk, ss_net_paid, {_SOLD_MONTH} AS sold_month,
+         (SELECT max(struct_pack(t := updated_at, c := change_id)) FROM customer_versions v
+          WHERE v.customer_id = s.ss_customer_sk
+            AND v.updated_at AT TIME ZONE 'UTC' < {_SALE_DATE} + INTERVAL 1 DAY) AS newest
+  FROM store_sales s)
+SELECT sold_month, newest IS NOT NULL AS has_profile, v.customer_segment, count(*) AS lines,
+       count(DISTINCT ss_customer_sk) AS customers, CAST(sum(ss_net_paid) AS DECIMAL(22,2)) AS revenue
+FROM lines LEFT JOIN customer_versions v ON v.change_id = newest.c
+GROUP BY ALL"""
+
+# A version was current at its own commit, or never: only newer ones follow it.
+CUSTOMER_HISTORY_SQL = f"""
+WITH current AS (
+  SELECT * FROM customer_versions v WHERE NOT EXISTS (
+    SELECT 1 FROM customer_versions o
+    WHERE o.customer_id = v.customer_id AND o.committed_at <= v.committed_at
+      AND (coalesce(o.updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), o.change_id)
+        > (coalesce(v.updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), v.change_id)))
+SELECT customer_id, CAST(row_number() OVER c AS INTEGER) AS version_no, change_id, first_name, last_name, email, phone,
+       country, customer_segment, lifetime_value, {_utc("created_at")} AS created_at, {_utc("updated_at")} AS updated_at,
+       {_utc("committed_at")} AS valid_from, {_utc("lead(committed_at) OVER c")} AS valid_to
+FROM current WINDOW c AS (PARTITION BY customer_id ORDER BY committed_at)"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH lines AS (SELECT ss_customer_sk AS customer, {_SOLD_MONTH} AS month, ss_net_paid FROM store_sales
+               WHERE ss_customer_sk IS NOT NULL),
+cohorts AS (SELECT customer, min(month) AS cohort_month FROM lines GROUP BY customer),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_customers,
+       count(DISTINCT customer) AS active_customers, count(DISTINCT customer) / cohort_customers AS retention,
+       CAST(sum(ss_net_paid) AS DECIMAL(22,2)) AS revenue
+FROM lines JOIN cohorts USING (customer) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_customers"""
+
+PURCHASE_SPELLS_SQL = f"""
+WITH days AS (SELECT DISTINCT ss_customer_sk, ss_sold_date_sk AS day FROM store_sales),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY ss_customer_sk ORDER BY day) AS gap FROM days),
+numbered AS (SELECT *, 1 + count(*) FILTER (gap > {catalog.SPELL_GAP_DAYS}) OVER (
+               PARTITION BY ss_customer_sk ORDER BY day) AS spell_no FROM gaps)
+SELECT n.ss_customer_sk, CAST(spell_no AS INTEGER) AS spell_no, min(day) AS first_date_sk, max(day) AS last_date_sk,
+       count(DISTINCT day) AS purchase_days, count(*) AS lines, CAST(sum(ss_net_paid) AS DECIMAL(22,2)) AS revenue,
+       max(CASE WHEN gap > {catalog.SPELL_GAP_DAYS} THEN gap END) AS days_since_previous
+FROM numbered n JOIN store_sales s ON s.ss_customer_sk IS NOT DISTINCT FROM n.ss_customer_sk AND s.ss_sold_date_sk = day
+GROUP BY n.ss_customer_sk, spell_no"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH lines AS (SELECT DISTINCT ss_ticket_number AS ticket, ss_item_sk AS item FROM store_sales
+               WHERE ss_ticket_number IS NOT NULL AND ss_item_sk IS NOT NULL),
+items AS (SELECT item, count(*) AS tickets FROM lines GROUP BY item),
+pairs AS (SELECT a.item AS item_a, b.item AS item_b, count(*) AS tickets_together
+          FROM lines a JOIN lines b ON a.ticket = b.ticket AND a.item < b.item
+          GROUP BY ALL HAVING count(*) >= {catalog.MIN_TICKETS})
+SELECT item_a, item_b, tickets_together, a.tickets AS tickets_a, b.tickets AS tickets_b,
+       tickets_together * (SELECT count(DISTINCT ticket) FROM lines)::DOUBLE / (a.tickets::DOUBLE * b.tickets) AS lift
+FROM pairs JOIN items a ON a.item = item_a JOIN items b ON b.item = item_b"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 ORACLE_SQL = {
     "enrich_sales": ENRICH_SALES_SQL,
@@ -658,4 +718,9 @@ ORACLE_SQL = {
     "category_variants": CATEGORY_VARIANTS_SQL,
     "product_price_issues": PRODUCT_PRICE_ISSUES_SQL,
     "processed_customers_changes": PROCESSED_CUSTOMERS_CHANGES_SQL,
+    "revenue_by_segment_at_sale": REVENUE_BY_SEGMENT_AT_SALE_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "purchase_spells": PURCHASE_SPELLS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 }

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.columns import margin_pct
+from lakemetrics.functions.columns import day_of_key, margin_pct
 from lakemetrics.operators.approximate import approx_cdf, approx_distinct, quantile_cutoffs
 from lakemetrics.operators.joins import anti_join, broadcast_if_small
 from lakemetrics.plans import curate
@@ -223,11 +223,6 @@ def approx_revenue_percentile(stats: DataFrame, grid: int = 1000) -> DataFrame:
     return with_cdf.select(KEY, "total_spend", pct.cast("double").alias("approx_percentile"))
 
 
-def _sale_date(col: str = "ss_sold_date_sk"):
-    """Calendar date of a Julian day number date key."""
-    return F.date_add(F.lit(dt.date(1970, 1, 1)), (F.col(col) - F.lit(2440588)).cast("int"))
-
-
 def late_landing_sales(sales: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Per sale month: lines, lines that landed more than ``late_after_days`` after the sale,
     and the longest landing delay in days (UTC landing date minus sale date).
@@ -237,7 +232,7 @@ def late_landing_sales(sales: DataFrame, late_after_days: int = 2) -> DataFrame:
     """
     from lakemetrics.functions.columns import utc_wall_clock
 
-    sold = _sale_date()
+    sold = day_of_key("ss_sold_date_sk")
     delay = F.datediff(F.to_date(utc_wall_clock("ss_loaded_at")), sold)
     return (sales.select(F.year(sold).alias("sale_year"), F.month(sold).alias("sale_month"),
                          delay.alias("_delay"))
@@ -254,7 +249,7 @@ def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
     report sizes the effect. Identical lines are grouped with one hash
     aggregate that combines copies map-side.
     """
-    sold = _sale_date()
+    sold = day_of_key("ss_sold_date_sk")
     copies = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
     with_month = copies.withColumn("sale_year", F.year(sold)).withColumn("sale_month", F.month(sold))
     return (with_month.groupBy("sale_year", "sale_month").agg(

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -19,7 +20,7 @@ START = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 def sales_row(ticket, item, customer, day, paid=1):
     values = {"ss_ticket_number": ticket, "ss_item_sk": item, "ss_customer_sk": customer, "ss_sold_date_sk": day,
-              "ss_net_paid": paid, "has_missing_customer": customer is None}
+              "ss_net_paid": None if paid is None else Decimal(paid), "has_missing_customer": customer is None}
     return tuple(values.get(f.name) for f in STORE_SALES.fields)
 
 

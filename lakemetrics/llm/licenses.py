@@ -7,6 +7,8 @@ The digest of that whole form is looked up among those of known licences.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +86,17 @@ def known_licenses() -> list[tuple[str, str]]:
     return [*KNOWN, *((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files)]
 
 
+def telling_words(forms: list[str]) -> list[str]:
+    """Words of which any text with one of these canonical forms holds one, each as rare among the forms as can be.
+
+    A word that equivalent spellings are turned into doesn't count, since a
+    text may hold another spelling. A form of nothing else gives an empty word.
+    """
+    written = {word for _, one in EQUIVALENT for word in one.split()}
+    counts = Counter(word for form in forms for word in set(form.split()))
+    return sorted({min(set(form.split()) - written, key=lambda w: (counts[w], -len(w), w), default="") for form in forms})
+
+
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``text_license`` and ``line_licenses``.
@@ -92,19 +105,33 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_column: st
     ``line_licenses`` lists, sorted, those that a line of it is. ``known`` has
     columns ``license`` and ``text`` and must be small enough to broadcast;
     the built-in list is :func:`known_licenses`. Null and empty texts have no licence.
+    A copy is not recognised if it names a holder in over 150 characters, or
+    gives over 2,600 of advice after its terms. Only texts and lines with a
+    word that tells a known licence apart are put into canonical form.
     Null and repeated ids are ordinary rows. Other columns are not read. An
     empty table gives no rows.
     """
     if known is None:
         known = docs.sparkSession.createDataFrame(known_licenses(), "license string, text string")
     known = (known.select("license", canonical(F.col("text")).alias("form")).where("form != ''")
-             .groupBy(F.sha2("form", 256).alias("known_digest")).agg(F.min("license").alias("license")))
+             .groupBy("form").agg(F.min("license").alias("license")))
+    forms = known.collect()
+    digests = docs.sparkSession.createDataFrame([(r.form, r.license) for r in forms], "form string, license string").select(
+        F.sha2("form", 256).alias("known_digest"), "license")
+    words = "|".join(map(re.escape, telling_words([r.form for r in forms])))
+    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])"
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_column).alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+
+    def told(text: Column) -> Column:
+        return F.lower(text).rlike(telling)
+
     # Part 0 is the whole text, so every document has a row; later ones are its lines.
-    parts = texts.select("row_id", "id", F.posexplode(F.concat(F.array("text"), F.array_distinct(F.split("text", "\n")))).alias("part", "text"))
-    parts = parts.where("part = 0 or text != ''").select("row_id", "id", "part", F.sha2(canonical(F.col("text")), 256).alias("digest"))
-    found = parts.join(F.broadcast(known), F.col("digest") == F.col("known_digest"), "left").where("part = 0 or license is not null")
+    lines = F.filter(F.array_distinct(F.split("text", "\n")), lambda line: (line != "") & told(line))
+    parts = texts.select("row_id", "id", F.posexplode(F.when(told(F.col("text")), F.concat(F.array("text"), lines))
+                                                      .otherwise(F.array(F.lit("")))).alias("part", "text"))
+    parts = parts.select("row_id", "id", "part", F.when(F.col("text") != "", F.sha2(canonical(F.col("text")), 256)).alias("digest"))
+    found = parts.join(F.broadcast(digests), F.col("digest") == F.col("known_digest"), "left").where("part = 0 or license is not null")
     found = store(found.select("row_id", "id", "part", "license"), "found")
     return (found.groupBy("row_id").agg(
         F.max(F.when(F.col("part") == 0, F.struct("id", "license"))).alias("whole"),

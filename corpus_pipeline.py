@@ -17,6 +17,9 @@ from lakemetrics.llm.storage import store
 from lakemetrics.llm.tokens import tokenize
 from lakemetrics.sources.tables import table_path
 
+# The workers of the last stage still hold what the earlier ones loaded, so they keep fewer words than one that only tokenizes.
+WORD_BYTES = 24 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below one half."""
@@ -56,7 +59,8 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of tokenized documents with their places in training sequences."""
-    tokens = tokenize(docs, queries.tokenizer_file("word_bpe_49k.json"), queries.END_OF_DOCUMENT)
+    tokens = tokenize(docs, queries.tokenizer_file("word_bpe_49k.json"), queries.END_OF_DOCUMENT,
+                      word_bytes=WORD_BYTES)
     return pack(tokens, queries.SEQUENCE_TOKENS)
 
 

@@ -1,43 +1,57 @@
 """Deal documents into shards of near-equal bytes, keeping equal texts together.
 
-Longest-processing-time scheduling: units of work, largest first, each go to
-the shard with the least load, taken from a heap. A unit is a group of equal
-texts. Groups too small to matter alone are bundled by a hash of their text
-first, so the schedule has a bounded number of units however many documents
-there are, and only the units' sizes reach the driver.
+Longest-processing-time scheduling: groups of equal texts, largest first, each
+go to the shard with the least load, taken from a heap. Groups of one size are
+interchangeable, so the schedule is made from the number of groups of each
+size, and only those numbers reach the driver. There are at most as many
+sizes as the root of twice the corpus' bytes, and far fewer in practice.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemetrics.llm.storage import number_within, store
+from lakemetrics.operators.joins import broadcast_if_small
 
-# Bundles per shard. A group larger than an average bundle is scheduled
-# alone, so at most this many groups per shard are; loads then differ by
-# about one part in this number.
-UNITS_PER_SHARD = 1024
 
+def _fill(heap: list[tuple[int, int]], load: int, groups: int) -> list[int]:
+    """How many of ``groups`` each shard of ``heap`` takes before any load exceeds one common level."""
+    def taken(level: int) -> list[int]:
+        return [max(0, (level - total) // load + 1) for total, _ in heap]
 
-def longest_first(loads: list[tuple[object, int]], shards: int) -> dict[object, int]:
-    """Shard of every unit: largest unit first, onto the least-loaded shard."""
-    heap = [(0, shard) for shard in range(shards)]
-    placed = {}
-    for unit, load in sorted(loads, key=lambda x: (-x[1], x[0])):
-        total, shard = heap[0]
-        heapq.heapreplace(heap, (total + load, shard))
-        placed[unit] = shard
-    return placed
+    low, high = min(heap)[0] - 1, max(heap)[0] + load * groups
+    while low < high:
+        level = (low + high + 1) // 2
+        low, high = (level, high) if sum(taken(level)) <= groups else (low, level - 1)
+    return taken(low)
 
 
-def _place(df: DataFrame, key: Column, loads: list[tuple[object, int]], placed: dict[object, int],
-           key_type: str) -> DataFrame:
-    units = df.sparkSession.createDataFrame([(unit, placed[unit]) for unit, _ in loads],
-                                            f"_unit {key_type}, _shard int")
-    return df.join(F.broadcast(units), key == F.col("_unit"), "left").drop("_unit")
+def longest_first(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int]]:
+    """Rows (load, first, groups, shard): where the groups of each load go, by their number from 0.
+
+    ``counts`` maps loads to numbers of groups. Loads end up as if groups had
+    been placed one by one; of many equal ones, whole layers are placed at once.
+    """
+    heap, plan = [(0, shard) for shard in range(shards)], []
+    for load, groups in sorted(counts.items(), reverse=True):
+        first = 0
+        if groups > shards and load:
+            taken = _fill(heap, load, groups)
+            for n, (_, shard) in zip(taken, heap):
+                if n:
+                    plan.append((load, first, n, shard))
+                    first += n
+            heap = [(total + n * load, shard) for n, (total, shard) in zip(taken, heap)]
+            heapq.heapify(heap)
+        for number in range(first, groups):
+            total, shard = heap[0]
+            heapq.heapreplace(heap, (total + load, shard))
+            plan.append((load, number, 1, shard))
+    return plan
 
 
 def balance_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text",
@@ -55,18 +69,12 @@ def balance_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text
         (F.octet_length(text) + F.lit(row_bytes)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.sha2(text.cast("binary"), 256).alias("digest")), "sized")
 
-    bundles = shards * UNITS_PER_SHARD
     groups = store(sized.groupBy("digest").agg(F.sum("size").alias("load")), "groups")
-    total = groups.agg(F.sum("load")).first()[0] or 0
-    alone = F.col("load") * bundles > F.lit(total)
-    bundle = F.pmod(F.xxhash64("digest"), F.lit(bundles))
-    large = [("g" + r.digest, r.load) for r in groups.where(alone).collect()]
-    small = [(f"b{r.bundle:09d}", r.load) for r in
-             groups.where(~alone).groupBy(bundle.alias("bundle")).agg(F.sum("load").alias("load")).collect()]
-    placed = longest_first(large + small, shards)
-
-    by_group = _place(sized, F.concat(F.lit("g"), "digest"), large, placed, "string").withColumnRenamed("_shard", "_own")
-    both = _place(by_group, F.format_string("b%09d", bundle), small, placed, "string")
-    dealt = store(both.select("row_id", id_column, "size", "text_crc32",
-                              F.coalesce("_own", "_shard").alias("shard")), "dealt")
+    counts = {r.load: r["count"] for r in groups.groupBy("load").count().collect()}
+    plan = sized.sparkSession.createDataFrame(longest_first(counts, shards), "plan_load long, first long, groups long, shard int")
+    within = F.col("number") - F.col("first")
+    placed = number_within(groups, "load", "digest", "number").join(
+        broadcast_if_small(plan), (F.col("load") == F.col("plan_load")) & (within >= 0) & (within < F.col("groups")))
+    dealt = store(sized.join(placed.select("digest", "shard"), "digest")
+                  .select("row_id", id_column, "size", "text_crc32", "shard"), "dealt")
     return number_within(dealt, "shard", "row_id", "slot").drop("row_id")

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemetrics.operators import incremental
-from lakemetrics.plans import behaviour, cleanse, curate, ingest, reports
-from lakemetrics.schemas import PROCESSED_CUSTOMERS
+from lakemetrics.plans import behaviour, cleanse, curate, erasure, ingest, reports
+from lakemetrics.functions.columns import day_of_key
+from lakemetrics.schemas import PROCESSED_CUSTOMERS, RAW_CUSTOMERS
 from lakemetrics.sources import runlog
 from lakemetrics.sources.sinks import replace_partition, replace_table
 from lakemetrics.sources.tables import read_table, scan_parquet, stream_source_path, table_path
@@ -49,6 +50,9 @@ HISTORY_RUNS = (dt.datetime(2024, 3, 31, tzinfo=UTC),    # dated customer 360 sn
 TOP_CUSTOMERS = 100
 TOP_PRODUCTS = 10
 SPELL_GAP_DAYS = 90                                      # a longer break starts a new purchase spell
+PREDICTION_DATE = dt.date(2024, 6, 30)                    # last day that purchase forecasts know of
+PREDICTION_DAYS = 90                                     # days after it that they speak about
+ERASED_CUSTOMERS = tuple(range(2, 200, 11))              # customers who asked to be forgotten
 MIN_TICKETS = 5                                          # tickets that products must share to be reported
 
 
@@ -338,6 +342,46 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_tickets: in
     return behaviour.products_bought_together(_sales(spark, data_dir), min_tickets)
 
 
+def repeat_purchase_model(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DATE,
+                          horizon: int = PREDICTION_DAYS) -> DataFrame:
+    """Learned probability that each customer buys within ``horizon`` days after ``day``."""
+    from lakemetrics.plans import prediction
+
+    return prediction.repeat_purchase_model(_sales(spark, data_dir), reports.date_key(day), horizon)
+
+
+# ---- erasure ----------------------------------------------------------------------------
+
+def stored_layers(spark: SparkSession, data_dir: str, workspace: str, as_of: dt.date = REPORT_DATE,
+                  now: dt.datetime = REPORT_TIME, run_time: dt.datetime = RUN_TIME) -> list[erasure.Layer]:
+    """Write every layer that holds customers into ``workspace``: raw, processed, snapshot, customer 360 and sales."""
+    by_month = ["year", "month"]
+    raw_path, sales_path, snapshot_path, c360_path = (
+        os.path.join(workspace, name) for name in ("raw_customers", "store_sales", "customer_snapshot", "customer_360"))
+    replace_table(read_table(spark, data_dir, "raw_customers"), raw_path, by_month)
+    day = day_of_key("ss_sold_date_sk")
+    sales = _sales(spark, data_dir).withColumns({"year": F.year(day), "month": F.month(day)})
+    replace_table(sales, sales_path, by_month)
+    customers = _curate_inputs(spark, data_dir, as_of, now, workspace)
+    c360 = curate.customer_360_from_partials(customers, _kept_partials(_sales(spark, data_dir), _products(spark, data_dir)), now)
+    replace_table(c360, c360_path, ["rfm_segment"])
+    ingest.sync_customers(spark, _versions(spark, data_dir), snapshot_path, os.path.join(workspace, "cdc_runs"), run_time,
+                          processed_at=run_time)
+    return [
+        erasure.Layer("raw_customers", raw_path, RAW_CUSTOMERS, by_month, "col0"),
+        erasure.Layer("processed_customers", os.path.join(workspace, "processed", "customers"), PROCESSED_CUSTOMERS,
+                      by_month, "c_customer_sk"),
+        erasure.Layer("customer_snapshot", snapshot_path, ingest.SNAPSHOT_SCHEMA, by_month, "customer_id"),
+        erasure.Layer("customer_360", c360_path, c360.schema, ["rfm_segment"], "c_customer_sk"),
+        erasure.Layer("store_sales", sales_path, sales.schema, by_month, "ss_customer_sk", keep_rows=True)]
+
+
+def erase_customers(spark: SparkSession, data_dir: str, customers: Sequence[int] = ERASED_CUSTOMERS) -> DataFrame:
+    """Store all layers, erase ``customers`` from them, and report what each lost."""
+    layers = stored_layers(spark, data_dir, new_workspace(spark, "erasure"))
+    return erasure.erase_customers(spark, layers, customers)
+
+
 # ---- cleansing --------------------------------------------------------------------------
 
 def customers_raw_to_processed(spark: SparkSession, data_dir: str, year: str = CLEANSE_YEAR,

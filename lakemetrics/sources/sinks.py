@@ -51,8 +51,8 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def partition_path(path: str, values: dict[str, object]) -> str:
-    """Folder of one partition in the ``key=value`` layout."""
-    parts = [f"{k}={v}" for k, v in values.items()]
+    """Folder of one partition in the ``key=value`` layout, where NULL has a name of its own."""
+    parts = [f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in values.items()]
     return os.path.join(path, *parts)
 
 

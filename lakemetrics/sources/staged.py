@@ -54,7 +54,7 @@ def in_partitions(partitions: list[dict]) -> Column:
     """True for rows in any of the listed partitions.
 
     Partitions that differ only in their last column share one IN list, so
-    the condition stays shallow however many there are.
+    the condition stays shallow however many there are. A last value may be NULL.
     """
     lists: dict[tuple, list] = {}
     for values in partitions:
@@ -62,7 +62,8 @@ def in_partitions(partitions: list[dict]) -> Column:
         lists.setdefault((tuple(outer), last), []).append(value)
     cond = F.lit(False)
     for (outer, last), values in lists.items():
-        cond = cond | (partition_filter(dict(outer)) & F.col(last).isin(values))
+        listed = F.col(last).isin([v for v in values if v is not None])
+        cond = cond | (partition_filter(dict(outer)) & (listed | F.col(last).isNull() if None in values else listed))
     return cond
 
 

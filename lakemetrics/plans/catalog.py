@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemetrics.operators import incremental
-from lakemetrics.plans import behaviour, cleanse, curate, erasure, ingest, reports
+from lakemetrics.plans import behaviour, cleanse, curate, erasure, ingest, reports, rollup
 from lakemetrics.functions.columns import day_of_key
 from lakemetrics.schemas import PROCESSED_CUSTOMERS, RAW_CUSTOMERS
 from lakemetrics.sources import runlog
@@ -342,6 +342,12 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_tickets: in
     return behaviour.products_bought_together(_sales(spark, data_dir), min_tickets)
 
 
+def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals and approximate buyers at every level of month, category and country."""
+    summaries = rollup.sales_summaries(_enriched(spark, data_dir), processed_customers_current(spark, data_dir))
+    return rollup.roll_up(keep(summaries, "sales_summaries"))
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DATE,
                           horizon: int = PREDICTION_DAYS) -> DataFrame:
     """Learned probability that each customer buys within ``horizon`` days after ``day``."""

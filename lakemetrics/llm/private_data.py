@@ -50,6 +50,17 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _runs(items: Column) -> Column:
+    """``items`` cut into about as many runs as a run has items, at least one.
+
+    A list that grows item by item is copied at every step; built run by run,
+    it costs far less where a text has very many spans.
+    """
+    length = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(items))).cast("int"))
+    return _bound(length, lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(items)), n), lambda first: F.slice(items, first, n)))
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -69,7 +80,6 @@ def _matches(text: Column, pattern: str, valid: Callable[[Column], Column], befo
     def placed(matches: Column) -> Column:
         pairs = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)),
                            lambda m, gap: F.struct(m.alias("text"), gap.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), _no_spans().alias("found"))
 
         def step(state: Column, pair: Column) -> Column:
             first = state["at"] + F.char_length(pair["gap"])
@@ -78,7 +88,12 @@ def _matches(text: Column, pattern: str, valid: Callable[[Column], Column], befo
             one = F.array(F.struct(first.alias("start"), last.alias("end"), pair["text"].alias("text"), context.alias("before")))
             return F.struct(last.alias("at"), F.when(valid(pair["text"]), F.concat(state["found"], one)).otherwise(state["found"]).alias("found"))
 
-        return F.aggregate(pairs, start, step, lambda state: state["found"])
+        def run(state: Column, run_pairs: Column) -> Column:
+            done = F.aggregate(run_pairs, F.struct(state["at"].alias("at"), _no_spans().alias("found")), step)
+            return _bound(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["runs"], F.array(d["found"])).alias("runs")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array(_no_spans()).alias("runs"))
+        return F.aggregate(_bound(pairs, _runs), start, run, lambda state: F.flatten(state["runs"]))
 
     return F.when(F.size(found) > 0, _bound(found, placed)).otherwise(_no_spans())
 
@@ -223,14 +238,22 @@ def find_private_data(docs: DataFrame, model: SpanModel, text_column: str = "tex
     strict = strict_spans(text)
     strict = F.flatten(F.array(*[_as_spans(strict[kind], F.lit(kind)) for kind in KINDS]))
 
+    # Runs of strict spans with the part of the text that each reaches over, so that a proposal is compared with few.
+    runs = F.transform(_runs(F.col("strict")), lambda run: F.struct(
+        F.array_min(run["start"]).alias("start"), F.array_max(run["end"]).alias("end"), run.alias("spans")))
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
     def accepted(kind: str, pattern: str, needs: str) -> Column:
         return F.filter(proposed_spans(text, kind, pattern, needs), lambda p: (
-            ~F.exists("strict", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"]))
+            ~F.exists("runs", lambda run: F.when(overlap(run, p), F.exists(run["spans"], lambda s: overlap(s, p))).otherwise(F.lit(False)))
             & _bound(p["features"], lambda f: model.score(f) >= model.thresholds[kind])))
 
     added = F.transform(F.flatten(F.array(*[accepted(*p) for p in PROPOSALS])),
                         lambda p: F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
-    both = packed.select("doc", strict.alias("strict")).select("doc", "strict", added.alias("added"))
+    both = (packed.select("doc", strict.alias("strict")).select("doc", "strict", runs.alias("runs"))
+            .select("doc", "strict", added.alias("added")))
     by_kind = F.flatten(F.array(*[F.array_sort(of_kind(F.concat("strict", "added"), kind)) for kind in KINDS]))
     return both.select("doc", "strict", F.when(F.size("added") == 0, F.col("strict")).otherwise(by_kind).alias("spans"))
 
@@ -239,15 +262,26 @@ def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in capitals; overlapping spans are replaced together."""
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state: Column, s: Column) -> Column:
-        apart = s["start"] >= state["at"]
-        more = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], more)).otherwise(state["out"]).alias("out"))
+    def run(state: Column, spans_of_run: Column) -> Column:
+        """Redact the text from where the last run ended to the end of this one."""
+        end = F.greatest(state["at"], F.array_max(spans_of_run["end"]))
+        part = F.substring(text, state["at"] + 1, end - state["at"])
+
+        def parts(part: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                apart = s["start"] >= inner["at"]
+                more = F.concat(F.substring(part, inner["at"] - state["at"] + 1, s["start"] - inner["at"]),
+                                F.lit("["), F.upper(s["kind"]), F.lit("]"))
+                return F.struct(F.greatest(inner["at"], s["end"]).alias("at"),
+                                F.when(apart, F.concat(inner["out"], more)).otherwise(inner["out"]).alias("out"))
+
+            return F.aggregate(spans_of_run, F.struct(state["at"].alias("at"), F.lit("").alias("out")), step, lambda inner: inner["out"])
+
+        return F.struct(end.alias("at"), F.concat(state["runs"], F.array(_bound(part, parts))).alias("runs"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, start, step, lambda state: F.concat(
-        state["out"], F.substring(text, state["at"] + 1, F.lit(2**31 - 1))))).otherwise(text)
+    start = F.struct(F.lit(0).alias("at"), F.array(F.lit("")).alias("runs"))
+    return F.when(F.size(spans) > 0, F.aggregate(_bound(by_start, _runs), start, run, lambda state: F.concat(
+        F.array_join(state["runs"], ""), F.substring(text, state["at"] + 1, F.lit(2**31 - 1))))).otherwise(text)
 
 
 def redact(docs: DataFrame, model: SpanModel, text_column: str = "text") -> DataFrame:

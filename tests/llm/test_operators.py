@@ -278,3 +278,11 @@ def test_toxicity_without_labels_scores_zero(docs, texts):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.train(docs, labels).score(docs, F.col("doc_id"), F.col("text")).collect()
     assert len(scored) == len(texts) and {r.score for r in scored} == {0.0}
+
+
+def test_redaction_of_a_text_with_very_many_addresses(spark):
+    # Made-up addresses; more than a list that is copied at every step could hold in a sensible time.
+    text = " ".join(f"a{i}@b.example," for i in range(30_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    model = private_data.SpanModel([], dict.fromkeys(private_data.KINDS, 1.0))
+    assert private_data.redact(docs, model).first().text == " ".join(["[EMAIL],"] * 30_000)

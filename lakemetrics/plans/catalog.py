@@ -49,6 +49,7 @@ HISTORY_RUNS = (dt.datetime(2024, 3, 31, tzinfo=UTC),    # dated customer 360 sn
                 dt.datetime(2024, 6, 30, 18, tzinfo=UTC))
 TOP_CUSTOMERS = 100
 TOP_PRODUCTS = 10
+CLOSE_GRACE = dt.timedelta(days=2)                       # wait for late lines before a sale day closes
 SPELL_GAP_DAYS = 90                                      # a longer break starts a new purchase spell
 PREDICTION_DATE = dt.date(2024, 6, 30)                    # last day that purchase forecasts know of
 PREDICTION_DAYS = 90                                     # days after it that they speak about
@@ -577,6 +578,17 @@ def sales_stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return curate.read_product_mart(spark, os.path.join(out, "mart"))
 
 
+def daily_sales_close_stream(spark: SparkSession, data_dir: str, grace: dt.timedelta = CLOSE_GRACE) -> DataFrame:
+    """Daily sales figures published by a stream as each day closes, ``grace`` after its end."""
+    from lakemetrics.streaming import jobs
+
+    ws = new_workspace(spark, "daily_sales")
+    out = os.path.join(ws, "sales")
+    _run_stream(lambda: jobs.stream_daily_sales(
+        spark, stream_source_path(data_dir, "store_sales"), out, os.path.join(ws, "checkpoint"), grace=grace))
+    return jobs.read_daily_sales(spark, out)
+
+
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Learned customer segments from k-means on scaled recency, frequency and spend."""
     from lakemetrics.plans import segmentation

@@ -667,6 +667,14 @@ SELECT item_a, item_b, tickets_together, a.tickets AS tickets_a, b.tickets AS ti
        tickets_together * (SELECT count(DISTINCT ticket) FROM lines)::DOUBLE / (a.tickets::DOUBLE * b.tickets) AS lift
 FROM pairs JOIN items a ON a.item = item_a JOIN items b ON b.item = item_b"""
 
+DAILY_SALES_CLOSE_STREAM_SQL = f"""
+WITH lines AS (SELECT *, epoch_us(ss_loaded_at) AS landed, (ss_sold_date_sk - 2440588 + 1) * 86400000000
+                         + {catalog.CLOSE_GRACE.days} * 86400000000 AS closes FROM store_sales)
+SELECT ss_sold_date_sk, count(*) AS lines, count(DISTINCT ss_ticket_number) AS tickets,
+       CAST(sum(ss_quantity) AS BIGINT) AS units, CAST(sum(ss_net_paid) AS DECIMAL(22,2)) AS revenue
+FROM lines WHERE landed < closes AND closes <= (SELECT max(landed) FROM lines)
+GROUP BY ss_sold_date_sk"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 ORACLE_SQL = {
     "enrich_sales": ENRICH_SALES_SQL,
@@ -723,4 +731,5 @@ ORACLE_SQL = {
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "purchase_spells": PURCHASE_SPELLS_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "daily_sales_close_stream": DAILY_SALES_CLOSE_STREAM_SQL,
 }

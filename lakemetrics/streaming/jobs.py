@@ -19,6 +19,8 @@ changes nothing.
   per-item measures of touched buckets, and republishes the product mart
   (items are bounded by the product dimension, so the in-category ranks are
   recomputed over all items).
+* :func:`stream_daily_sales` publishes the figures of each sale day once, when
+  the day closes, and sets later lines apart. It keeps the lines of open days only.
 
 The aggregations are all mergeable (sums, counts, min, max, max of a
 struct), and distinct counts are counted over the state's own keys, so the
@@ -30,7 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +41,7 @@ from lakemetrics.plans import curate
 from lakemetrics.plans.ingest import KEY, VERSION_COLUMNS, VERSION_ORDER
 from lakemetrics.schemas import CUSTOMER_VERSIONS, STORE_SALES
 from lakemetrics.sources import staged
-from lakemetrics.sources.sinks import replace_partitions
+from lakemetrics.sources.sinks import partition_path, replace_partition, replace_partitions, replace_table
 from lakemetrics.sources.tables import scan_or_empty, scan_parquet
 
 # Hash buckets of the published tables; a batch rewrites the buckets it touches.
@@ -238,3 +240,102 @@ def stream_product_metrics(spark: SparkSession, source_folder: str, products: Da
         curate.write_product_mart(metrics, os.path.join(output_path, "mart"))
 
     return _start(partials, publish, checkpoint, available_now, trigger, state_partitions)
+
+
+# ---- daily sales, published when a day closes ------------------------------------------
+
+DAY = "ss_sold_date_sk"
+BATCH = "batch"
+DAY_MICROS = 86_400_000_000
+EPOCH_DAY_KEY = 2440588  # day key of 1970-01-01
+
+DAILY_SCHEMA = T.StructType([
+    T.StructField(DAY, T.LongType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("tickets", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("revenue", T.DecimalType(22, 2)),
+])
+# What the figures of a day need of its lines, kept until the day closes.
+OPEN_SCHEMA = T.StructType([STORE_SALES[c] for c in ("ss_ticket_number", "ss_quantity", "ss_net_paid", DAY)])
+CLOSINGS_SCHEMA = T.StructType([T.StructField("closed_through", T.LongType())])
+
+
+def _by_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+
+
+def last_closed_day(loaded_at: Column, grace: dt.timedelta) -> Column:
+    """The last sale day (a day key) that is closed at ``loaded_at``: it ended at least ``grace`` before."""
+    micros = F.unix_micros(loaded_at) - F.lit(grace // dt.timedelta(microseconds=1))
+    days = (micros - F.pmod(micros, F.lit(DAY_MICROS))) / DAY_MICROS
+    return days.cast("long") - 1 + EPOCH_DAY_KEY
+
+
+def read_daily_sales(spark: SparkSession, output_path: str) -> DataFrame:
+    """The published figures, one row per closed day."""
+    return scan_or_empty(spark, os.path.join(output_path, "daily"), _by_batch(DAILY_SCHEMA)).drop(BATCH)
+
+
+def read_late_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """The sales lines that landed after their day had closed, as they came."""
+    return scan_or_empty(spark, os.path.join(output_path, "late"), _by_batch(STORE_SALES)).drop(BATCH)
+
+
+def read_open_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """The lines held for days that have not closed yet."""
+    return scan_or_empty(spark, os.path.join(output_path, "open"), _by_batch(OPEN_SCHEMA)).drop(BATCH)
+
+
+def _daily_figures(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("ss_ticket_number").alias("tickets"),
+        F.sum("ss_quantity").alias("units"), F.sum("ss_net_paid").alias("revenue"))
+
+
+def stream_daily_sales(spark: SparkSession, source_folder: str, output_path: str, checkpoint: str, *,
+                       grace: dt.timedelta = dt.timedelta(days=2), file_glob: str | None = None,
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Publish each day's sales once, when the day closes ``grace`` after its end at midnight UTC.
+
+    The greatest ``ss_loaded_at`` seen so far tells which days are closed.
+    Lines of open days wait in ``open``, written once and cleared when their
+    day is published in ``daily``. A line that landed after its day had closed,
+    came in after the day was published, or has no day, goes to ``late``. So
+    every line is in exactly one place.
+
+    Each batch writes folders of its own and notes in ``closings`` that days
+    were published before it clears their lines. A batch that is repeated after
+    a stop therefore either starts afresh from the same lines or only clears.
+    """
+    stream = read_stream(spark, source_folder, STORE_SALES, file_glob, max_files_per_trigger)
+    daily, late, waiting, closings = (os.path.join(output_path, name) for name in ("daily", "late", "open", "closings"))
+
+    def clear(closed: int) -> None:
+        days = scan_or_empty(spark, waiting, _by_batch(OPEN_SCHEMA)).where(F.col(DAY) <= closed).select(DAY).distinct()
+        nothing = spark.createDataFrame([], _by_batch(T.StructType(OPEN_SCHEMA.fields[:-1])))
+        for row in days.collect():
+            replace_table(nothing, partition_path(waiting, {DAY: row[DAY]}), [BATCH])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        noted = scan_or_empty(spark, closings, _by_batch(CLOSINGS_SCHEMA)).orderBy(F.desc(BATCH)).first()
+        before = noted["closed_through"] if noted else 0
+        if noted and noted[BATCH] == batch_id:
+            clear(before)
+            return
+        closed = max(before, batch.agg(F.max(last_closed_day(F.col("ss_loaded_at"), grace))).first()[0] or 0)
+        lines = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        on_time = F.coalesce((F.col(DAY) > last_closed_day(F.col("ss_loaded_at"), grace)) & (F.col(DAY) > before), F.lit(False))
+        replace_partitions(lines.where(~on_time), late, [BATCH])
+        held = lines.where(on_time).select(*OPEN_SCHEMA.names, BATCH)
+        replace_partitions(held.where(F.col(DAY) > closed), waiting, [DAY, BATCH])
+        if closed == before:
+            return
+        earlier = scan_or_empty(spark, waiting, _by_batch(OPEN_SCHEMA)).where(F.col(DAY) <= closed)
+        figures = _daily_figures(earlier.unionByName(held.where(F.col(DAY) <= closed)))
+        replace_partitions(figures.withColumn(BATCH, F.lit(batch_id).cast("long")), daily, [BATCH])
+        replace_partition(spark.createDataFrame([(closed,)], CLOSINGS_SCHEMA).coalesce(1), closings, {BATCH: batch_id})
+        clear(closed)
+
+    return _start(stream, publish, checkpoint, available_now, trigger)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemetrics.operators import incremental
-from lakemetrics.plans import behaviour, cleanse, curate, erasure, ingest, reports, rollup
+from lakemetrics.plans import behaviour, cleanse, curate, erasure, ingest, reports, rollup, sales_layer
 from lakemetrics.functions.columns import day_of_key
 from lakemetrics.schemas import PROCESSED_CUSTOMERS, RAW_CUSTOMERS
 from lakemetrics.sources import runlog
@@ -49,6 +49,8 @@ HISTORY_RUNS = (dt.datetime(2024, 3, 31, tzinfo=UTC),    # dated customer 360 sn
                 dt.datetime(2024, 6, 30, 18, tzinfo=UTC))
 TOP_CUSTOMERS = 100
 TOP_PRODUCTS = 10
+LOAD_TIMES = (dt.datetime(2024, 1, 1, tzinfo=UTC),       # loads of the sales layer: all earlier lines,
+              EXTRACT_WATERMARK, RUN_TIME)               # then what landed since
 CLOSE_GRACE = dt.timedelta(days=2)                       # wait for late lines before a sale day closes
 SPELL_GAP_DAYS = 90                                      # a longer break starts a new purchase spell
 PREDICTION_DATE = dt.date(2024, 6, 30)                    # last day that purchase forecasts know of
@@ -524,6 +526,14 @@ def sales_incremental_extract(spark: SparkSession, data_dir: str,
     return incremental.visible_at(landed, "ss_loaded_at", load_time).select(*curate.SALES_COLUMNS)
 
 
+def sales_layer_load(spark: SparkSession, data_dir: str, load_times: Sequence[dt.datetime] = LOAD_TIMES) -> DataFrame:
+    """Load sales lines into the layer stored by month of sale, at each of ``load_times``; return what each month holds."""
+    path = new_workspace(spark, "sales_layer")
+    for at in sorted(set(load_times)):
+        sales_layer.load_sales(spark, _sales(spark, data_dir), path, at)
+    return sales_layer.stored_months(sales_layer.read_layer(spark, path))
+
+
 # ---- streaming --------------------------------------------------------------------------
 
 def _stream_sizes(df: DataFrame) -> tuple[int, int]:

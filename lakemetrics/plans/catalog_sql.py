@@ -675,6 +675,15 @@ SELECT ss_sold_date_sk, count(*) AS lines, count(DISTINCT ss_ticket_number) AS t
 FROM lines WHERE landed < closes AND closes <= (SELECT max(landed) FROM lines)
 GROUP BY ss_sold_date_sk"""
 
+_LOAD_TIMES = ", ".join(f"({_ts(at)})" for at in catalog.LOAD_TIMES)
+
+SALES_LAYER_LOAD_SQL = f"""
+WITH loads(load_time) AS (VALUES {_LOAD_TIMES}),
+lines AS (SELECT s.*, l.load_time FROM store_sales s ASOF JOIN loads l ON s.ss_loaded_at <= l.load_time)
+SELECT CAST(year({_SALE_DATE}) AS INTEGER) AS year, CAST(month({_SALE_DATE}) AS INTEGER) AS month, count(*) AS lines,
+       CAST(sum(ss_net_paid) AS DECIMAL(22,2)) AS revenue, count(DISTINCT load_time) AS loads, max(load_time) AS last_load
+FROM lines GROUP BY ALL"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 ORACLE_SQL = {
     "enrich_sales": ENRICH_SALES_SQL,
@@ -731,5 +740,6 @@ ORACLE_SQL = {
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "purchase_spells": PURCHASE_SPELLS_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "sales_layer_load": SALES_LAYER_LOAD_SQL,
     "daily_sales_close_stream": DAILY_SALES_CLOSE_STREAM_SQL,
 }

@@ -55,6 +55,8 @@ CLOSE_GRACE = dt.timedelta(days=2)                       # wait for late lines b
 SPELL_GAP_DAYS = 90                                      # a longer break starts a new purchase spell
 PREDICTION_DATE = dt.date(2024, 6, 30)                    # last day that purchase forecasts know of
 PREDICTION_DAYS = 90                                     # days after it that they speak about
+FORECAST_MONTH = dt.date(2024, 7, 1)                      # first month of the demand forecast
+FORECAST_MONTHS = 3                                      # months that it covers
 ERASED_CUSTOMERS = tuple(range(2, 200, 11))              # customers who asked to be forgotten
 MIN_TICKETS = 5                                          # tickets that products must share to be reported
 
@@ -359,6 +361,14 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, day: dt.date = PRE
     return prediction.repeat_purchase_model(_sales(spark, data_dir), reports.date_key(day), horizon)
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str, first_month: dt.date = FORECAST_MONTH,
+                            months: int = FORECAST_MONTHS) -> DataFrame:
+    """Learned forecast of the units each product sells in the ``months`` from ``first_month`` on."""
+    from lakemetrics.plans import demand
+
+    return demand.demand_forecast(_sales(spark, data_dir), first_month, months)
+
+
 # ---- erasure ----------------------------------------------------------------------------
 
 def stored_layers(spark: SparkSession, data_dir: str, workspace: str, as_of: dt.date = REPORT_DATE,

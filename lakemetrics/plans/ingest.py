@@ -74,6 +74,7 @@ class SyncResult:
     records_processed: int
     replaced: list[dict] = field(default_factory=list)
     emptied: list[dict] = field(default_factory=list)
+    customers: int = 0  # new or replaced in the snapshot
 
 
 def iso_micros(ts: dt.datetime) -> str:
@@ -197,7 +198,7 @@ def sync_customers(spark: SparkSession, source: DataFrame, target_path: str, run
         raise
     runlog.append_run_record(spark, run_log_path, job_name, run_time, run_time,
                              runlog.SUCCESS, extracted)
-    return SyncResult(run_time, watermark, runlog.SUCCESS, int(extracted), replaced, emptied)
+    return SyncResult(run_time, watermark, runlog.SUCCESS, int(extracted), replaced, emptied, sizes["keys"])
 
 
 def snapshot_rows(spark: SparkSession, target_path: str) -> DataFrame:

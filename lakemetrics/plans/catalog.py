@@ -57,6 +57,7 @@ PREDICTION_DATE = dt.date(2024, 6, 30)                    # last day that purcha
 PREDICTION_DAYS = 90                                     # days after it that they speak about
 FORECAST_MONTH = dt.date(2024, 7, 1)                      # first month of the demand forecast
 FORECAST_MONTHS = 3                                      # months that it covers
+RECOMMENDATIONS = 10                                     # products recommended to each customer
 ERASED_CUSTOMERS = tuple(range(2, 200, 11))              # customers who asked to be forgotten
 MIN_TICKETS = 5                                          # tickets that products must share to be reported
 
@@ -369,6 +370,14 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, first_month: dt.
     return demand.demand_forecast(_sales(spark, data_dir), first_month, months)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DATE,
+                            k: int = RECOMMENDATIONS) -> DataFrame:
+    """The ``k`` products that each customer is most likely to buy next, of those not bought by ``day``."""
+    from lakemetrics.plans import recommend
+
+    return recommend.product_recommendations(_sales(spark, data_dir), _products(spark, data_dir), reports.date_key(day), k)
+
+
 # ---- erasure ----------------------------------------------------------------------------
 
 def stored_layers(spark: SparkSession, data_dir: str, workspace: str, as_of: dt.date = REPORT_DATE,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.columns import to_utc
@@ -69,3 +69,18 @@ def upsert_by_key(existing: DataFrame, delta: DataFrame, keys: list[str]) -> Dat
     """
     kept = existing.join(delta.select(*keys), keys, "left_anti")
     return kept.unionByName(delta.select(*existing.columns), allowMissingColumns=False)
+
+
+def upsert_in_turn(existing: DataFrame, deltas: DataFrame, keys: list[str], turn: str) -> DataFrame:
+    """Apply several change batches one after another, in ascending order of their number ``turn``.
+
+    ``deltas`` must hold one row per key and turn. Each turn replaces the row
+    that the turn before it left for a key, as one :func:`upsert_by_key` per
+    turn would, but all turns share one pass over ``existing``.
+    """
+    rows = existing.withColumn(turn, F.lit(None).cast("long")).unionByName(deltas.select(*existing.columns, turn))
+    last_turn = F.max(turn).over(Window.partitionBy(*keys))
+    stays = F.col(turn).eqNullSafe(last_turn)
+    for k in keys:
+        stays = stays | F.col(k).isNull()
+    return rows.withColumn("_stays", stays).where("_stays").select(*existing.columns)

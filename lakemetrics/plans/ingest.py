@@ -41,14 +41,14 @@ from lakemetrics.functions.columns import (
     full_name, is_equal_flag, to_utc, utc_month_text, utc_year_text,
 )
 from lakemetrics.operators.incremental import (
-    extract_changes, latest_per_key, snapshot_as_of, upsert_by_key,
+    extract_changes, latest_per_key, snapshot_as_of, upsert_by_key, upsert_in_turn,
 )
 from lakemetrics.operators.intervals import locate_between
 from lakemetrics.schemas import CDC_SNAPSHOT, SOURCE_CUSTOMER_COLUMNS, require_columns
 from lakemetrics.sources import runlog, staged
 from lakemetrics.sources.sinks import replace_partitions
 from lakemetrics.sources.tables import scan_or_empty
-from lakemetrics.sources.workspace import checkpoint_root, new_workspace
+from lakemetrics.sources.workspace import checkpoint_root, keep
 
 JOB_NAME = "customers_cdc"
 KEY = "customer_id"
@@ -230,19 +230,36 @@ def changes_by_run(versions: DataFrame, run_times: list[dt.datetime]) -> DataFra
         *VERSION_COLUMNS, F.explode(F.sequence("_first", "_last")).alias("run"))
 
 
+def batches_of_runs(extracted: list[int], least: int) -> list[range]:
+    """Consecutive runs, by the changes each extracted, in batches that grow with what the runs before them left.
+
+    A batch ends once it holds ``least`` changes and as many as all batches
+    before it, so merging them all costs about as much as reading the changes
+    a few times, however many runs there are.
+    """
+    batches, start, before, held = [], 0, 0, 0
+    for run, changes in enumerate(extracted):
+        held += changes
+        if held >= max(least, before) or run == len(extracted) - 1:
+            batches.append(range(start, run + 1))
+            start, before, held = run + 1, before + held, 0
+    return batches
+
+
 def replay_schedule(spark: SparkSession, versions: DataFrame, run_log: DataFrame,
                     replay_log_path: str, job_name: str = JOB_NAME,
-                    checkpoint_every: int = 10) -> DataFrame:
+                    least_changes: int = 10_000) -> DataFrame:
     """Re-run a job's logged ``SUCCESS`` schedule in order; return the final snapshot.
 
     One pass over the change log assigns each version to the runs that
-    extract it and stores them partitioned by run, so a run reads its own
-    changes only. Each run reduces them per key and upserts them into the
-    previous run's state, exactly as :func:`sync_customers` does. The state
-    is stored every ``checkpoint_every`` runs, and the records of those runs
-    are appended right then: a replay that stops leaves a log of the runs
-    whose result it kept. The schedule itself is small (one entry per logged
-    run), so it is collected to drive the runs.
+    extract it and stores them ordered by run. Each run's changes are reduced
+    per key and replace the rows that the run before it left, exactly as
+    :func:`sync_customers` does. Runs are applied in turn in batches (see
+    :func:`batches_of_runs`), each to the stored state that the batch before
+    it left, and the records of a batch's runs are appended right then: a
+    replay that stops leaves a log of the runs whose result it kept. The
+    schedule itself is small (one entry per logged run), so it is collected
+    to drive the runs.
     """
     checkpoint_root(spark)
     times = [r["watermark"].astimezone(dt.timezone.utc) for r in
@@ -251,22 +268,17 @@ def replay_schedule(spark: SparkSession, versions: DataFrame, run_log: DataFrame
         [f for f in SNAPSHOT_SCHEMA.fields if f.name in VERSION_COLUMNS])).select(*VERSION_COLUMNS)
     if not times:
         return state
-    assigned = changes_by_run(versions, times)
-    path = new_workspace(spark, "changes_by_run")
-    replace_partitions(assigned, path, ["run"])
-    changes = spark.read.schema(assigned.schema).parquet(path)
-    extracted = {r["run"]: r["count"] for r in changes.groupBy("run").count().collect()}
-    for start in range(0, len(times), checkpoint_every):
-        runs = range(start, min(start + checkpoint_every, len(times)))
-        for run in runs:
-            if run in extracted:
-                delta = latest_per_key(changes.where(F.col("run") == run).select(*VERSION_COLUMNS),
-                                       [KEY], VERSION_ORDER)
-                state = upsert_by_key(state, delta.select(*VERSION_COLUMNS), [KEY])
-        if any(run in extracted for run in runs):
-            state = state.checkpoint(eager=True)
+    changes = keep(changes_by_run(versions, times).repartitionByRange("run").sortWithinPartitions("run"),
+                   "changes_by_run")
+    counted = {r["run"]: r["count"] for r in changes.groupBy("run").count().collect()}
+    extracted = [counted.get(run, 0) for run in range(len(times))]
+    for runs in batches_of_runs(extracted, least_changes):
+        if any(extracted[run] for run in runs):
+            deltas = latest_per_key(changes.where(F.col("run").between(runs[0], runs[-1])),
+                                    ["run", KEY], VERSION_ORDER)
+            state = keep(upsert_in_turn(state, deltas, [KEY], "run"), "replayed_state")
         runlog.append_run_records(spark, replay_log_path, [
-            runlog.run_record(job_name, times[run], times[run], runlog.SUCCESS, extracted.get(run, 0))
+            runlog.run_record(job_name, times[run], times[run], runlog.SUCCESS, extracted[run])
             for run in runs])
     return state
 

@@ -145,6 +145,37 @@ def test_replay_equals_set_based_replay(spark, small_dir, tmp_dir):
     assert runlog.read_run_log(spark, os.path.join(tmp_dir, "log")).count() == n_runs
 
 
+def test_batches_stay_few_however_many_runs_there_are():
+    for extracted in ([3] * 20_000, [0] * 50 + [500] + [1] * 5_000, [0, 0], [7]):
+        batches = ingest.batches_of_runs(extracted, 10)
+        assert [run for runs in batches for run in runs] == list(range(len(extracted)))
+        assert len(batches) <= 20
+
+
+def test_turns_replace_what_the_turns_before_left(spark):
+    rows = "key int, value string"
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], rows)
+    deltas = spark.createDataFrame([(1, "d", 10), (1, "e", 9), (3, "f", 9), (None, "g", 10)], f"{rows}, turn int")
+    one_by_one = stored
+    for turn in (9, 10):
+        one_by_one = incremental.upsert_by_key(one_by_one, deltas.where(f"turn = {turn}").drop("turn"), ["key"])
+    got = incremental.upsert_in_turn(stored, deltas, ["key"], "turn")
+    assert sorted(map(str, got.collect())) == sorted(map(str, one_by_one.collect()))
+    assert {(1, "d"), (2, "b"), (3, "f")} <= set(map(tuple, got.collect()))
+
+
+def test_replay_hands_its_state_from_batch_to_batch(spark, tmp_dir):
+    # Made-up versions; those of customer 0 commit after later ones have been extracted.
+    rows = [version(i, i % 6, t(1 + i // 5, 1 + i % 5), *([t(1 + i // 5, 20)] if i % 6 == 0 else [])) for i in range(1, 50)]
+    versions = spark.createDataFrame(rows, CUSTOMER_VERSIONS)
+    log = spark.createDataFrame([(ingest.JOB_NAME, f"2024-{m:02}-{d:02}-00:00:00", f"2024-{m:02}-{d:02}-00:00:00", "SUCCESS", 0, None)
+                                 for m in range(1, 13) for d in (3, 10, 28)], RUN_LOG)
+    replayed = ingest.replay_schedule(spark, versions, log, os.path.join(tmp_dir, "log"), least_changes=5)
+    direct = ingest.replayed_snapshot(versions, log).select(*replayed.columns)
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, direct.collect()))
+    assert runlog.read_run_log(spark, os.path.join(tmp_dir, "log")).count() == 36
+
+
 def test_run_log_parsing(spark):
     log = spark.createDataFrame(
         [("customers_cdc", "2024-03-01-10:00:00", "2024-03-01-10:00:00", "SUCCESS", 5, None),

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from lakemetrics.plans import catalog, recommend, reports
@@ -36,6 +38,25 @@ def test_only_active_products_not_bought_yet_and_all_if_few(spark, monkeypatch,
         assert len(set(items)) == len(items) and set(items) <= active - bought[customer]
 
 
+def test_products_out_of_reach_are_passed_over_and_none_of_the_best_is_lost(monkeypatch):
+    monkeypatch.setattr(recommend, "STEP", 8)
+    chance = np.random.default_rng(1)
+    factors = chance.normal(size=(400, recommend.FACTORS)).astype(np.float32) / 10
+    buyers = (1000 / np.arange(1, 401)).astype(np.float32)
+    taste = chance.normal(size=(30, recommend.FACTORS)).astype(np.float32) / 10
+    numbers = chance.permutation(400) + 1
+    customers = pd.DataFrame({"ss_customer_sk": range(30), "taste": list(taste), "norm": np.linalg.norm(taste, axis=1),
+                              "bought": [numbers[i:i + 3] for i in range(30)], "floor": -1.0})
+    scores = (np.maximum(taste @ factors.T, 0) + recommend.COMMON_FIT) * buyers
+    for i in range(30):
+        scores[i, i:i + 3] = -1
+    best = recommend._best(factors, buyers, numbers, np.arange(400), 5)
+    got = pd.concat(best(iter([customers])))
+    for i, rows in got.groupby("ss_customer_sk"):
+        assert set(rows["ss_item_sk"]) == set(np.argsort(-scores[i])[:5])
+    assert pd.concat(best(iter([customers.assign(floor=1e9)]))).empty
+
+
 def test_empty_tables_give_no_rows(spark):
     none, products = spark.createDataFrame([], SALES), spark.createDataFrame([(1, True)], PRODUCTS)
     assert recommend.product_recommendations(none, products, 5, 3).collect() == []

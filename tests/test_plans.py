@@ -82,3 +82,10 @@ def test_scores_and_product_ranks_avoid_single_task_windows(spark, small_dir):
         plan = plan_text(df)
         assert "SinglePartition" not in plan
         assert "Window" not in plan
+
+
+def test_dated_snapshots_read_the_sales_once(spark, small_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(catalog, "_sales", lambda *args: read.append(args) or read_table(*args, "store_sales"))
+    assert catalog.customer_360_history(spark, small_dir).select("snapshot_date").distinct().count() == 2
+    assert len(read) == 1

@@ -45,8 +45,8 @@ _PID = "_pid"
 _LPOS = "_lpos"
 _LSTART = "_lstart"
 
-# Target rows per range partition.
-DEFAULT_ROWS_PER_PARTITION = 2_000_000
+# Target rows per range partition: few enough that a ranking of some million rows already uses the whole cluster.
+DEFAULT_ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)

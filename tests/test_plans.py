@@ -89,3 +89,9 @@ def test_dated_snapshots_read_the_sales_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(catalog, "_sales", lambda *args: read.append(args) or read_table(*args, "store_sales"))
     assert catalog.customer_360_history(spark, small_dir).select("snapshot_date").distinct().count() == 2
     assert len(read) == 1
+
+
+def test_merged_partials_roll_up_to_customers_in_one_shuffle(spark, small_dir):
+    partials = curate.customer_category_partials(catalog.enrich_sales(spark, small_dir), "ss_loaded_at").localCheckpoint()
+    plan = plan_text(curate.stats_from_partials(curate.merged_category_partials(partials)))
+    assert plan.count("Exchange") == 1

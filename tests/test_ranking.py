@@ -81,3 +81,11 @@ def test_rank_in_group_distributed_equals_window(spark, rows, parts):
     b = rank_in_group(df, ["g"], "m", "r", key="k", num_partitions=parts).collect()
     norm = lambda rs: sorted(((r["k"] if r["k"] is not None else -1), r["r"]) for r in rs)
     assert norm(a) == norm(b)
+
+
+def test_some_hundred_thousand_rows_are_ranked_by_several_tasks(spark):
+    rows = spark.range(500_000).select(F.bitwise_not("id").alias("k"))
+    ranked, _ = ordered_positions(rows, [asc("k")])
+    assert ranked.where(F.col(POS) != F.col("k") + 500_001).isEmpty()
+    tasks = ranked.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1

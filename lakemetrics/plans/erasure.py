@@ -41,8 +41,11 @@ def _without(flagged: DataFrame, layer: Layer) -> DataFrame:
         "has_missing_customer": erased | F.col("has_missing_customer")}).drop("_erased")
 
 
-def erase_from_layer(spark: SparkSession, layer: Layer, keys: DataFrame) -> tuple[int, int, int]:
-    """Erase ``keys`` (distinct, in column ``_erased``) from one layer: rows before, erased and after."""
+def erase_from_layer(spark: SparkSession, layer: Layer, keys: DataFrame, broadcast: bool) -> tuple[int, int, int]:
+    """Erase ``keys`` (distinct, in column ``_erased``) from one layer: rows before, erased and after.
+
+    Keys that are ``broadcast`` leave the stored rows where they were read, so they are written without a shuffle.
+    """
     staged.complete_pending(spark, layer.path, layer.schema, layer.partition_by)
     stored = scan_parquet(spark, layer.path, layer.schema)
     flagged = stored.join(keys, F.col(layer.key) == F.col("_erased"), "left")
@@ -53,7 +56,8 @@ def erase_from_layer(spark: SparkSession, layer: Layer, keys: DataFrame) -> tupl
                for r in found if r["erased"]]
     if touched:
         content = _without(flagged.where(staged.in_partitions([values for values, _ in touched])), layer)
-        entries = staged.stage(spark, layer.path, content.select(*stored.columns), layer.partition_by, touched)
+        entries = staged.stage(spark, layer.path, content.select(*stored.columns), layer.partition_by, touched,
+                               in_place=broadcast)
         staged.publish(spark, layer.path, layer.schema, layer.partition_by, entries)
         staged.release(spark, entries, layer.schema)
     return before, erased, before if layer.keep_rows else before - erased
@@ -63,5 +67,5 @@ def erase_customers(spark: SparkSession, layers: list[Layer], customers: Iterabl
     """Erase the data of ``customers`` from all ``layers``; return what each lost. Repeating it changes nothing."""
     wanted = spark.createDataFrame([(key,) for key in customers], "_erased long").where("_erased IS NOT NULL").distinct()
     keys = broadcast_if_small(wanted)
-    return spark.createDataFrame([(layer.name, *erase_from_layer(spark, layer, keys)) for layer in layers],
+    return spark.createDataFrame([(layer.name, *erase_from_layer(spark, layer, keys, keys is not wanted)) for layer in layers],
                                  "layer string, rows_before bigint, rows_erased bigint, rows_after bigint")

@@ -68,14 +68,17 @@ def in_partitions(partitions: list[dict]) -> Column:
 
 
 def stage(spark: SparkSession, target: str, merged: DataFrame, partition_cols: list[str],
-          partitions: list[tuple[dict, bool]]) -> list[tuple]:
+          partitions: list[tuple[dict, bool]], in_place: bool = False) -> list[tuple]:
     """Write ``merged`` (the full new content of ``partitions``) to staging and journal it.
 
     ``partitions`` lists each touched partition with whether it keeps rows.
+    ``in_place`` says that ``merged`` holds stored rows as they were read, file
+    by file, so they need no shuffle to meet the others of their partition.
     Returns the journal entries.
     """
     staging = os.path.join(target, STAGING_DIR, uuid.uuid4().hex)
-    (merged.hint("rebalance", *partition_cols).write.mode("overwrite")
+    rows = merged if in_place else merged.hint("rebalance", *partition_cols)
+    (rows.write.mode("overwrite")
      .partitionBy(*partition_cols).parquet(os.path.join(staging, "data")))
     entries = [(staging, json.dumps(values), has_rows) for values, has_rows in partitions]
     if entries:

@@ -37,6 +37,21 @@ def test_no_file_of_any_layer_keeps_an_erased_customer(spark, layers):
     assert {r.rows_erased for r in erasure.erase_customers(spark, layers, ERASED).collect()} == {0}
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_only_many_keys_move_the_rows_that_stay(spark, tmp_path, monkeypatch, few):
+    path, stage, in_place = str(tmp_path / "t"), erasure.staged.stage, []
+    rows = spark.range(1000).select("id", F.lit("a").alias("v"), (F.col("id") % 3).alias("part"))
+    rows.write.partitionBy("part").parquet(path)
+    monkeypatch.setattr(erasure.staged, "stage", lambda *args, **more: in_place.append(more["in_place"]) or stage(*args, **more))
+    if not few:
+        monkeypatch.setattr(erasure, "broadcast_if_small", lambda keys: keys)
+    layer = erasure.Layer("t", path, rows.schema, ["part"], "id")
+    assert [tuple(r) for r in erasure.erase_customers(spark, [layer], [3, 4, 4, 2000]).collect()] == [("t", 1000, 2, 998)]
+    left = scan_parquet(spark, path, rows.schema).collect()
+    assert sorted((r.id, r.v, r.part) for r in left) == [(i, "a", i % 3) for i in range(1000) if i not in (3, 4)]
+    assert in_place == [few]
+
+
 def test_probabilities_do_not_change_with_later_sales(spark, small_dir):
     cut = reports.date_key(catalog.PREDICTION_DATE)
     sales = catalog._sales(spark, small_dir)

@@ -61,12 +61,12 @@ class WordEncoder:
         marked = [w for w in words if w[-1:] in _MARKS and w[:-1].isalpha() and self._ends_in_letter(w[:-1])]
         plain = set(words).difference(marked)
         plain.update(_MARKS, [w[:-1] for w in marked])
-        plain.difference_update(self.known)
-        # Lower-case letters in composed form need no normalising and no splitting.
-        simple = [w for w in plain if w.isalpha() and w.islower()
-                  and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
+        plain = plain.difference(self.known)
+        # Lower-case letters in composed form need no normalising and no splitting, ASCII capitals only lower case.
+        simple = [w for w in plain if w.isalpha()
+                  and (w.isascii() or w.islower() and w == w.lower() and is_normalized("NFC", w))]
         for word in simple:
-            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
+            written = word.lower() if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
             self.known[word] = array("I", [t.id for t in self.merge(written)]).tobytes()
         self._look_up(list(plain.difference(simple)))
         for word in marked:
@@ -79,7 +79,7 @@ class WordEncoder:
         if self.size > self.word_bytes / 2:
             self.older, self.known, self.size = self.known, {}, 0
             new = set().union(*split)
-        again = new.intersection(self.older)
+        again = self.older.keys() & new
         self.known.update((word, self.older[word]) for word in again)
         self.learn(list(new.difference(again)))
         self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
